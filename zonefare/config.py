@@ -41,7 +41,7 @@ class StudyConfig:
     negbin_dispersion: float = 1.0
     poisson_alpha: float = 1e-3
     max_iter: int = 100
-    tol: float = 1e-10
+    tol: float = 1e-9
     prediction_floor: float = 1e-6
 
     # Tiers and pricing

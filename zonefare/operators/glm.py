@@ -23,9 +23,10 @@ One iteration is one Spark job: a per-group aggregation followed by a global
 sum of the group statistics. Only the ``p x p`` matrix ``A`` and ``r`` reach the
 driver, where ``beta`` is solved; ``gamma`` stays a DataFrame. The working table
 is hash-partitioned by group once, so the per-group aggregation and the join of
-new effects need no further shuffle; it is cached between iterations and
-written to a reliable checkpoint every few, so lineage stays short and a lost
-executor recomputes only a few steps. A step that raises the objective is
+new effects need no further shuffle. Group sums are window aggregates over
+those partitions, so each step is a projection of the last (no self-join); the
+table is cached between iterations and written to a reliable checkpoint every
+few, so lineage stays short and a lost executor recomputes only a few steps. A step that raises the objective is
 halved.
 """
 
@@ -36,7 +37,7 @@ import warnings
 from dataclasses import dataclass, field
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from zonefare.session import ensure_checkpoint_dir
@@ -59,7 +60,7 @@ class FixedEffectFit:
     converged: bool
     iterations: int
     n_rows: int
-    information: np.ndarray  # Schur complement A at the solution
+    information: np.ndarray  # Schur complement of the expected information at the solution
     objective: float
     aliased: list[str] = field(default_factory=list)
 
@@ -70,6 +71,23 @@ class FixedEffectFit:
         return float(self.beta[self.terms.index(term)])
 
 
+def _newton_weights(y: Column, eta: Column, a: float) -> tuple[Column, Column]:
+    """Working weight and response of a Newton step on the log-likelihood.
+
+    With the observed information the weight is ``mu (1 + a y) / (1 + a mu)^2``
+    and the response ``eta + (y - mu)(1 + a mu) / (mu (1 + a y))``; for Poisson
+    (``a = 0``) both reduce to the usual ``mu`` and ``eta + (y - mu) / mu``.
+    Unlike Fisher scoring, which uses ``mu / (1 + a mu)``, Newton's method
+    converges quadratically for the negative binomial's non-canonical link.
+    """
+    mu = F.exp(eta)
+    one_ay = F.lit(1.0) + F.lit(a) * y
+    one_amu = F.lit(1.0) + F.lit(a) * mu
+    w = mu * one_ay / (one_amu * one_amu)
+    z = eta + (y - mu) * one_amu / (mu * one_ay)
+    return w, z
+
+
 def _loss(y: Column, eta: Column, a: float) -> Column:
     """Per-row negative log-likelihood, up to terms free of the parameters."""
     mu = F.exp(eta)
@@ -133,44 +151,45 @@ def fit_fixed_effect_glm(
     A = np.zeros((p, p))
     obj = math.inf
     pairs = [(i, j) for i in range(p) for j in range(i, p)]
+    by_group = Window.partitionBy("_g")
     for it in range(1, max_iter + 1):
         yv, eta = F.col("_y"), F.col("_eta")
-        mu = F.exp(eta)
-        w = mu / (F.lit(1.0) + F.lit(a) * mu)
-        z = eta + (yv - mu) / mu
+        w, z = _newton_weights(yv, eta, a)
         xb = sum((F.col(xs[i]) * F.lit(float(beta[i])) for i in range(p)), F.lit(0.0))
-        group_aggs = [
-            F.sum(w).alias("_S"),
-            F.sum(w * z).alias("_t"),
-            F.avg(eta - xb).alias("_gamma"),
-            F.sum(_loss(yv, eta, a)).alias("_loss"),
-            F.max(F.abs(eta - F.col("_eta_prev"))).alias("_delta"),
-        ]
-        group_aggs += [F.sum(w * F.col(xs[i])).alias(f"_b{i}") for i in range(p)]
-        group_aggs += [F.sum(w * F.col(xs[i]) * z).alias(f"_xz{i}") for i in range(p)]
-        group_aggs += [F.sum(w * F.col(xs[i]) * F.col(xs[j])).alias(f"_xx{i}_{j}") for i, j in pairs]
-        groups = cur.groupBy("_g").agg(*group_aggs).persist()
+        # Group sums ride along on every row (a window over the group-partitioned
+        # rows), so the next linear predictor is a projection: no join, and the
+        # lineage grows by one step per iteration.
+        aug = cur.select(
+            "_g", "_y", *xs, "_eta", "_eta_prev",
+            w.alias("_w"), z.alias("_z"), _loss(yv, eta, a).alias("_loss"),
+            F.sum(w).over(by_group).alias("_S"),
+            F.sum(w * z).over(by_group).alias("_t"),
+            F.count(F.lit(1)).over(by_group).alias("_ng"),
+            F.avg(eta - xb).over(by_group).alias("_gamma"),
+            *[F.sum(w * F.col(xs[i])).over(by_group).alias(f"_b{i}") for i in range(p)],
+        ).persist()
+        cached.append(aug)
 
         S = F.col("_S") + F.lit(lam)
+        per_group = F.lit(1.0) / F.col("_ng")  # group terms counted once per group
+        wv, zv = F.col("_w"), F.col("_z")
         totals = [
             F.sum("_loss").alias("loss"),
-            F.sum(F.col("_gamma") * F.col("_gamma")).alias("gamma_sq"),
-            F.max("_delta").alias("delta"),
+            F.sum(F.col("_gamma") * F.col("_gamma") * per_group).alias("gamma_sq"),
+            F.max(F.abs(F.col("_eta") - F.col("_eta_prev"))).alias("delta"),
         ]
-        totals += [F.sum(f"_xz{i}").alias(f"xz{i}") for i in range(p)]
-        totals += [F.sum(F.col(f"_b{i}") * F.col("_t") / S).alias(f"bt{i}") for i in range(p)]
-        totals += [F.sum(f"_xx{i}_{j}").alias(f"xx{i}_{j}") for i, j in pairs]
-        totals += [F.sum(F.col(f"_b{i}") * F.col(f"_b{j}") / S).alias(f"bb{i}_{j}") for i, j in pairs]
-        row = groups.agg(*totals).first().asDict()
+        totals += [F.sum(wv * F.col(xs[i]) * zv).alias(f"xz{i}") for i in range(p)]
+        totals += [F.sum(F.col(f"_b{i}") * F.col("_t") / S * per_group).alias(f"bt{i}") for i in range(p)]
+        totals += [F.sum(wv * F.col(xs[i]) * F.col(xs[j])).alias(f"xx{i}_{j}") for i, j in pairs]
+        totals += [F.sum(F.col(f"_b{i}") * F.col(f"_b{j}") / S * per_group).alias(f"bb{i}_{j}") for i, j in pairs]
+        row = aug.agg(*totals).first().asDict()
 
         obj = (row["loss"] + 0.5 * lam * (float(np.sum(pen * beta * beta)) + (row["gamma_sq"] or 0.0))) / n_rows
         if obj > obj_prev + 1e-13 * max(1.0, abs(obj_prev)) and halvings < 40:
             # The last step overshot: go halfway back and re-evaluate.
-            groups.unpersist()
             halvings += 1
             beta = (beta + beta_prev) / 2.0
-            cur = cur.withColumn("_eta", (F.col("_eta") + F.col("_eta_prev")) / 2.0).persist()
-            cached.append(cur)
+            cur = cur.withColumn("_eta", (F.col("_eta") + F.col("_eta_prev")) / 2.0)
             continue
         halvings = 0
 
@@ -181,24 +200,19 @@ def fit_fixed_effect_glm(
         A_pen = A + lam * np.diag(pen)
         if it > 1 and (row["delta"] or 0.0) < tol:
             converged = True
-            groups.unpersist()
             break
 
         beta_new = np.linalg.lstsq(A_pen, r, rcond=1e-12)[0] if p else np.zeros(0)
         bx = sum((F.col(f"_b{i}") * F.lit(float(beta_new[i])) for i in range(p)), F.lit(0.0))
-        gamma = groups.select("_g", ((F.col("_t") - bx) / S).alias("_gamma_new"))
         xb_new = sum((F.col(xs[i]) * F.lit(float(beta_new[i])) for i in range(p)), F.lit(0.0))
-        nxt = cur.join(gamma, "_g").select(
-            "_g", "_y", *xs, F.col("_eta").alias("_eta_prev"), (xb_new + F.col("_gamma_new")).alias("_eta")
+        nxt = aug.select(
+            "_g", "_y", *xs, F.col("_eta").alias("_eta_prev"), (xb_new + (F.col("_t") - bx) / S).alias("_eta")
         )
         if it % _CHECKPOINT_EVERY == 0:
             nxt = nxt.checkpoint()
             for old in cached:
                 old.unpersist()
             cached = []
-        else:
-            nxt = nxt.persist()
-        cached.append(nxt)
         cur = nxt
         beta_prev, beta = beta, beta_new
         # The starting point is not a model fit, so the first fit is never compared with it.
@@ -207,7 +221,8 @@ def fit_fixed_effect_glm(
     if not converged:
         warnings.warn(f"IRLS did not converge in {max_iter} iterations", RuntimeWarning)
 
-    # Effects and their group statistics at the final parameters.
+    # Effects and their group statistics at the final parameters, with the
+    # expected (Fisher) weights that the standard errors use.
     eta = F.col("_eta")
     mu = F.exp(eta)
     w = mu / (F.lit(1.0) + F.lit(a) * mu)
@@ -217,6 +232,15 @@ def fit_fixed_effect_glm(
         (F.sum(w) + F.lit(lam)).alias("S"),
         *[F.sum(w * F.col(xs[i])).alias(f"b{i}") for i in range(p)],
     ).withColumnRenamed("_g", group).checkpoint()
+    info = A
+    if a != 0 and p:
+        rows_xx = cur.agg(*[F.sum(w * F.col(xs[i]) * F.col(xs[j])).alias(f"xx{i}_{j}") for i, j in pairs]).first()
+        groups_bb = effects.agg(
+            *[F.sum(F.col(f"b{i}") * F.col(f"b{j}") / F.col("S")).alias(f"bb{i}_{j}") for i, j in pairs]
+        ).first()
+        info = np.zeros((p, p))
+        for i, j in pairs:
+            info[i, j] = info[j, i] = rows_xx[f"xx{i}_{j}"] - groups_bb[f"bb{i}_{j}"]
     for old in cached:
         old.unpersist()
 
@@ -231,7 +255,7 @@ def fit_fixed_effect_glm(
         converged=converged,
         iterations=it,
         n_rows=n_rows,
-        information=A + lam * np.diag(pen),
+        information=info + lam * np.diag(pen),
         objective=obj,
         aliased=aliased,
     )
