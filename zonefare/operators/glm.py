@@ -88,6 +88,64 @@ def _newton_weights(y: Column, eta: Column, a: float) -> tuple[Column, Column]:
     return w, z
 
 
+def _normal_equations(aug: DataFrame, xs: list[str], lam: float) -> dict:
+    """Sums of the reduced Newton system over all rows, one small row per partition.
+
+    Rows are hash-partitioned by group, so every group lies in one partition and
+    its Schur terms ``b b' / S`` and ``b t / S`` are complete there. Each task
+    sums its rows with NumPy over Arrow batches and emits the ``p x p`` and
+    ``p`` partial sums; only those (one row per partition) reach the driver.
+    """
+    p = len(xs)
+    cols = ["_g", "_w", "_z", "_loss", "_S", "_t", "_gamma", "_eta", "_eta_prev"] + xs + [f"_b{i}" for i in range(p)]
+
+    def partial(batches):
+        import numpy as np
+        import pandas as pd
+
+        xx = np.zeros((p, p)); xz = np.zeros(p); bb = np.zeros((p, p)); bt = np.zeros(p)
+        loss = 0.0; gamma_sq = 0.0; delta = 0.0
+        seen = set()
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            X = pdf[xs].to_numpy(float).reshape(len(pdf), p)
+            w = pdf["_w"].to_numpy(float)
+            xx += (X * w[:, None]).T @ X
+            xz += X.T @ (w * pdf["_z"].to_numpy(float))
+            loss += float(pdf["_loss"].sum())
+            delta = max(delta, float((pdf["_eta"] - pdf["_eta_prev"]).abs().max()))
+            first = ~pdf["_g"].isin(seen) & ~pdf["_g"].duplicated()
+            groups = pdf[first]
+            seen.update(groups["_g"].tolist())
+            B = groups[[f"_b{i}" for i in range(p)]].to_numpy(float).reshape(len(groups), p)
+            S = groups["_S"].to_numpy(float) + lam
+            bb += (B / S[:, None]).T @ B
+            bt += B.T @ (groups["_t"].to_numpy(float) / S)
+            gamma_sq += float((groups["_gamma"].to_numpy(float) ** 2).sum())
+        yield pd.DataFrame({
+            "xx": [xx.ravel().tolist()], "xz": [xz.tolist()], "bb": [bb.ravel().tolist()],
+            "bt": [bt.tolist()], "loss": [loss], "gamma_sq": [gamma_sq], "delta": [delta],
+        })
+
+    schema = ("xx array<double>, xz array<double>, bb array<double>, bt array<double>, "
+              "loss double, gamma_sq double, delta double")
+    parts = aug.select(*cols).mapInPandas(partial, schema).collect()
+    out = {
+        "xx": np.zeros((p, p)), "xz": np.zeros(p), "bb": np.zeros((p, p)), "bt": np.zeros(p),
+        "loss": 0.0, "gamma_sq": 0.0, "delta": 0.0,
+    }
+    for part in parts:
+        out["xx"] += np.array(part["xx"]).reshape(p, p)
+        out["bb"] += np.array(part["bb"]).reshape(p, p)
+        out["xz"] += np.array(part["xz"])
+        out["bt"] += np.array(part["bt"])
+        out["loss"] += part["loss"]
+        out["gamma_sq"] += part["gamma_sq"]
+        out["delta"] = max(out["delta"], part["delta"])
+    return out
+
+
 def _loss(y: Column, eta: Column, a: float) -> Column:
     """Per-row negative log-likelihood, up to terms free of the parameters."""
     mu = F.exp(eta)
@@ -171,18 +229,7 @@ def fit_fixed_effect_glm(
         cached.append(aug)
 
         S = F.col("_S") + F.lit(lam)
-        per_group = F.lit(1.0) / F.col("_ng")  # group terms counted once per group
-        wv, zv = F.col("_w"), F.col("_z")
-        totals = [
-            F.sum("_loss").alias("loss"),
-            F.sum(F.col("_gamma") * F.col("_gamma") * per_group).alias("gamma_sq"),
-            F.max(F.abs(F.col("_eta") - F.col("_eta_prev"))).alias("delta"),
-        ]
-        totals += [F.sum(wv * F.col(xs[i]) * zv).alias(f"xz{i}") for i in range(p)]
-        totals += [F.sum(F.col(f"_b{i}") * F.col("_t") / S * per_group).alias(f"bt{i}") for i in range(p)]
-        totals += [F.sum(wv * F.col(xs[i]) * F.col(xs[j])).alias(f"xx{i}_{j}") for i, j in pairs]
-        totals += [F.sum(F.col(f"_b{i}") * F.col(f"_b{j}") / S * per_group).alias(f"bb{i}_{j}") for i, j in pairs]
-        row = aug.agg(*totals).first().asDict()
+        row = _normal_equations(aug, xs, lam)
 
         obj = (row["loss"] + 0.5 * lam * (float(np.sum(pen * beta * beta)) + (row["gamma_sq"] or 0.0))) / n_rows
         if obj > obj_prev + 1e-13 * max(1.0, abs(obj_prev)) and halvings < 40:
@@ -193,10 +240,8 @@ def fit_fixed_effect_glm(
             continue
         halvings = 0
 
-        A = np.zeros((p, p))
-        for i, j in pairs:
-            A[i, j] = A[j, i] = row[f"xx{i}_{j}"] - row[f"bb{i}_{j}"]
-        r = np.array([row[f"xz{i}"] - row[f"bt{i}"] for i in range(p)])
+        A = row["xx"] - row["bb"]
+        r = row["xz"] - row["bt"]
         A_pen = A + lam * np.diag(pen)
         if it > 1 and (row["delta"] or 0.0) < tol:
             converged = True
