@@ -265,3 +265,13 @@ def test_repeated_rows_count_null_and_nan_as_equal(spark):
     )
     row = cleaning.repeated_rows(stored, "t").first()
     assert (row.rows, row.distinct_rows, row.repeated_rows) == (3, 2, 1)
+
+
+def test_duration_ignores_daylight_saving_change(spark):
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        df = trips_df(spark, [trip("2023-03-12 01:30:00", minutes=120.0)])
+        assert cleaning.valid_trips(df).first().trip_duration_min == 120.0
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)

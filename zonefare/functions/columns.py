@@ -27,8 +27,14 @@ def hour_bucket(ts: Column) -> Column:
 
 
 def duration_minutes(start: Column, end: Column) -> Column:
-    """Signed, fractional minutes from ``start`` to ``end``."""
-    return F.timestamp_diff("MICROSECOND", start, end) / F.lit(1e6) / F.lit(60.0)
+    """Signed, fractional minutes from ``start`` to ``end``.
+
+    The difference of two naive timestamps is a day-time interval, computed on
+    wall-clock values; ``timestamp_diff`` would go through zoned timestamps and
+    lose or gain an hour across a daylight-saving change.
+    """
+    seconds = (end - start).cast("interval second").cast("decimal(18,6)").cast("double")
+    return seconds / F.lit(60.0)
 
 
 def floored_log(col: Column, floor: float) -> Column:

@@ -54,8 +54,12 @@ def passes_min_distance(cfg: StudyConfig = DEFAULT) -> Column:
 
 
 def is_valid_trip(cfg: StudyConfig = DEFAULT) -> Column:
-    """Row-level rules 1-3; a null anywhere makes the test false, not null."""
-    return F.coalesce(passes_base_rules(cfg) & passes_min_distance(cfg), F.lit(False))
+    """Row-level rules 1-3, as a filter predicate (a null result drops the row).
+
+    Kept as a plain conjunction so the time window and the zone test reach the
+    Parquet scan as pushed filters.
+    """
+    return passes_base_rules(cfg) & passes_min_distance(cfg)
 
 
 def add_duration(df: DataFrame) -> DataFrame:
@@ -89,14 +93,19 @@ def valid_trips(raw: DataFrame, cfg: StudyConfig = DEFAULT) -> DataFrame:
     return add_unit_price(add_duration(raw.where(is_valid_trip(cfg))))
 
 
-def trim_bounds(valid: DataFrame, cfg: StudyConfig = DEFAULT) -> DataFrame:
-    """One row: exact ``p01`` and ``p99`` of fare per mile and the count ``n``."""
+def trim_bounds(valid: DataFrame, cfg: StudyConfig = DEFAULT, max_rows: int | None = None) -> DataFrame:
+    """One row: exact ``p01`` and ``p99`` of fare per mile and the count ``n``.
+
+    ``max_rows`` bounds the number of valid trips (the raw row count, known
+    from Parquet footers), which lets small inputs skip a sizing pass.
+    """
     return exact_quantiles(
         valid,
         "fare_per_mile",
         [cfg.trim_low, cfg.trim_high],
         ["p01", "p99"],
         group_limit=cfg.quantile_group_limit,
+        max_group_rows=max_rows,
         count_name="n",
     )
 

@@ -88,9 +88,14 @@ class Study:
     def valid(self) -> DataFrame:
         return cleaning.valid_trips(self.raw, self.cfg)
 
+    @cached_property
+    def raw_rows(self) -> int:
+        """Rows of the trip files; a count without columns reads only Parquet footers."""
+        return self.raw.count()
+
     @cached_property
     def bounds_table(self) -> DataFrame:
-        return cleaning.trim_bounds(self.valid, self.cfg)
+        return cleaning.trim_bounds(self.valid, self.cfg, max_rows=self.raw_rows)
 
     @cached_property
     def bounds(self) -> tuple:
