@@ -1,4 +1,7 @@
-"""Rules of each operator on small rows built here, including odd ones."""
+"""Rules of each operator on small rows built here, including odd ones.
+
+All trips, cells and scenarios in this file are made up for the tests.
+"""
 
 from __future__ import annotations
 

@@ -17,9 +17,6 @@ from zonefare.plans.study import Study, StudyInputs
 from zonefare.sources.tables import export_csv, read_table, table_exists, write_table
 from zonefare.sources.trips import TripSource, read_trip_file
 
-CLEAN_KEY_COLUMNS = None
-
-
 def _bounds_row(spark: SparkSession, lower, upper, n) -> DataFrame:
     return spark.createDataFrame([(lower, upper, int(n))], "p01 double, p99 double, n long")
 

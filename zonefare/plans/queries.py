@@ -25,10 +25,6 @@ from zonefare.streaming import trips_stream
 
 DIGITS = 6
 
-# Minimum training volume used by the unseen-level queries: it leaves zone-hours
-# without training cells at small data sizes, so those rules are exercised.
-UNSEEN_LEVEL_MIN_TRIPS = 40
-
 
 def _r(df: DataFrame) -> DataFrame:
     return round_doubles(df, DIGITS)

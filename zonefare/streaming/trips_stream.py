@@ -29,7 +29,7 @@ from zonefare.config import DEFAULT, StudyConfig
 from zonefare.functions.columns import hour_bucket
 from zonefare.operators import cleaning
 from zonefare.operators.panel import PANEL_COLUMNS, PANEL_KEY
-from zonefare.sources.tables import current_version, read_table, table_exists, write_table
+from zonefare.sources.tables import read_table, table_exists, write_table
 from zonefare.sources.trips import TripSource, conform_trips
 
 
@@ -179,5 +179,4 @@ __all__ = [
     "run_zone_hour_counts",
     "run_quality_funnel",
     "run_hourly_zone_panel",
-    "current_version",
 ]
