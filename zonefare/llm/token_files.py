@@ -19,6 +19,8 @@ import os
 import uuid
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -28,50 +30,75 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from zonefare.llm.words import Slice, ragged, slices, split_words
+from zonefare.llm.words import Slice, Words, ragged, slices, split_words
 
-CACHED_WORDS = 400_000  # of a task; more are encoded again, with the same ids
+CACHED_PIECES = 2_000_000  # of a worker; more are encoded again, with the same ids
 NO_ID = np.iinfo(np.int64).min  # stands for a null doc_id
+_END = np.uint64(2**64 - 1)
+
+
+_PLAIN = np.zeros(256, dtype=bool)  # ASCII letters and digits
+_PLAIN[[*range(48, 58), *range(65, 91), *range(97, 123)]] = True
+_MARK = np.zeros(256, dtype=bool)  # other visible ASCII
+_MARK[33:127] = ~_PLAIN[33:127]
 
 
 class WordEncoder:
-    """Encodes texts word by word and remembers the ids of each word.
+    """Encodes texts piece by piece and remembers the ids of each piece.
 
-    Right for tokenizers whose tokens never span white space; the text between
-    white space then gets the same ids alone as within its text.
+    Right for tokenizers whose tokens span neither white space nor a change between ASCII
+    letters or digits and other ASCII characters, but for contractions and special tokens.
+    Pieces are cut there; they get the same ids alone as within their text. Nothing is cut after an
+    apostrophe, and only at white space where a special token is near.
     """
 
     def __init__(self, tokenizer: Tokenizer, end_id: int) -> None:
         self.tokenizer, self.end_id = tokenizer, end_id
+        self.special = [token.content.encode() for token in tokenizer.get_added_tokens_decoder().values()]
+        normal = tokenizer.normalizer
+        self.fold_case = normal is not None and normal.normalize_str("AZ") == "az"
         self._forget()
 
     def _forget(self) -> None:
-        self.known: dict[int, int] = {}
-        self.first, self.count = np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int64)
-        self.pool = np.zeros(0, dtype=np.uint32)
+        """Known pieces by sorted key, and where their ids stand in the pool; the last one is a text's end."""
+        self.keys = np.array([_END], dtype=np.uint64)
+        self.first, self.count = np.zeros(1, dtype=np.int64), np.ones(1, dtype=np.int64)
+        self.pool = np.array([self.end_id], dtype=np.uint32)
+
+    def _pieces(self, part: Slice) -> Words:
+        data = part.data
+        text = data.tobytes()
+        if any(token in text for token in self.special):
+            return split_words(part, fold_case=False)
+        cuts = np.zeros(len(data), dtype=bool)
+        plain, mark = _PLAIN[data], _MARK[data]
+        cuts[1:] = (plain[:-1] & mark[1:]) | (mark[:-1] & plain[1:] & (data[:-1] != ord("'")))
+        return split_words(part, fold_case=self.fold_case, cuts=cuts)
 
     def encode(self, part: Slice) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the slice, with the end id after each text, and how many each text has."""
-        words = split_words(part, fold_case=False)
+        words = self._pieces(part)
         keys, sample, which = np.unique(words.key, return_index=True, return_inverse=True)
-        if len(self.known) > CACHED_WORDS:
+        if len(self.keys) > CACHED_PIECES:
             self._forget()
-        listed = keys.tolist()
-        new = [n for n, key in enumerate(listed) if key not in self.known]
-        if new:
+        at = np.searchsorted(self.keys, keys)
+        new = np.flatnonzero(self.keys[at] != keys)
+        if len(new):
             data = part.data.tobytes()
             spans = zip(words.start[sample[new]].tolist(), words.end[sample[new]].tolist(), strict=True)
             ids = [x.ids for x in self.tokenizer.encode_batch_fast(
                 [data[start:end].decode() for start, end in spans], add_special_tokens=False)]
-            count = np.array([len(x) for x in ids], dtype=np.int64)
-            self.known.update(zip((listed[n] for n in new), range(len(self.first), len(self.first) + len(new)), strict=True))
-            self.first = np.r_[self.first, len(self.pool) + np.cumsum(count) - count]
-            self.count = np.r_[self.count, count]
-            self.pool = np.r_[self.pool, np.array([i for x in ids for i in x], dtype=np.uint32)]
-        entry = np.array([self.known[key] for key in listed], dtype=np.int64)[which]
-        lengths = np.bincount(words.row, weights=self.count[entry], minlength=len(part.offsets) - 1).astype(np.int64)
-        ids = self.pool[ragged(self.first[entry], self.count[entry])]
-        return np.insert(ids, np.cumsum(lengths), self.end_id), lengths + 1
+            count = np.fromiter(map(len, ids), dtype=np.int64, count=len(ids))
+            self.first = np.insert(self.first, at[new], len(self.pool) + np.cumsum(count) - count)
+            self.count = np.insert(self.count, at[new], count)
+            self.keys = np.insert(self.keys, at[new], keys[new])
+            self.pool = np.r_[self.pool, np.fromiter(chain.from_iterable(ids), dtype=np.uint32, count=int(count.sum()))]
+            at = np.searchsorted(self.keys, keys)
+        rows = len(part.offsets) - 1
+        entry = np.insert(at[which], np.cumsum(np.bincount(words.row, minlength=rows)), len(self.keys) - 1)
+        count = self.count[entry]
+        ends = np.cumsum(count)[entry == len(self.keys) - 1]
+        return self.pool[ragged(self.first[entry], count)], np.diff(ends, prepend=0)
 
 
 def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, end_id: int) -> str:
@@ -124,11 +151,16 @@ def open_part(path: str, kind: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]
     return tuple(found)
 
 
+@lru_cache(maxsize=1)  # a worker process keeps it from task to task
+def _encoder(tokenizer_file: str, end_id: int) -> WordEncoder:
+    return WordEncoder(Tokenizer.from_file(tokenizer_file), end_id)
+
+
 def _write_part(
     batches: Iterator[pa.RecordBatch], folder: str, tokenizer_file: str, end_id: int, kind: str
 ) -> Iterator[pa.RecordBatch]:
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task for each core
-    encoder = WordEncoder(Tokenizer.from_file(tokenizer_file), end_id)
+    encoder = _encoder(tokenizer_file, end_id)
     number = TaskContext.get().partitionId()
     store, at = fs.FileSystem.from_uri(folder)
     store.create_dir(at, recursive=True)

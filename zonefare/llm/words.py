@@ -86,10 +86,13 @@ def slices(texts: pa.Array | pa.ChunkedArray, limit: int = SLICE_BYTES) -> Itera
         row = last
 
 
-def split_words(part: Slice, fold_case: bool = True, gaps: np.ndarray = _SPACE) -> Words:
+def split_words(
+    part: Slice, fold_case: bool = True, gaps: np.ndarray = _SPACE, cuts: np.ndarray | None = None
+) -> Words:
     """The words of a slice; with ``fold_case``, A-Z and a-z give equal keys.
 
-    ``gaps`` says for each byte value whether it separates words.
+    ``gaps`` says for each byte value whether it separates words, ``cuts`` for each byte of
+    the slice whether a word is cut before it.
     """
     data, offsets = part.data, part.offsets
     if not len(data):
@@ -98,6 +101,8 @@ def split_words(part: Slice, fold_case: bool = True, gaps: np.ndarray = _SPACE)
     inside = ~gaps[data]
     fresh = np.zeros(len(data) + 1, dtype=bool)
     fresh[offsets] = True
+    if cuts is not None:
+        fresh[:-1] |= cuts
     begins, ends = inside.copy(), inside.copy()
     begins[1:] &= ~inside[:-1] | fresh[1:-1]
     ends[:-1] &= ~inside[1:] | fresh[1:-1]
