@@ -50,7 +50,7 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
     """Fingerprints of every document and of its text with the second half replaced, and how alike they are."""
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    parts = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))  # several small ranges even out among tasks
     rows = spots.with_next_text(table(spark, folder, "documents"), parts)
     half = F.floor(F.length("text") / 2).cast("int")
     rows = rows.withColumn("edited", F.concat(F.expr("left(text, length(text) - cast(floor(length(text) / 2) as int))"), F.substring("next_text", F.lit(1), half)))
