@@ -167,10 +167,11 @@ def _dealt(drawn: DataFrame, shards: int, seed: int) -> DataFrame:
         quota = np.asarray(group["quotas"].iloc[0], dtype=np.int64)
         block = np.repeat(group["mix_block"].to_numpy(), group["copies"])
         copy = np.concatenate([np.arange(n) for n in group["copies"]])
-        order = np.random.default_rng([seed, len(block)]).permutation(len(block))
-        dealt = pd.DataFrame({"mix_block": block[order], "copy": copy[order], "shard": np.repeat(np.arange(len(quota)), quota)})
-        rows = dealt.groupby("mix_block").apply(lambda g: g[["shard", "copy"]].to_dict("records"), include_groups=False)
-        return pd.DataFrame({"source": group["source"].iloc[0], "mix_block": rows.index, "draws": rows.to_numpy()})
+        shard = np.random.default_rng([seed, len(block)]).permutation(np.repeat(np.arange(len(quota)), quota))
+        draws = [{"shard": s, "copy": c} for s, c in zip(shard.tolist(), copy.tolist(), strict=True)]
+        ends = np.cumsum(group["copies"].to_numpy())
+        own = [draws[start:end] for start, end in zip([0, *ends[:-1].tolist()], ends.tolist(), strict=True)]
+        return pd.DataFrame({"source": group["source"], "mix_block": group["mix_block"], "draws": own})
 
     joined = drawn.alias("k").join(
         F.broadcast(shares.alias("q")), F.col("k.source").eqNullSafe(F.col("q.source"))

@@ -202,8 +202,8 @@ def _score(batches: Iterator[pa.RecordBatch], model: ToxicityModel, raw: bool) -
             begins, begun = _find(model.beginnings, beginning[~seen])
             ratio[~seen] = np.where(begun, model.backoff[begins], 0)
             evidence = np.maximum(np.bincount(owner, weights=ratio, minlength=len(sample)) - MARGIN, 0)
-            score = np.bincount(words.row, weights=evidence[which], minlength=rows)
-            score /= np.sqrt(np.maximum(np.bincount(words.row, minlength=rows), 1))
+            length = np.maximum(np.bincount(words.row, minlength=rows), 1)
+            score = np.bincount(words.row, weights=evidence[which], minlength=rows) / np.sqrt(length)
             if not raw:
                 score = 1 / (1 + np.exp(-np.clip(model.slope * score + model.offset, -500, 500)))
             yield pa.RecordBatch.from_arrays([batch.column(0).slice(part.first_row, rows), pa.array(score)], ["doc_id", "score"])
