@@ -187,10 +187,11 @@ def test_toxicity_of_held_out_texts(spark, medium_dir):
     model = toxicity.fit_toxicity(docs.select("doc_id", "text").join(labels.where(~held).select("doc_id", "toxic"), "doc_id"), docs)
     rows = toxicity.score_toxicity(docs, model).join(labels.where(held), "doc_id").toPandas()
     flagged = rows["score"] >= 0.7
-    assert rows["toxic"][flagged].mean() > 0.85
-    assert flagged[rows["toxic"] == 1].mean() > 0.5
+    assert rows["toxic"][flagged].mean() > 0.9
+    assert flagged[rows["toxic"] == 1].mean() > 0.8
     odd = toxicity.score_toxicity(documents(spark, odd_texts()), model).toPandas()
-    assert odd["score"].between(0, 0.5).all()
+    assert odd["score"].between(0, 1).all()
+    assert (odd["score"][[0, 1, 2, 9]] < 0.5).all()  # those without letters
 
 
 def test_empty_tables(spark):

@@ -39,12 +39,10 @@ _SYMBOLS = random_words(31, 256)
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Sorted keys of spellings and of their beginnings, each with its log-likelihood ratio; then the curve."""
+    """Sorted keys of spellings with their log-likelihood ratios; others say nothing. Then the curve."""
 
     spellings: np.ndarray
     ratio: np.ndarray
-    beginnings: np.ndarray
-    backoff: np.ndarray
     slope: float = 1.0
     offset: float = 0.0
 
@@ -82,20 +80,17 @@ def fit_toxicity(labelled: DataFrame, corpus: DataFrame, sample: int = 20_000) -
     beginnings, begins = np.unique(found["beginning"].to_numpy(), return_inverse=True)
     shared, continued = _corpus_counts(corpus, spellings, beginnings)
     common = shared / np.maximum(continued, 1)[begins]
-    probability, backoff = [], []
+    probability = []
     for name in ("toxic", "ordinary"):
         count = found[name].to_numpy(dtype=float)
         all_counts = np.bincount(begins, weights=count)
         freed = np.where(all_counts > 0, np.bincount(begins, weights=np.minimum(count, DISCOUNT)) / np.maximum(all_counts, 1), 1)
-        backoff.append(freed)
         probability.append(np.maximum(count - DISCOUNT, 0) / np.maximum(all_counts, 1)[begins] + freed[begins] * common)
-    model = ToxicityModel(
-        spellings, np.log(probability[0] / probability[1]), beginnings, np.log(backoff[0] / backoff[1])
-    )
+    model = ToxicityModel(spellings, np.log(probability[0] / probability[1]))
     held = chosen.where("apart").select(F.struct("toxic", "weight").alias("doc_id"), "text")
     held = score_toxicity(held, model, raw=True).select("doc_id.*", "score").toPandas()  # bounded by the sample
     slope, offset = _fit_curve(*(held[name].to_numpy(dtype=float) for name in ("score", "toxic", "weight")))
-    return ToxicityModel(model.spellings, model.ratio, model.beginnings, model.backoff, slope, offset)
+    return ToxicityModel(model.spellings, model.ratio, slope, offset)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, raw: bool = False) -> DataFrame:
@@ -196,11 +191,9 @@ def _score(batches: Iterator[pa.RecordBatch], model: ToxicityModel, raw: bool) -
             rows = len(part.offsets) - 1
             words = split_words(part, gaps=PUNCTUATION)
             _, sample, which = np.unique(words.key, return_index=True, return_inverse=True)
-            owner, spelling, beginning = _spell(part, words, sample)
+            owner, spelling, _ = _spell(part, words, sample)
             at, seen = _find(model.spellings, spelling)
-            ratio = model.ratio[at]
-            begins, begun = _find(model.beginnings, beginning[~seen])
-            ratio[~seen] = np.where(begun, model.backoff[begins], 0)
+            ratio = np.where(seen, model.ratio[at], 0)
             evidence = np.maximum(np.bincount(owner, weights=ratio, minlength=len(sample)) - MARGIN, 0)
             length = np.maximum(np.bincount(words.row, minlength=rows), 1)
             score = np.bincount(words.row, weights=evidence[which], minlength=rows) / np.sqrt(length)
