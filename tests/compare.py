@@ -71,7 +71,7 @@ def _close(a, b, tol):
     return a == b
 
 
-def assert_same_rows(spark_df, sql: str, folder: str, tol: float = 2e-6):
+def assert_same_rows(spark_df, sql: str, folder: str, tol: float = 1e-9):
     """The Spark DataFrame and the SQL result hold the same rows (any order)."""
     columns = spark_df.columns
     left = spark_df.toPandas()

@@ -8,6 +8,7 @@ from __future__ import annotations
 import math
 from datetime import datetime, timedelta
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -94,32 +95,37 @@ def test_hour_bucket_ignores_daylight_saving_gap(spark):
         spark.conf.set("spark.sql.session.timeZone", previous)
 
 
-@pytest.mark.parametrize("limit", [10_000, 3])
-def test_trim_bounds_examples(spark, limit):
-    cfg = DEFAULT.with_(quantile_group_limit=limit)
+def test_trim_bounds_examples(spark):
     df = spark.createDataFrame([(float(v),) for v in range(1, 102)], "fare_per_mile double")
-    b = cleaning.trim_bounds(df, cfg).first()
+    b = cleaning.trim_bounds(df).first()
     assert (b.p01, b.p99, b.n) == (2.0, 100.0, 101)
     two = spark.createDataFrame([(7.0,), (9.0,)], "fare_per_mile double")
-    lo, hi, n = cleaning.collect_bounds(cleaning.trim_bounds(two, cfg))
+    lo, hi, n = cleaning.collect_bounds(cleaning.trim_bounds(two))
     assert math.isclose(lo, 7.02) and math.isclose(hi, 8.98) and n == 2
     assert two.where(cleaning.within_bounds(lo, hi)).count() == 0
 
 
-def test_distributed_quantiles_match_in_task_sort(spark):
-    # A skewed group (a third of the rows) and ties, in both paths.
-    rows = [(1, float(i % 97) + (i % 7) / 10.0) for i in range(3000)] + [(k, float(k * 3 % 11)) for k in range(2, 60) for _ in range(40)]
-    df = spark.createDataFrame(rows, "g int, v double")
+def test_exact_quantiles_match_numpy(spark):
+    # Long runs of ties, ranks at the edge of a run, one group with most rows, signs, zero and neighbouring doubles.
+    groups = {
+        1: [1.0] * 1000 + [2.0] * 1000,
+        2: [float(i % 97) + (i % 7) / 10.0 for i in range(6000)],
+        3: [-5.5, -1e-300, 0.0, 1e-300, 3e200],
+        4: [1.0 + i * 2.0**-52 for i in range(50)] + [-(1.0 + i * 2.0**-40) for i in range(50)],
+        5: [7.25],
+    }
+    df = spark.createDataFrame([(g, v) for g, vs in groups.items() for v in vs] + [(1, None), (6, None)], "g int, v double")
     probs = [0.0, 0.01, 0.25, 0.5, 0.99, 1.0]
     names = [f"q{i}" for i in range(len(probs))]
-    exact = {r.g: r for r in exact_quantiles(df, "v", probs, names, keys=["g"], group_limit=10**9).collect()}
-    routed = {r.g: r for r in exact_quantiles(df, "v", probs, names, keys=["g"], group_limit=50).collect()}
-    assert exact.keys() == routed.keys()
-    for g in exact:
-        assert [exact[g][n] for n in names] == pytest.approx([routed[g][n] for n in names], abs=1e-12)
-    glob = exact_quantiles(df, "v", probs, names, group_limit=100).first()
-    full = exact_quantiles(df, "v", probs, names).first()
-    assert [glob[n] for n in names] == pytest.approx([full[n] for n in names], abs=1e-12)
+    found = {r.g: r for r in exact_quantiles(df, "v", probs, names, keys=["g"], count_name="n").collect()}
+    assert found.keys() == groups.keys()
+    for g, vs in groups.items():
+        assert found[g].n == len(vs)
+        assert [found[g][n] for n in names] == pytest.approx(np.quantile(vs, probs).tolist(), rel=1e-15, abs=0)
+    whole = exact_quantiles(df, "v", probs, names).first()
+    assert [whole[n] for n in names] == pytest.approx(np.quantile(sum(groups.values(), []), probs).tolist(), rel=1e-15)
+    none = exact_quantiles(df.where("g = 6"), "v", [0.5], ["q"], count_name="n").first()
+    assert (none.q, none.n) == (None, 0)
 
 
 def _clean(spark, rows):
@@ -135,13 +141,13 @@ def test_panel_mean_median_and_shares(spark):
     assert cells.avg_fare_per_mile == 4.0 and cells.median_fare_per_mile == 2.5
     assert cells.share_cash == 0.25 and cells.share_card == 0.25 and cells.trips == 4
     assert cells.low_trips_flag == 1
-    routed = panel.hourly_zone_panel(_clean(spark, rows), DEFAULT.with_(quantile_group_limit=2)).first()
-    assert routed.median_fare_per_mile == 2.5
+    odd = panel.hourly_zone_panel(_clean(spark, rows[:3])).first()
+    assert odd.median_fare_per_mile == 2.0
 
 
 def test_panel_without_payment_column_has_null_shares(spark):
     clean = _clean(spark, [trip("2023-01-02 10:05:00")]).drop("payment_type")
-    row = panel.hourly_zone_panel(clean, max_cell_rows=1).first()
+    row = panel.hourly_zone_panel(clean).first()
     assert row.share_cash is None and row.share_card is None
 
 

@@ -54,9 +54,8 @@ class StudyConfig:
     tie_rtol: float = 1e-5
     tie_atol: float = 1e-8
 
-    # Execution: exact quantiles of groups above this size switch from an
-    # in-task sort to distributed rank selection.
-    quantile_group_limit: int = 2_000_000
+    # Streams: files of each feed that one micro-batch reads at most.
+    files_per_batch: int = 1000
 
     def with_(self, **changes) -> "StudyConfig":
         return replace(self, **changes)

@@ -5,7 +5,6 @@ from zonefare.functions.columns import (
     floored_log,
     hour_bucket,
     nan_to_null,
-    round_doubles,
 )
 from zonefare.functions.quantiles import approx_quantiles, exact_quantiles
 
@@ -14,7 +13,6 @@ __all__ = [
     "floored_log",
     "hour_bucket",
     "nan_to_null",
-    "round_doubles",
     "approx_quantiles",
     "exact_quantiles",
 ]

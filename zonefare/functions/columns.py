@@ -6,7 +6,6 @@ import math
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 
 def nan_to_null(col: Column) -> Column:
@@ -45,14 +44,3 @@ def floored_log(col: Column, floor: float) -> Column:
 def month_start(ts: Column) -> Column:
     """First day of the timestamp's calendar month, as a date."""
     return F.make_date(F.year(ts), F.month(ts), F.lit(1))
-
-
-def round_doubles(df: DataFrame, digits: int = 6) -> DataFrame:
-    """Round every double column to ``digits`` decimals (for stable comparisons)."""
-    cols = []
-    for field in df.schema.fields:
-        if isinstance(field.dataType, T.DoubleType):
-            cols.append(F.round(F.col(field.name), digits).alias(field.name))
-        else:
-            cols.append(F.col(field.name))
-    return df.select(*cols)

@@ -5,21 +5,12 @@ values sorted ascending and indexed from 0, the q-quantile lies at position
 ``q * (n - 1)`` between the values at the floor and the ceiling of that
 position.
 
-Spark's exact ``percentile`` keeps every distinct value of a group in one
-buffer, which fails when a group holds a large share of the data (one pickup
-zone, or the whole table for a global trim). ``exact_quantiles`` therefore
-routes each group by size:
-
-* groups of at most ``group_limit`` values are sorted inside one task
-  (``array_sort(collect_list(...))``), which is one aggregation;
-* larger groups go through distributed rank selection: a mergeable
-  ``percentile_approx`` sketch brackets each wanted rank, one counting pass
-  finds how many values lie below and inside the bracket, and the bracket is
-  refined on the (much smaller) candidate set until it holds at most
-  ``group_limit`` values or a single distinct value; the rank is then picked
-  exactly with a window over the candidates. Every pass is partially
-  aggregated, so no task ever holds more than ``group_limit`` values of a
-  group.
+One path serves every size. Values fall into narrow buckets whose order is that of
+the values, and a partially aggregated count per group and bucket tells which
+bucket holds each wanted rank. A bucket of a single value, such as a long run of
+ties, gives the answer at once; from the others only the values inside are read
+again, counted per distinct value and ranked. No task ever needs all values of a
+group, however large it is.
 """
 
 from __future__ import annotations
@@ -30,14 +21,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
-from zonefare.session import ensure_checkpoint_dir
+# Buckets per e-fold of magnitude, and a shift that keeps all bucket numbers of
+# positive doubles above zero (their logarithms lie within +-746).
+_PER_EFOLD = 8192
+_SHIFT = 750 * _PER_EFOLD
+
 
-# Percentages at which the sketch is evaluated when bracketing a rank, and the
-# sketch accuracy; the sketch's rank error (1 / accuracy) is well inside one
-# grid step, so the true rank falls between neighbouring grid values.
-_GRID_POINTS = 1001
-_SKETCH_ACCURACY = 20000
-_MAX_ROUNDS = 12
+def _bucket(v: Column) -> Column:
+    """A number that never decreases as ``v`` grows; NaN comes last, as in Spark's order."""
+    size = F.floor(F.log(F.abs(v)) * _PER_EFOLD) + _SHIFT
+    return (
+        F.when(F.isnan(v) | (v == float("inf")), F.lit(3 * _SHIFT))
+        .when(v == float("-inf"), F.lit(-3 * _SHIFT))
+        .when(v == 0, F.lit(0)).when(v > 0, size).otherwise(-size).cast("long")
+    )
 
 
 def _interpolate(lo: Column, hi: Column, pos: Column) -> Column:
@@ -45,230 +42,59 @@ def _interpolate(lo: Column, hi: Column, pos: Column) -> Column:
     return F.when(lo == hi, lo).otherwise(lo + (hi - lo) * frac)
 
 
-def _sorted_quantiles(
-    vals: DataFrame, keys: Sequence[str], probs: Sequence[float], names: Sequence[str],
-    count_name: str | None,
-) -> DataFrame:
-    """One aggregation; each group's values are sorted inside one task."""
-    agg = [F.array_sort(F.collect_list("_v")).alias("_s")]
-    grouped = vals.groupBy(*keys).agg(*agg) if keys else vals.agg(*agg)
-    n = F.size("_s")
-    out = [F.col(k) for k in keys]
-    for p, name in zip(probs, names):
-        pos = F.lit(float(p)) * (n - 1)
-        lo = F.element_at("_s", (F.floor(pos) + 1).cast("int"))
-        hi = F.element_at("_s", (F.ceil(pos) + 1).cast("int"))
-        out.append(F.when(n > 0, _interpolate(lo, hi, pos)).alias(name))
-    if count_name:
-        out.append(n.cast("long").alias(count_name))
-    return grouped.select(*out)
-
-
-def _bracket(grid: Column, rank: Column, width: Column) -> tuple[Column, Column]:
-    """Grid values around the sought 0-based ``rank`` among ``width`` values."""
-    last = _GRID_POINTS - 1
-    j = F.floor((rank + F.lit(0.5)) / width * F.lit(last)).cast("int")
-    lo_idx = F.greatest(j - 1, F.lit(0))
-    hi_idx = F.least(j + 2, F.lit(last))
-    return F.element_at(grid, lo_idx + 1), F.element_at(grid, hi_idx + 1)
-
-
-def _join_targets(vals: DataFrame, keys: list[str], targets: DataFrame, global_: bool) -> DataFrame:
-    """Attach per-group target rows to values; a global target table is tiny, so broadcast."""
-    return vals.join(F.broadcast(targets) if global_ else targets, keys)
-
-
-def _distributed_select(
-    vals: DataFrame, keys: Sequence[str], probs: Sequence[float], names: Sequence[str],
-    group_limit: int, count_name: str | None,
-) -> DataFrame:
-    """Exact quantiles of large groups by iterated bracketing; see module doc."""
-    keys = list(keys)
-    global_ = not keys
-    if global_:
-        vals = vals.withColumn("_g", F.lit(0))
-        keys = ["_g"]
-    n_targets = 2 * len(probs)
-    grid_pcts = F.array(*[F.lit(i / (_GRID_POINTS - 1)) for i in range(_GRID_POINTS)])
-
-    # Round 0: one sketch per group serves every target rank of that group.
-    sketch = vals.groupBy(*keys).agg(
-        F.count("_v").alias("_n"),
-        F.percentile_approx("_v", grid_pcts, _SKETCH_ACCURACY).alias("_grid"),
-    )
-    ranks = []
-    for p in probs:
-        pos = F.lit(float(p)) * (F.col("_n") - 1)
-        ranks += [F.floor(pos).cast("long"), F.ceil(pos).cast("long")]
-    wide = [F.col(k) for k in keys] + [F.col("_n")]
-    for t, k in enumerate(ranks):
-        lo, hi = _bracket(F.col("_grid"), k.cast("double"), F.col("_n").cast("double"))
-        wide += [k.alias(f"_k{t}"), lo.alias(f"_lo{t}"), hi.alias(f"_hi{t}")]
-    brackets = sketch.select(*wide)
-
-    # Counting pass over all values, one row per group: no per-target copies.
-    v = F.col("_v")
-    aggs = [F.first("_n").alias("_n")]
-    for t in range(n_targets):
-        lo, hi = F.col(f"_lo{t}"), F.col(f"_hi{t}")
-        inside = (v >= lo) & (v <= hi)
-        aggs += [
-            F.first(f"_k{t}").alias(f"_k{t}"), F.first(f"_lo{t}").alias(f"_lo{t}"),
-            F.first(f"_hi{t}").alias(f"_hi{t}"),
-            F.sum(F.when(v < lo, 1).otherwise(0)).alias(f"_below{t}"),
-            F.sum(F.when(inside, 1).otherwise(0)).alias(f"_width{t}"),
-            F.min(F.when(inside, v)).alias(f"_cmin{t}"),
-            F.max(F.when(inside, v)).alias(f"_cmax{t}"),
-        ]
-    counted = _join_targets(vals, keys, brackets, global_).groupBy(*keys).agg(*aggs)
-    per_target = F.explode(F.array(*[
-        F.struct(
-            F.lit(t).alias("_t"), F.col(f"_k{t}").alias("_k"), F.col(f"_lo{t}").alias("_lo"),
-            F.col(f"_hi{t}").alias("_hi"), F.col(f"_below{t}").cast("long").alias("_below"),
-            F.col(f"_width{t}").cast("long").alias("_width"),
-            F.col(f"_cmin{t}").alias("_cmin"), F.col(f"_cmax{t}").alias("_cmax"),
-        )
-        for t in range(n_targets)
-    ]))
-    state = counted.select(*keys, "_n", per_target.alias("_s")).select(*keys, "_n", "_s.*")
-    state = _with_ok(state)
-
-    resolved = None
-    for _ in range(_MAX_ROUNDS):
-        state = state.checkpoint()
-        same = F.col("_cmin") == F.col("_cmax")
-        done_value = state.where(F.col("_ok") & same)
-        small = state.where(F.col("_ok") & ~same & (F.col("_width") <= group_limit))
-        big = state.where(~F.col("_ok") | (~same & (F.col("_width") > group_limit)))
-        picked = _pick_exact(vals, keys, small, global_)
-        part = done_value.select(*keys, "_n", "_t", F.col("_cmin").alias("_value")).unionByName(picked)
-        resolved = part if resolved is None else resolved.unionByName(part)
-        if big.isEmpty():
-            break
-        state = _refine(vals, keys, big, global_)
-    else:
-        raise RuntimeError("exact quantile selection did not converge")
-
-    resolved = resolved.checkpoint()
-    wide_out = resolved.groupBy(*keys).agg(
-        F.first("_n").alias("_n"),
-        *[F.max(F.when(F.col("_t") == t, F.col("_value"))).alias(f"_v{t}") for t in range(n_targets)],
-    )
-    out = [] if global_ else [F.col(k) for k in keys]
-    for j, (p, name) in enumerate(zip(probs, names)):
-        pos = F.lit(float(p)) * (F.col("_n") - 1)
-        out.append(_interpolate(F.col(f"_v{2 * j}"), F.col(f"_v{2 * j + 1}"), pos).alias(name))
-    if count_name:
-        out.append(F.col("_n").cast("long").alias(count_name))
-    return wide_out.select(*out)
-
-
-def _with_ok(state: DataFrame) -> DataFrame:
-    below, width, k = F.col("_below"), F.col("_width"), F.col("_k")
-    return state.withColumn("_ok", (below <= k) & (k < below + width))
-
-
-def _refine(vals: DataFrame, keys: list[str], big: DataFrame, global_: bool) -> DataFrame:
-    """Narrower brackets for unresolved targets, from a sketch of their candidates.
-
-    A target whose bracket missed its rank (possible only through the sketch's
-    error) is widened to the side where the rank lies. The candidates of a
-    target are the values inside its current bracket, a small fraction of the
-    group after the first round.
-    """
-    widened = big.select(
-        *keys, "_n", "_t", "_k",
-        F.when(F.col("_below") > F.col("_k"), F.lit(float("-inf"))).otherwise(F.col("_lo")).alias("_clo"),
-        F.when(F.col("_below") + F.col("_width") <= F.col("_k"), F.lit(float("inf")))
-        .otherwise(F.col("_hi")).alias("_chi"),
-        F.when(F.col("_below") > F.col("_k"), F.lit(0).cast("long")).otherwise(F.col("_below")).alias("_cbelow"),
-    ).checkpoint()
-    cand = _join_targets(vals, keys, widened, global_).where(
-        (F.col("_v") >= F.col("_clo")) & (F.col("_v") <= F.col("_chi"))
-    )
-    grid_pcts = F.array(*[F.lit(i / (_GRID_POINTS - 1)) for i in range(_GRID_POINTS)])
-    sk = cand.groupBy(*keys, "_t").agg(
-        F.first("_n").alias("_n"), F.first("_k").alias("_k"),
-        F.first("_clo").alias("_clo"), F.first("_chi").alias("_chi"),
-        F.first("_cbelow").alias("_cbelow"),
-        F.count("_v").alias("_cn"),
-        F.percentile_approx("_v", grid_pcts, _SKETCH_ACCURACY).alias("_grid"),
-    )
-    lo, hi = _bracket(F.col("_grid"), (F.col("_k") - F.col("_cbelow")).cast("double"), F.col("_cn").cast("double"))
-    brackets = sk.select(*keys, "_n", "_t", "_k", "_clo", "_chi", "_cbelow", lo.alias("_lo"), hi.alias("_hi"))
-    v = F.col("_v")
-    inside = (v >= F.col("_lo")) & (v <= F.col("_hi"))
-    counted = (
-        _join_targets(vals, keys, brackets.checkpoint(), global_)
-        .where((v >= F.col("_clo")) & (v <= F.col("_chi")))
-        .groupBy(*keys, "_t")
-        .agg(
-            F.first("_n").alias("_n"), F.first("_k").alias("_k"),
-            F.first("_lo").alias("_lo"), F.first("_hi").alias("_hi"),
-            (F.first("_cbelow") + F.sum(F.when(v < F.col("_lo"), 1).otherwise(0))).cast("long").alias("_below"),
-            F.sum(F.when(inside, 1).otherwise(0)).cast("long").alias("_width"),
-            F.min(F.when(inside, v)).alias("_cmin"),
-            F.max(F.when(inside, v)).alias("_cmax"),
-        )
-    )
-    return _with_ok(counted)
-
-
-def _pick_exact(vals: DataFrame, keys: list[str], small: DataFrame, global_: bool) -> DataFrame:
-    """The value at each target's rank, by a window over its few candidates."""
-    sel = small.select(*keys, "_n", "_t", "_k", "_lo", "_hi", "_below")
-    cand = _join_targets(vals, keys, sel, global_).where(
-        (F.col("_v") >= F.col("_lo")) & (F.col("_v") <= F.col("_hi"))
-    )
-    w = Window.partitionBy(*keys, "_t").orderBy("_v")
-    ranked = cand.withColumn("_rn", F.row_number().over(w) - 1)
-    return ranked.where(F.col("_rn") == F.col("_k") - F.col("_below")).select(
-        *keys, "_n", "_t", F.col("_v").alias("_value")
-    )
-
-
 def exact_quantiles(
     df: DataFrame,
     value: str | Column,
     probs: Sequence[float],
     names: Sequence[str],
     keys: Sequence[str] = (),
-    group_limit: int = 2_000_000,
-    max_group_rows: int | None = None,
     count_name: str | None = None,
 ) -> DataFrame:
     """Exact, linearly interpolated quantiles of ``value`` per group of ``keys``.
 
     Nulls are ignored; groups without values have no row (a global call on an
-    empty input returns one row of nulls). ``max_group_rows`` is an upper bound
-    on group sizes that the caller already knows (for example the row count of
-    the whole input); when it is within ``group_limit`` the sizing pass is
-    skipped.
+    empty input returns one row of nulls and a count of 0). ``count_name`` adds the
+    number of values. Rows with a null key belong to no group.
     """
-    keys = list(keys)
     col = F.col(value) if isinstance(value, str) else value
-    vals = df.select(*keys, col.cast("double").alias("_v")).where(F.col("_v").isNotNull())
-    ensure_checkpoint_dir(df.sparkSession)
-
-    if max_group_rows is not None and max_group_rows <= group_limit:
-        return _sorted_quantiles(vals, keys, probs, names, count_name)
+    group = list(keys) or ["_all"]
+    vals = df.withColumn("_all", F.lit(0)).select(*group, col.cast("double").alias("_v")).where("_v is not null")
+    vals = vals.withColumn("_b", _bucket(F.col("_v")))
+
+    rising = Window.partitionBy(*group).orderBy("_b")
+    counts = vals.groupBy(*group, "_b").agg(F.count("*").alias("_n"), F.min("_v").alias("_lo"), F.max("_v").alias("_hi"))
+    counts = counts.withColumn("_before", F.sum("_n").over(rising) - F.col("_n"))
+    counts = counts.withColumn("_total", F.sum("_n").over(Window.partitionBy(*group)))
+    ranks = []
+    for p in probs:
+        pos = F.lit(float(p)) * (F.col("_total") - 1)
+        ranks += [F.floor(pos).cast("long"), F.ceil(pos).cast("long")]
+    targets = F.array(*[F.struct(F.lit(t).alias("_t"), (k - F.col("_before")).alias("_k")) for t, k in enumerate(ranks)])
+    inside = F.filter(targets, lambda x: (x["_k"] >= 0) & (x["_k"] < F.col("_n")))
+    found = counts.select(*group, "_b", "_total", "_lo", "_hi", F.explode(inside).alias("_x")).select(
+        *group, "_b", "_total", "_lo", "_hi", "_x.*"
+    )
 
+    single = found.where("_lo = _hi").select(*group, "_total", "_t", F.col("_lo").alias("_value"))
+    open_ranks = found.where("_lo < _hi").select(*group, "_b", "_total", "_t", "_k")
     if not keys:
-        n = vals.count()
-        if n <= group_limit:
-            return _sorted_quantiles(vals, keys, probs, names, count_name)
-        return _distributed_select(vals, keys, probs, names, group_limit, count_name)
-
-    sizes = vals.groupBy(*keys).agg(F.count("*").alias("_size"))
-    largest = sizes.agg(F.max("_size")).first()[0] or 0
-    if largest <= group_limit:
-        return _sorted_quantiles(vals, keys, probs, names, count_name)
-    big_keys = sizes.where(F.col("_size") > group_limit).select(*keys).checkpoint()
-    small_part = _sorted_quantiles(vals.join(big_keys, keys, "left_anti"), keys, probs, names, count_name)
-    big_part = _distributed_select(
-        vals.join(big_keys, keys, "left_semi"), keys, probs, names, group_limit, count_name
-    )
-    return small_part.unionByName(big_part)
+        open_ranks = F.broadcast(open_ranks)  # two rows for each quantile
+    target = [*group, "_total", "_t", "_k"]
+    near = vals.join(open_ranks, [*group, "_b"]).groupBy(*target, "_v").count()
+    up_to = F.sum("count").over(Window.partitionBy(*target).orderBy("_v"))
+    ranked = near.withColumn("_upto", up_to).where("_k < _upto and _k >= _upto - count")
+    picked = single.unionByName(ranked.select(*group, "_total", "_t", F.col("_v").alias("_value")))
+
+    at = lambda t: F.max(F.when(F.col("_t") == t, F.col("_value")))
+    wide = [F.max("_total").alias("_total"), *[at(t).alias(f"_v{t}") for t in range(len(ranks))]]
+    rows = picked.groupBy(*keys).agg(*wide) if keys else picked.agg(*wide)
+    out = [F.col(k) for k in keys]
+    for j, (p, name) in enumerate(zip(probs, names)):
+        pos = F.lit(float(p)) * (F.col("_total") - 1)
+        out.append(_interpolate(F.col(f"_v{2 * j}"), F.col(f"_v{2 * j + 1}"), pos).alias(name))
+    if count_name:
+        out.append(F.coalesce("_total", F.lit(0)).cast("long").alias(count_name))
+    return rows.select(*out)
 
 
 def approx_quantiles(

@@ -1,20 +1,17 @@
 """The hour-by-zone demand panel: one row per (pickup_hour, PULocationID) with trips.
 
-All cell statistics come from one aggregation, so the clean trips are shuffled
-once on the panel key; Spark combines the sums and counts map-side first. The
-exact median needs every value of a cell. When the caller can bound the cell
-size (any cell is at most the whole clean table) within the in-task limit, the
-median is computed inside the same aggregation; otherwise it comes from the
-distributed selection of ``exact_quantiles`` and is joined on the key.
+Clean trips are shuffled once on the panel key and sorted by price within each
+cell. Every statistic, the exact median included, then comes from one pass over the
+sorted rows, which spill to disk if a cell is large. A cell holds the trips of one
+zone in one hour.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from zonefare.config import DEFAULT, StudyConfig
-from zonefare.functions.quantiles import exact_quantiles
 
 PANEL_KEY = ["pickup_hour", "PULocationID"]
 
@@ -30,20 +27,22 @@ def _share(code: int):
     return F.avg(F.when(F.col("payment_type") == code, 1.0).otherwise(0.0))
 
 
-def hourly_zone_panel(
-    clean: DataFrame,
-    cfg: StudyConfig = DEFAULT,
-    max_cell_rows: int | None = None,
-) -> DataFrame:
-    """Aggregate clean trips into the panel (see module doc for the median).
-
-    ``max_cell_rows`` bounds the trips of any cell, for example the clean row
-    count; without it the median goes through the size-routing path.
-    """
+def hourly_zone_panel(clean: DataFrame, cfg: StudyConfig = DEFAULT) -> DataFrame:
+    """Aggregate clean trips into the panel (see module doc)."""
+    cell = Window.partitionBy(*PANEL_KEY)
+    ranked = clean.withColumn("_rank", F.row_number().over(cell.orderBy("fare_per_mile"))).withColumn(
+        "_trips", F.count(F.lit(1)).over(cell)
+    )
+    # Of n trips, rank (n + 1) / 2 is in the middle, or ranks n / 2 and n / 2 + 1 are.
+    middle = F.abs(2 * F.col("_rank") - F.col("_trips") - 1) <= 1
+    middle_price = F.when(middle, F.col("fare_per_mile"))
     has_payment = "payment_type" in clean.columns
-    inline_median = max_cell_rows is not None and max_cell_rows <= cfg.quantile_group_limit
-    aggs = [
+    shares = (
+        [_share(cfg.cash_code), _share(cfg.card_code)] if has_payment else [F.lit(None).cast("double")] * 2
+    )
+    cells = ranked.groupBy(*PANEL_KEY).agg(
         F.avg("fare_per_mile").alias("avg_fare_per_mile"),
+        F.avg(middle_price).alias("median_fare_per_mile"),
         F.avg("trip_distance").alias("avg_distance"),
         F.avg("trip_duration_min").alias("avg_duration_min"),
         # Fixed by pickup_hour, so min is exact and stable.
@@ -52,26 +51,8 @@ def hourly_zone_panel(
         F.min("is_weekend").alias("is_weekend"),
         F.min("rush_hour").alias("rush_hour"),
         F.count(F.lit(1)).alias("trips"),
-    ]
-    if has_payment:
-        aggs += [_share(cfg.cash_code).alias("share_cash"), _share(cfg.card_code).alias("share_card")]
-    else:
-        aggs += [F.lit(None).cast("double").alias("share_cash"), F.lit(None).cast("double").alias("share_card")]
-    if inline_median:
-        sorted_prices = F.array_sort(F.collect_list("fare_per_mile"))
-        aggs.append(sorted_prices.alias("_prices"))
-    cells = clean.groupBy(*PANEL_KEY).agg(*aggs)
-    if inline_median:
-        n = F.size("_prices")
-        mid_lo = F.element_at("_prices", F.floor((n - 1) / 2).cast("int") + 1)
-        mid_hi = F.element_at("_prices", F.ceil((n - 1) / 2).cast("int") + 1)
-        median = F.when(mid_lo == mid_hi, mid_lo).otherwise(mid_lo + (mid_hi - mid_lo) * 0.5)
-        cells = cells.withColumn("median_fare_per_mile", median).drop("_prices")
-    else:
-        medians = exact_quantiles(
-            clean, "fare_per_mile", [0.5], ["median_fare_per_mile"], keys=PANEL_KEY,
-            group_limit=cfg.quantile_group_limit,
-        )
-        cells = cells.join(medians, PANEL_KEY, "left")
+        shares[0].alias("share_cash"),
+        shares[1].alias("share_card"),
+    )
     cells = cells.withColumn("low_trips_flag", (F.col("trips") < cfg.low_volume_trips).cast("int"))
     return cells.select(*PANEL_COLUMNS)

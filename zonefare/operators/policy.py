@@ -64,7 +64,7 @@ def _weighted(value: str, weight: str, total) -> F.Column:
 
 
 def zone_policy(cells: DataFrame) -> DataFrame:
-    """Trip-weighted factor and uplift over each zone's recommended cells."""
+    """Trip-weighted factor and uplift over each zone's recommended cells, most trips first."""
     rec = cells.where(F.col("recommend_flag") == 1)
     total = F.sum("trips")
     return rec.groupBy("PULocationID").agg(
@@ -72,7 +72,7 @@ def zone_policy(cells: DataFrame) -> DataFrame:
         _weighted("worst_case_uplift_pct", "trips", total).alias("avg_worst_uplift_pct"),
         total.cast("long").alias("total_trips"),
         F.min("zone_seg").alias("zone_seg"),
-    )
+    ).orderBy(F.desc("total_trips"), F.asc("PULocationID"))
 
 
 def top_policy_zones(zones: DataFrame, k: int = 10) -> DataFrame:

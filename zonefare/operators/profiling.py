@@ -33,7 +33,7 @@ def describe_column(df: DataFrame, col: str, cfg: StudyConfig = DEFAULT, integra
         F.min(col).alias("min"),
         F.max(col).alias("max"),
     )
-    quartiles = exact_quantiles(df, col, QUARTILES, ["p25", "p50", "p75"], group_limit=cfg.quantile_group_limit)
+    quartiles = exact_quantiles(df, col, QUARTILES, ["p25", "p50", "p75"])
     # One row of three scalars; taking them to the driver avoids a cross join.
     row = quartiles.first()
     lows = [F.lit(row[c]).cast("double").alias(c) for c in ["p25", "p50", "p75"]]
@@ -131,7 +131,7 @@ def zone_monthly_volume(clean: DataFrame) -> DataFrame:
     )
 
 
-def zone_price_profile(clean: DataFrame, cfg: StudyConfig = DEFAULT, max_group_rows: int | None = None) -> DataFrame:
+def zone_price_profile(clean: DataFrame, cfg: StudyConfig = DEFAULT) -> DataFrame:
     """Trips, mean and exact median fare per mile by zone and hour of day."""
     keys = ["PULocationID", "hour"]
     stats = clean.groupBy(*keys).agg(
@@ -139,7 +139,6 @@ def zone_price_profile(clean: DataFrame, cfg: StudyConfig = DEFAULT, max_group_r
     )
     med = exact_quantiles(
         clean, "fare_per_mile", [0.5], ["median_fare_per_mile"], keys=keys,
-        group_limit=cfg.quantile_group_limit, max_group_rows=max_group_rows,
     )
     return stats.join(med, keys, "left").select(*keys, "trips", "avg_fare_per_mile", "median_fare_per_mile")
 

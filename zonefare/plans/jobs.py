@@ -8,15 +8,19 @@ which happens only after all of its tables are.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zonefare.config import DEFAULT, StudyConfig
+from zonefare.functions.columns import hour_bucket
 from zonefare.operators import cleaning, panel as panel_ops, policy, profiling, scenarios
 from zonefare.plans.study import Study, StudyInputs
-from zonefare.sources.tables import export_csv, read_table, table_exists, write_table
+from zonefare.sources.tables import current_version, export_csv, read_table, table_exists, write_table
 from zonefare.sources.trips import TripSource, read_trip_file
 
+
 def _bounds_row(spark: SparkSession, lower, upper, n) -> DataFrame:
     return spark.createDataFrame([(lower, upper, int(n))], "p01 double, p99 double, n long")
 
@@ -36,8 +40,7 @@ def build_clean_trips(spark: SparkSession, inputs: StudyInputs, out_dir: str, cf
 def build_hourly_zone_panel(spark: SparkSession, out_dir: str, cfg: StudyConfig = DEFAULT) -> DataFrame:
     """Aggregate the stored clean trips into the panel; store it, its CSV and its reports."""
     clean = read_table(spark, f"{out_dir}/clean_trips")
-    n_valid = read_table(spark, f"{out_dir}/trim_bounds").first()["n"]
-    cells = panel_ops.hourly_zone_panel(clean.drop("source_table"), cfg, max_cell_rows=n_valid)
+    cells = panel_ops.hourly_zone_panel(clean.drop("source_table"), cfg)
     write_table(cells, f"{out_dir}/hourly_zone_panel")
     stored = read_table(spark, f"{out_dir}/hourly_zone_panel")
     export_csv(stored, f"{out_dir}/reports/hourly_zone_panel.csv", ["pickup_hour", "PULocationID"])
@@ -173,54 +176,43 @@ def ingest_month(
 def upsert_panel(spark: SparkSession, source: TripSource, store: str, cfg: StudyConfig = DEFAULT) -> DataFrame:
     """Merge the panel cells touched by a newly arrived file into the stored panel.
 
-    Touched cells are those of the file's rows (old and new versions, since a
-    rerun replaces them), including late rows for earlier months, and those of
-    rows that enter or leave the trim because the bounds moved. They are
-    recomputed from the whole clean table; the stored panel keeps all other
-    cells, gets the recomputed ones, and loses touched cells left without
-    trips.
+    With the panel is stored what it was built from: the trim bounds and the version of each
+    file's rows. Touched cells are those of files whose version has changed since, old and new
+    rows alike and late rows for earlier months included, and those of rows that enter or leave the
+    trim because the bounds moved. They are recomputed from the clean table. That record is
+    written after the panel, so a run that stopped anywhere is made good by the next one.
     """
-    old_bounds = read_table(spark, f"{store}/trim_bounds").first() if table_exists(spark, f"{store}/trim_bounds") else None
-    old_rows = (
-        read_table(spark, f"{store}/valid/{source.name}").select("tpep_pickup_datetime", "PULocationID")
-        if table_exists(spark, f"{store}/valid/{source.name}") else None
-    )
-    clean = ingest_month(spark, source, store, cfg)
-    new_bounds = read_table(spark, f"{store}/trim_bounds").first()
-    names = _ingested_names(spark, store)
-    all_valid = None
-    for n in names:
-        part = read_table(spark, f"{store}/valid/{n}")
-        all_valid = part if all_valid is None else all_valid.unionByName(part)
-
-    from zonefare.functions.columns import hour_bucket
-
-    def cell_keys(df):
-        return df.select(hour_bucket(F.col("tpep_pickup_datetime")).alias("pickup_hour"), "PULocationID")
-
-    touched = cell_keys(read_table(spark, f"{store}/valid/{source.name}"))
-    if old_rows is not None:
-        touched = touched.unionByName(cell_keys(old_rows))
-    if old_bounds is not None:
-        lo = [b for b in (old_bounds["p01"], new_bounds["p01"]) if b is not None]
-        hi = [b for b in (old_bounds["p99"], new_bounds["p99"]) if b is not None]
-        fpm = F.col("fare_per_mile")
-        moved = F.lit(False)
-        if len(lo) == 2:
-            moved = moved | ((fpm >= F.lit(min(lo))) & (fpm <= F.lit(max(lo))))
-        if len(hi) == 2:
-            moved = moved | ((fpm >= F.lit(min(hi))) & (fpm <= F.lit(max(hi))))
-        touched = touched.unionByName(cell_keys(all_valid.where(moved)))
-    touched = touched.distinct().checkpoint()
-
-    key = panel_ops.PANEL_KEY
-    fresh = panel_ops.hourly_zone_panel(
-        clean.drop("source_table").join(touched, key, "left_semi"), cfg, max_cell_rows=new_bounds["n"]
-    )
-    if table_exists(spark, f"{store}/hourly_zone_panel"):
-        kept = read_table(spark, f"{store}/hourly_zone_panel").join(touched, key, "left_anti")
-        merged = kept.unionByName(fresh)
+    clean = ingest_month(spark, source, store, cfg).drop("source_table")
+    bounds = read_table(spark, f"{store}/trim_bounds").first()
+    versions = {name: current_version(spark, f"{store}/valid/{name}") for name in _ingested_names(spark, store)}
+    table, record = f"{store}/hourly_zone_panel", f"{store}/_panel_inputs"
+    if table_exists(spark, record):
+        built_from = read_table(spark, record).collect()  # a row for each file
+        touched = _touched_cells(spark, built_from, versions, bounds).distinct().checkpoint()
+        key = panel_ops.PANEL_KEY
+        fresh = panel_ops.hourly_zone_panel(clean.join(touched, key, "left_semi"), cfg)
+        merged = read_table(spark, table).join(touched, key, "left_anti").unionByName(fresh)
     else:
-        merged = panel_ops.hourly_zone_panel(clean.drop("source_table"), cfg, max_cell_rows=new_bounds["n"])
-    write_table(merged, f"{store}/hourly_zone_panel")
-    return read_table(spark, f"{store}/hourly_zone_panel")
+        merged = panel_ops.hourly_zone_panel(clean, cfg)
+    write_table(merged, table)
+    rows = [(name, version, bounds["p01"], bounds["p99"]) for name, version in versions.items()]
+    write_table(spark.createDataFrame(rows, "source_table string, version string, p01 double, p99 double"), record)
+    return read_table(spark, table)
+
+
+def _touched_cells(spark: SparkSession, built_from: list, versions: dict[str, str], bounds) -> DataFrame:
+    """Keys of the cells that may differ from a panel built from other versions or bounds."""
+    old = {row["source_table"]: row["version"] for row in built_from}
+    changed = {path for name in old.keys() | versions.keys() if old.get(name) != versions.get(name)
+               for path in (old.get(name), versions.get(name)) if path}
+    price, moved = F.col("fare_per_mile"), F.lit(False)
+    for name in ("p01", "p99"):
+        ends = [value for value in (built_from[0][name], bounds[name]) if value is not None]
+        if len(ends) == 2 and ends[0] != ends[1]:
+            moved = moved | price.between(min(ends), max(ends))
+        elif len(ends) == 1:
+            moved = F.lit(True)  # there were no bounds before, or are none now
+    parts = [spark.read.parquet(path) for path in sorted(changed)]
+    parts += [spark.read.parquet(path).where(moved) for path in versions.values() if path not in changed]
+    keys = [part.select(hour_bucket(F.col("tpep_pickup_datetime")).alias("pickup_hour"), "PULocationID") for part in parts]
+    return reduce(DataFrame.unionByName, keys)

@@ -4,8 +4,6 @@
 ``zone_scenarios``, ``segment_scenarios``, one Parquet file each). Each query
 runs the study on the whole tables and returns a DataFrame; jobs that store
 tables write them below a fresh folder of the session's checkpoint root.
-Double columns are rounded to six decimals so that results compare stably
-across engines and summation orders.
 """
 
 from __future__ import annotations
@@ -14,7 +12,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zonefare.config import DEFAULT
-from zonefare.functions.columns import round_doubles
 from zonefare.functions.quantiles import approx_quantiles
 from zonefare.operators import cleaning, demand_models, features, policy, profiling, scenarios
 from zonefare.plans import jobs
@@ -23,20 +20,13 @@ from zonefare.session import fresh_run_dir
 from zonefare.sources.trips import schema_drift_report as _drift
 from zonefare.streaming import trips_stream
 
-DIGITS = 6
-
-
-def _r(df: DataFrame) -> DataFrame:
-    return round_doubles(df, DIGITS)
-
-
 def _study(spark: SparkSession, folder: str, **kw) -> Study:
     return Study.from_folder(spark, folder, **kw)
 
 
 # Ingest and cleaning ---------------------------------------------------------
 def read_monthly_trips(spark: SparkSession, folder: str) -> DataFrame:
-    return _r(_study(spark, folder).raw)
+    return _study(spark, folder).raw
 
 
 def schema_drift_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -59,7 +49,7 @@ def repeated_raw_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def valid_trips_before_trim(spark: SparkSession, folder: str) -> DataFrame:
-    return _r(_study(spark, folder).valid)
+    return _study(spark, folder).valid
 
 
 def fare_per_mile_trim_bounds(spark: SparkSession, folder: str) -> DataFrame:
@@ -67,7 +57,7 @@ def fare_per_mile_trim_bounds(spark: SparkSession, folder: str) -> DataFrame:
     lower, upper, n = study.bounds
     within = study.valid.where(cleaning.within_bounds(lower, upper)).count()
     row = [(lower, upper, n, within)]
-    return _r(spark.createDataFrame(row, "p01 double, p99 double, n long, rows_within long"))
+    return spark.createDataFrame(row, "p01 double, p99 double, n long, rows_within long")
 
 
 def quality_funnel(spark: SparkSession, folder: str) -> DataFrame:
@@ -77,27 +67,27 @@ def quality_funnel(spark: SparkSession, folder: str) -> DataFrame:
 def build_clean_trips(spark: SparkSession, folder: str) -> DataFrame:
     out = fresh_run_dir(spark, "clean")
     clean = jobs.build_clean_trips(spark, StudyInputs.from_folder(folder), out)
-    return _r(clean.drop("source_table"))
+    return clean.drop("source_table")
 
 
 def zone_monthly_volume(spark: SparkSession, folder: str) -> DataFrame:
-    return _r(profiling.zone_monthly_volume(_study(spark, folder).clean))
+    return profiling.zone_monthly_volume(_study(spark, folder).clean)
 
 
 def zone_price_profile(spark: SparkSession, folder: str) -> DataFrame:
     study = _study(spark, folder)
-    return _r(profiling.zone_price_profile(study.clean, study.cfg, max_group_rows=study.bounds[2]))
+    return profiling.zone_price_profile(study.clean, study.cfg)
 
 
 def payment_mix_by_zone(spark: SparkSession, folder: str) -> DataFrame:
-    return _r(profiling.payment_mix_by_zone(_study(spark, folder).clean))
+    return profiling.payment_mix_by_zone(_study(spark, folder).clean)
 
 
 # Panel -----------------------------------------------------------------------
 def build_hourly_zone_panel(spark: SparkSession, folder: str) -> DataFrame:
     out = fresh_run_dir(spark, "panel")
     jobs.build_clean_trips(spark, StudyInputs.from_folder(folder), out)
-    return _r(jobs.build_hourly_zone_panel(spark, out))
+    return jobs.build_hourly_zone_panel(spark, out)
 
 
 def panel_extent(spark: SparkSession, folder: str) -> DataFrame:
@@ -105,15 +95,15 @@ def panel_extent(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def describe_panel_trips(spark: SparkSession, folder: str) -> DataFrame:
-    return _r(profiling.describe_column(_study(spark, folder).panel, "trips", integral=True))
+    return profiling.describe_column(_study(spark, folder).panel, "trips", integral=True)
 
 
 def avg_price_histogram(spark: SparkSession, folder: str) -> DataFrame:
-    return _r(profiling.histogram(_study(spark, folder).panel, "avg_fare_per_mile", 60))
+    return profiling.histogram(_study(spark, folder).panel, "avg_fare_per_mile", 60)
 
 
 def trips_histogram(spark: SparkSession, folder: str) -> DataFrame:
-    return _r(profiling.histogram(_study(spark, folder).panel, "trips", 60))
+    return profiling.histogram(_study(spark, folder).panel, "trips", 60)
 
 
 def weekday_hour_heatmap(spark: SparkSession, folder: str) -> DataFrame:
@@ -129,11 +119,11 @@ def top_zones(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def busiest_cells(spark: SparkSession, folder: str) -> DataFrame:
-    return _r(profiling.extreme_cells(_study(spark, folder).panel, 10, fewest=False))
+    return profiling.extreme_cells(_study(spark, folder).panel, 10, fewest=False)
 
 
 def quietest_cells(spark: SparkSession, folder: str) -> DataFrame:
-    return _r(profiling.extreme_cells(_study(spark, folder).panel, 10, fewest=True))
+    return profiling.extreme_cells(_study(spark, folder).panel, 10, fewest=True)
 
 
 def hourly_citywide_demand(spark: SparkSession, folder: str) -> DataFrame:
@@ -161,12 +151,12 @@ def explore_panel(spark: SparkSession, folder: str) -> DataFrame:
     top = profiling.top_zones(p, 15).select(
         F.lit("top_zones").alias("view"), F.col("PULocationID").cast("string").alias("key"),
         F.col("total_trips").cast("double").alias("value"))
-    return _r(price.unionByName(trips).unionByName(heat).unionByName(top))
+    return price.unionByName(trips).unionByName(heat).unionByName(top)
 
 
 # Features and splits -----------------------------------------------------------
 def model_input_features(spark: SparkSession, folder: str) -> DataFrame:
-    return _r(_study(spark, folder).features)
+    return _study(spark, folder).features
 
 
 def split_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -174,7 +164,7 @@ def split_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def zone_hour_price_means(spark: SparkSession, folder: str) -> DataFrame:
-    return _r(features.zone_hour_price_means(_study(spark, folder).features))
+    return features.zone_hour_price_means(_study(spark, folder).features)
 
 
 def unseen_holdout_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -188,51 +178,51 @@ def zone_tiers(spark: SparkSession, folder: str) -> DataFrame:
 # Scenarios ----------------------------------------------------------------------
 def scenario_revenue_curves(spark: SparkSession, folder: str) -> DataFrame:
     study = _study(spark, folder)
-    return _r(scenarios.scenario_curves(study.segment_scenarios, ["zone_seg", "rush_seg"], study.cfg))
+    return scenarios.scenario_curves(study.segment_scenarios, ["zone_seg", "rush_seg"], study.cfg)
 
 
 def segment_worst_case_curve(spark: SparkSession, folder: str) -> DataFrame:
     study = _study(spark, folder)
     keys = ["zone_seg", "rush_seg"]
-    return _r(scenarios.worst_case_curve(scenarios.scenario_curves(study.segment_scenarios, keys, study.cfg), keys))
+    return scenarios.worst_case_curve(scenarios.scenario_curves(study.segment_scenarios, keys, study.cfg), keys)
 
 
 def segment_robust_factors(spark: SparkSession, folder: str) -> DataFrame:
-    return _r(_study(spark, folder).segment_policy)
+    return _study(spark, folder).segment_policy
 
 
 def zone_robust_factors(spark: SparkSession, folder: str) -> DataFrame:
-    return _r(_study(spark, folder).zone_factors)
+    return _study(spark, folder).zone_factors
 
 
 # Models -------------------------------------------------------------------------
 def poisson_baseline_coefficients(spark: SparkSession, folder: str) -> DataFrame:
-    return _r(demand_models.poisson_coefficients(_study(spark, folder).poisson))
+    return demand_models.poisson_coefficients(_study(spark, folder).poisson)
 
 
 def poisson_baseline_predictions(spark: SparkSession, folder: str) -> DataFrame:
     preds = _study(spark, folder).baseline_predictions
-    return _r(preds.select("pickup_hour", "PULocationID", "trips", "q_base_pred"))
+    return preds.select("pickup_hour", "PULocationID", "trips", "q_base_pred")
 
 
 def negbin_price_coefficient(spark: SparkSession, folder: str) -> DataFrame:
     fit = _study(spark, folder).negbin.fit
-    return _r(spark.createDataFrame(
+    return spark.createDataFrame(
         [(fit.coefficient("log_price_zh"), fit.n_rows)], "coef_log_price_zh double, train_rows long"
-    ))
+    )
 
 
 def negbin_holdout_predictions(spark: SparkSession, folder: str) -> DataFrame:
     preds = _study(spark, folder).negbin_predictions
-    return _r(preds.select("pickup_hour", "PULocationID", "trips", "pred"))
+    return preds.select("pickup_hour", "PULocationID", "trips", "pred")
 
 
 def negbin_seen_cell_metrics(spark: SparkSession, folder: str) -> DataFrame:
     study = _study(spark, folder)
     coef = study.negbin.fit.coefficient("log_price_zh")
     m = study.negbin_metrics(study.negbin_predictions)
-    return _r(m.select(F.lit("negbin_zonehour_fe").alias("model"), "rows", "MAE", "RMSE",
-                       F.lit(coef).alias("coef_log_price_zh")))
+    return m.select(F.lit("negbin_zonehour_fe").alias("model"), "rows", "MAE", "RMSE",
+                       F.lit(coef).alias("coef_log_price_zh"))
 
 
 def evaluate_negbin_model(spark: SparkSession, folder: str) -> DataFrame:
@@ -251,63 +241,63 @@ def evaluate_negbin_model(spark: SparkSession, folder: str) -> DataFrame:
             F.lit(coef).alias("coef_log_price_zh"),
         )
         out = part if out is None else out.unionByName(part)
-    return _r(out)
+    return out
 
 
 def describe_holdout_predictions(spark: SparkSession, folder: str) -> DataFrame:
-    return _r(profiling.describe_column(_study(spark, folder).negbin_predictions, "pred"))
+    return profiling.describe_column(_study(spark, folder).negbin_predictions, "pred")
 
 
 def negbin_model_summary(spark: SparkSession, folder: str) -> DataFrame:
     study = _study(spark, folder)
-    return _r(demand_models.negbin_summary(study.negbin, study.train))
+    return demand_models.negbin_summary(study.negbin, study.train)
 
 
 # Policy -------------------------------------------------------------------------
 def cell_recommendations(spark: SparkSession, folder: str) -> DataFrame:
-    return _r(_study(spark, folder).cells.select(*policy.RECOMMENDATION_COLUMNS))
+    return _study(spark, folder).cells.select(*policy.RECOMMENDATION_COLUMNS)
 
 
 def zone_pricing_policy(spark: SparkSession, folder: str) -> DataFrame:
-    return _r(_study(spark, folder).zone_policy)
+    return _study(spark, folder).zone_policy
 
 
 def top_policy_zones(spark: SparkSession, folder: str) -> DataFrame:
-    return _r(policy.top_policy_zones(_study(spark, folder).zone_policy, 10))
+    return policy.top_policy_zones(_study(spark, folder).zone_policy, 10)
 
 
 def recommendation_coverage(spark: SparkSession, folder: str) -> DataFrame:
-    return _r(policy.recommendation_coverage(_study(spark, folder).cells))
+    return policy.recommendation_coverage(_study(spark, folder).cells)
 
 
 def factor_distribution(spark: SparkSession, folder: str) -> DataFrame:
-    return _r(policy.factor_distribution(_study(spark, folder).cells))
+    return policy.factor_distribution(_study(spark, folder).cells)
 
 
 def segment_cell_summary(spark: SparkSession, folder: str) -> DataFrame:
-    return _r(policy.segment_cell_summary(_study(spark, folder).cells))
+    return policy.segment_cell_summary(_study(spark, folder).cells)
 
 
 def borough_pricing_summary(spark: SparkSession, folder: str) -> DataFrame:
     study = _study(spark, folder)
-    return _r(policy.borough_policy(study.zone_policy, spark.read.parquet(study.inputs.taxi_zones)))
+    return policy.borough_policy(study.zone_policy, spark.read.parquet(study.inputs.taxi_zones))
 
 
 def zone_scenario_policy(spark: SparkSession, folder: str) -> DataFrame:
     study = _study(spark, folder)
-    return _r(policy.zone_scenario_policy(study.cells, study.zone_factors))
+    return policy.zone_scenario_policy(study.cells, study.zone_factors)
 
 
 def cell_baseline_revenue(spark: SparkSession, folder: str) -> DataFrame:
     rev = _study(spark, folder).revenue
-    return _r(rev.select(
+    return rev.select(
         "pickup_hour", "PULocationID", "q_base_pred", "baseline_revenue", "price_new",
         "worst_case_revenue_at_factor", F.col("worst_case_uplift_pct_rev").alias("worst_case_uplift_pct"),
-    ))
+    )
 
 
 def total_worst_case_uplift(spark: SparkSession, folder: str) -> DataFrame:
-    return _r(policy.total_uplift(_study(spark, folder).revenue))
+    return policy.total_uplift(_study(spark, folder).revenue)
 
 
 def build_pricing_policy(spark: SparkSession, folder: str) -> DataFrame:
@@ -315,7 +305,7 @@ def build_pricing_policy(spark: SparkSession, folder: str) -> DataFrame:
     inputs = StudyInputs.from_folder(folder)
     jobs.build_clean_trips(spark, inputs, out)
     jobs.build_hourly_zone_panel(spark, out)
-    return _r(jobs.build_pricing_policy(spark, inputs, out))
+    return jobs.build_pricing_policy(spark, inputs, out)
 
 
 def resume_pricing_run(spark: SparkSession, folder: str) -> DataFrame:
@@ -337,7 +327,7 @@ def ingest_month_incremental(spark: SparkSession, folder: str) -> DataFrame:
     clean = None
     for name in ARRIVALS:
         clean = jobs.ingest_month(spark, by_name[name], store)
-    return _r(clean)
+    return clean
 
 
 def upsert_panel_with_late_rows(spark: SparkSession, folder: str) -> DataFrame:
@@ -346,7 +336,7 @@ def upsert_panel_with_late_rows(spark: SparkSession, folder: str) -> DataFrame:
     panel = None
     for name in ARRIVALS:
         panel = jobs.upsert_panel(spark, by_name[name], store)
-    return _r(panel)
+    return panel
 
 
 # Streaming ----------------------------------------------------------------------
@@ -358,7 +348,7 @@ def _stream_setup(spark: SparkSession, folder: str, label: str):
 
 def stream_valid_trips(spark: SparkSession, folder: str) -> DataFrame:
     sources, run = _stream_setup(spark, folder, "stream-valid")
-    return _r(trips_stream.run_valid_trips(spark, sources, f"{run}/sink", f"{run}/checkpoint"))
+    return trips_stream.run_valid_trips(spark, sources, f"{run}/sink", f"{run}/checkpoint")
 
 
 def stream_zone_hour_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -374,9 +364,9 @@ def stream_quality_funnel(spark: SparkSession, folder: str) -> DataFrame:
 def stream_hourly_zone_panel(spark: SparkSession, folder: str) -> DataFrame:
     lower, upper, _ = _study(spark, folder).bounds
     sources, run = _stream_setup(spark, folder, "stream-panel")
-    return _r(trips_stream.run_hourly_zone_panel(
+    return trips_stream.run_hourly_zone_panel(
         spark, sources, f"{run}/table", f"{run}/checkpoint", lower, upper
-    ))
+    )
 
 
 # Approximate --------------------------------------------------------------------
@@ -384,7 +374,7 @@ def approx_trim_bounds(spark: SparkSession, folder: str) -> DataFrame:
     valid = _study(spark, folder).valid
     q = approx_quantiles(valid, "fare_per_mile", [DEFAULT.trim_low, DEFAULT.trim_high], ["p01", "p99"], accuracy=10000)
     n = valid.agg(F.count("fare_per_mile").alias("n"))
-    return _r(_one_row(spark, q, n))
+    return _one_row(spark, q, n)
 
 
 def _one_row(spark: SparkSession, a: DataFrame, b: DataFrame) -> DataFrame:
@@ -403,7 +393,7 @@ def approx_cell_median_price(spark: SparkSession, folder: str) -> DataFrame:
         F.count(F.lit(1)).alias("trips"),
         F.percentile_approx("fare_per_mile", 0.5, 10000).alias("approx_median_fare_per_mile"),
     )
-    return _r(med)
+    return med
 
 
 def approx_panel_trips_quartiles(spark: SparkSession, folder: str) -> DataFrame:

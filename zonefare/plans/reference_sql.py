@@ -237,20 +237,7 @@ _PANEL_COLUMNS = (
 )
 
 
-def _rounded(body: str, doubles: list[str]) -> str:
-    """Wrap a query so its double columns are rounded to six decimals."""
-    if not doubles:
-        return body
-    replace = ", ".join(f"round({c}, 6) AS {c}" for c in doubles)
-    return f"SELECT * REPLACE ({replace}) FROM (\n{body}\n) AS q"
-
-
-_TRIP_DOUBLES = ["trip_distance", "fare_amount", "total_amount", "tip_amount", "tolls_amount",
-                 "congestion_surcharge", "airport_fee"]
-_PANEL_DOUBLES = ["avg_fare_per_mile", "median_fare_per_mile", "avg_distance", "avg_duration_min",
-                  "share_cash", "share_card"]
-
-MONTHLY_TRIPS_SQL = _rounded(f"WITH {_RAW}\nSELECT {_TRIP_COLUMNS}, source_table FROM raw", _TRIP_DOUBLES)
+MONTHLY_TRIPS_SQL = (f"WITH {_RAW}\nSELECT {_TRIP_COLUMNS}, source_table FROM raw")
 
 LATE_ROWS_SQL = f"""WITH {_RAW}
 SELECT source_table, CAST(date_trunc('month', tpep_pickup_datetime) AS DATE) AS pickup_month,
@@ -272,15 +259,14 @@ UNION ALL
 SELECT 'trips_2023_03', count(*), (SELECT count(*) FROM (SELECT DISTINCT * FROM trips_2023_03)),
     count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM trips_2023_03)) FROM trips_2023_03"""
 
-VALID_TRIPS_SQL = _rounded(
-    f"WITH {_VALID}\nSELECT {_TRIP_COLUMNS}, source_table, trip_duration_min, fare_per_mile FROM valid",
-    _TRIP_DOUBLES + ["trip_duration_min", "fare_per_mile"],
+VALID_TRIPS_SQL = (
+    f"WITH {_VALID}\nSELECT {_TRIP_COLUMNS}, source_table, trip_duration_min, fare_per_mile FROM valid"
 )
 
-TRIM_BOUNDS_SQL = _rounded(f"""WITH {_VALID}
+TRIM_BOUNDS_SQL = (f"""WITH {_VALID}
 SELECT b.p01, b.p99, b.n,
     (SELECT count(*) FROM valid v WHERE v.fare_per_mile >= b.p01 AND v.fare_per_mile <= b.p99) AS rows_within
-FROM bounds b""", ["p01", "p99"])
+FROM bounds b""")
 
 QUALITY_FUNNEL_SQL = f"""WITH {_CLEAN},
 base AS (
@@ -301,33 +287,30 @@ _CLEAN_COLUMNS = (
     f"{_TRIP_COLUMNS}, pickup_datetime, dropoff_datetime, trip_duration_min, pickup_hour, hour, "
     "day_of_week, is_weekend, rush_hour, fare_per_mile"
 )
-CLEAN_TRIPS_SQL = _rounded(
-    f"WITH {_CLEAN}\nSELECT {_CLEAN_COLUMNS} FROM clean", _TRIP_DOUBLES + ["trip_duration_min", "fare_per_mile"]
-)
-CLEAN_TRIPS_WITH_SOURCE_SQL = _rounded(
-    f"WITH {_CLEAN}\nSELECT {_CLEAN_COLUMNS}, source_table FROM clean",
-    _TRIP_DOUBLES + ["trip_duration_min", "fare_per_mile"],
+CLEAN_TRIPS_SQL = (
+    f"WITH {_CLEAN}\nSELECT {_CLEAN_COLUMNS} FROM clean")
+CLEAN_TRIPS_WITH_SOURCE_SQL = (
+    f"WITH {_CLEAN}\nSELECT {_CLEAN_COLUMNS}, source_table FROM clean"
 )
 
-ZONE_MONTHLY_VOLUME_SQL = _rounded(f"""WITH {_CLEAN},
+ZONE_MONTHLY_VOLUME_SQL = (f"""WITH {_CLEAN},
 per AS (SELECT PULocationID, CAST(date_trunc('month', pickup_datetime) AS DATE) AS month, count(*) AS trips
         FROM clean GROUP BY ALL)
-SELECT PULocationID, month, trips, trips / sum(trips) OVER (PARTITION BY month) AS month_share FROM per""",
-    ["month_share"])
+SELECT PULocationID, month, trips, trips / sum(trips) OVER (PARTITION BY month) AS month_share FROM per""")
 
-ZONE_PRICE_PROFILE_SQL = _rounded(f"""WITH {_CLEAN}
+ZONE_PRICE_PROFILE_SQL = (f"""WITH {_CLEAN}
 SELECT PULocationID, hour, count(*) AS trips, avg(fare_per_mile) AS avg_fare_per_mile,
     quantile_cont(fare_per_mile, 0.5) AS median_fare_per_mile
-FROM clean GROUP BY PULocationID, hour""", ["avg_fare_per_mile", "median_fare_per_mile"])
+FROM clean GROUP BY PULocationID, hour""")
 
-PAYMENT_MIX_SQL = _rounded(f"""WITH {_CLEAN},
+PAYMENT_MIX_SQL = (f"""WITH {_CLEAN},
 m AS (SELECT PULocationID, count(*) AS trips,
         avg(CASE WHEN payment_type = 2 THEN 1.0 ELSE 0.0 END) AS share_cash,
         avg(CASE WHEN payment_type = 1 THEN 1.0 ELSE 0.0 END) AS share_card
       FROM clean GROUP BY PULocationID)
-SELECT *, 1.0 - share_cash - share_card AS share_other FROM m""", ["share_cash", "share_card", "share_other"])
+SELECT *, 1.0 - share_cash - share_card AS share_other FROM m""")
 
-PANEL_SQL = _rounded(f"WITH {_PANEL}\nSELECT {_PANEL_COLUMNS} FROM panel", _PANEL_DOUBLES)
+PANEL_SQL = (f"WITH {_PANEL}\nSELECT {_PANEL_COLUMNS} FROM panel")
 
 ZONE_HOUR_COUNTS_SQL = f"""WITH {_VALID}
 SELECT date_trunc('hour', tpep_pickup_datetime) AS pickup_hour, PULocationID, count(*) AS valid_trips
@@ -336,15 +319,15 @@ FROM valid GROUP BY ALL"""
 PANEL_EXTENT_SQL = f"""WITH {_PANEL}
 SELECT count(*) AS panel_rows, min(pickup_hour) AS first_hour, max(pickup_hour) AS last_hour FROM panel"""
 
-DESCRIBE_PANEL_TRIPS_SQL = _rounded(f"""WITH {_PANEL}
+DESCRIBE_PANEL_TRIPS_SQL = (f"""WITH {_PANEL}
 SELECT count(trips) AS count, avg(trips) AS mean, stddev_samp(trips) AS std, min(trips) AS min,
     quantile_cont(trips, 0.25) AS p25, quantile_cont(trips, 0.5) AS p50, quantile_cont(trips, 0.75) AS p75,
     max(trips) AS max
-FROM panel""", ["mean", "std", "p25", "p50", "p75"])
+FROM panel""")
 
 
 def _histogram_sql(value: str) -> str:
-    return _rounded(f"""WITH {_PANEL},
+    return (f"""WITH {_PANEL},
 vals AS (SELECT CAST({value} AS DOUBLE) AS v FROM panel WHERE {value} IS NOT NULL),
 span AS (SELECT CASE WHEN min(v) = max(v) THEN min(v) - 0.5 ELSE min(v) END AS lo,
                 CASE WHEN min(v) = max(v) THEN max(v) + 0.5 ELSE max(v) END AS hi FROM vals),
@@ -354,7 +337,7 @@ bins AS (SELECT CAST(i AS INTEGER) AS bin,
          FROM range(60) t(i), span s)
 SELECT b.bin, b.lower, b.upper,
     (SELECT count(*) FROM vals WHERE v >= b.lower AND (v < b.upper OR (b.bin = 59 AND v <= b.upper))) AS count
-FROM bins b""", ["lower", "upper"])
+FROM bins b""")
 
 
 AVG_PRICE_HISTOGRAM_SQL = _histogram_sql("avg_fare_per_mile")
@@ -376,15 +359,15 @@ v AS (SELECT PULocationID, CAST(sum(trips) AS BIGINT) AS total_trips FROM panel
 SELECT CAST(row_number() OVER (ORDER BY total_trips DESC, PULocationID) AS INTEGER) AS rank, PULocationID, total_trips
 FROM v ORDER BY total_trips DESC, PULocationID LIMIT 15"""
 
-BUSIEST_CELLS_SQL = _rounded(f"""WITH {_PANEL}
+BUSIEST_CELLS_SQL = (f"""WITH {_PANEL}
 SELECT CAST(row_number() OVER (ORDER BY trips DESC, pickup_hour, PULocationID) AS INTEGER) AS rank,
     pickup_hour, PULocationID, trips, avg_fare_per_mile
-FROM panel ORDER BY trips DESC, pickup_hour, PULocationID LIMIT 10""", ["avg_fare_per_mile"])
+FROM panel ORDER BY trips DESC, pickup_hour, PULocationID LIMIT 10""")
 
-QUIETEST_CELLS_SQL = _rounded(f"""WITH {_PANEL}
+QUIETEST_CELLS_SQL = (f"""WITH {_PANEL}
 SELECT CAST(row_number() OVER (ORDER BY trips, pickup_hour, PULocationID) AS INTEGER) AS rank,
     pickup_hour, PULocationID, trips, avg_fare_per_mile, low_trips_flag
-FROM panel ORDER BY trips, pickup_hour, PULocationID LIMIT 10""", ["avg_fare_per_mile"])
+FROM panel ORDER BY trips, pickup_hour, PULocationID LIMIT 10""")
 
 HOURLY_CITYWIDE_DEMAND_SQL = f"""WITH {_PANEL}
 SELECT pickup_hour, CAST(sum(trips) AS BIGINT) AS trips, count(*) AS active_zones,
@@ -396,12 +379,10 @@ SELECT PULocationID, count(*) AS active_hours, count(*) FILTER (WHERE low_trips_
     min(pickup_hour) AS first_hour, max(pickup_hour) AS last_hour
 FROM panel GROUP BY PULocationID"""
 
-_FEATURE_DOUBLES = _PANEL_DOUBLES + ["log_price", "avg_speed_mph", "log_distance", "log_duration",
-                                     "log_speed", "log_price_zh"]
-MODEL_INPUT_FEATURES_SQL = _rounded(f"""WITH {_FEATURES}
+MODEL_INPUT_FEATURES_SQL = (f"""WITH {_FEATURES}
 SELECT {_PANEL_COLUMNS}, log_price, avg_speed_mph, log_distance, log_duration, log_speed,
     log_price_zh, zone_hour, split
-FROM features""", _FEATURE_DOUBLES)
+FROM features""")
 
 SPLIT_SUMMARY_SQL = f"""WITH {_PANEL},
 labelled AS (
@@ -416,8 +397,7 @@ labels(split) AS (VALUES ('speed_dropped'), ('train'), ('holdout'), ('excluded')
 SELECT l.split, count(c.split) AS cells, CAST(coalesce(sum(c.trips), 0) AS BIGINT) AS trips
 FROM labels l LEFT JOIN labelled c USING (split) GROUP BY l.split"""
 
-ZONE_HOUR_PRICE_MEANS_SQL = _rounded(f"WITH {_FEATURES}\nSELECT PULocationID, hour, mean_log_price, train_cells FROM zh_means",
-                                     ["mean_log_price"])
+ZONE_HOUR_PRICE_MEANS_SQL = (f"WITH {_FEATURES}\nSELECT PULocationID, hour, mean_log_price, train_cells FROM zh_means")
 
 UNSEEN_HOLDOUT_COUNTS_SQL = f"""WITH {_FEATURES},
 h AS (SELECT *,
@@ -432,54 +412,48 @@ FROM h"""
 
 ZONE_TIERS_SQL = f"WITH {_POLICY}\nSELECT PULocationID, training_trips, zone_rank, zone_seg FROM tiered"
 
-SCENARIO_CURVES_SQL = _rounded(f"""WITH {_SEGMENT_POLICY}
-SELECT zone_seg, rush_seg, eps_idx, eps, factor_idx, factor, revenue_multiplier FROM seg_curves""",
-    ["eps", "factor", "revenue_multiplier"])
+SCENARIO_CURVES_SQL = (f"""WITH {_SEGMENT_POLICY}
+SELECT zone_seg, rush_seg, eps_idx, eps, factor_idx, factor, revenue_multiplier FROM seg_curves""")
 
-SEGMENT_WORST_CURVE_SQL = _rounded(f"""WITH {_SEGMENT_POLICY}
-SELECT zone_seg, rush_seg, factor_idx, factor, w AS worst_multiplier FROM seg_worst""",
-    ["factor", "worst_multiplier"])
+SEGMENT_WORST_CURVE_SQL = (f"""WITH {_SEGMENT_POLICY}
+SELECT zone_seg, rush_seg, factor_idx, factor, w AS worst_multiplier FROM seg_worst""")
 
-SEGMENT_ROBUST_FACTORS_SQL = _rounded(f"WITH {_SEGMENT_POLICY}\nSELECT * FROM seg_policy",
-                                      ["factor_robust", "worst_case_multiplier"])
+SEGMENT_ROBUST_FACTORS_SQL = (f"WITH {_SEGMENT_POLICY}\nSELECT * FROM seg_policy")
 
-ZONE_ROBUST_FACTORS_SQL = _rounded(f"WITH {_GRID}, {_ZONE_FACTORS}\nSELECT * FROM zone_factors",
-                                   ["factor_robust", "worst_case_multiplier"])
+ZONE_ROBUST_FACTORS_SQL = (f"WITH {_GRID}, {_ZONE_FACTORS}\nSELECT * FROM zone_factors")
 
-CELL_RECOMMENDATIONS_SQL = _rounded(f"WITH {_POLICY}\nSELECT * FROM cells",
-                                    ["factor_robust", "worst_case_multiplier", "worst_case_uplift_pct"])
+CELL_RECOMMENDATIONS_SQL = (f"WITH {_POLICY}\nSELECT * FROM cells")
 
-ZONE_POLICY_SQL = _rounded(f"WITH {_POLICY}\nSELECT * FROM zone_pol",
-                           ["factor_zone_weighted", "avg_worst_uplift_pct"])
+ZONE_POLICY_SQL = (f"WITH {_POLICY}\nSELECT * FROM zone_pol")
 
-TOP_POLICY_ZONES_SQL = _rounded(f"""WITH {_POLICY}
+TOP_POLICY_ZONES_SQL = (f"""WITH {_POLICY}
 SELECT CAST(row_number() OVER (ORDER BY total_trips DESC, PULocationID) AS INTEGER) AS rank, *
-FROM zone_pol ORDER BY total_trips DESC, PULocationID LIMIT 10""", ["factor_zone_weighted", "avg_worst_uplift_pct"])
+FROM zone_pol ORDER BY total_trips DESC, PULocationID LIMIT 10""")
 
-RECOMMENDATION_COVERAGE_SQL = _rounded(f"""WITH {_POLICY}
+RECOMMENDATION_COVERAGE_SQL = (f"""WITH {_POLICY}
 SELECT count(*) AS cells, count(*) FILTER (WHERE recommend_flag = 1) AS recommended_cells,
     CASE WHEN count(*) > 0 THEN 100.0 * count(*) FILTER (WHERE recommend_flag = 1) / count(*) END AS coverage_pct
-FROM cells""", ["coverage_pct"])
+FROM cells""")
 
-FACTOR_DISTRIBUTION_SQL = _rounded(f"""WITH {_POLICY}
+FACTOR_DISTRIBUTION_SQL = (f"""WITH {_POLICY}
 SELECT factor_robust, count(*) AS cells, count(*) / sum(count(*)) OVER () AS share
-FROM cells WHERE recommend_flag = 1 GROUP BY factor_robust""", ["factor_robust", "share"])
+FROM cells WHERE recommend_flag = 1 GROUP BY factor_robust""")
 
-SEGMENT_CELL_SUMMARY_SQL = _rounded(f"""WITH {_POLICY}
+SEGMENT_CELL_SUMMARY_SQL = (f"""WITH {_POLICY}
 SELECT zone_seg, rush_seg, count(*) AS cells, count(*) FILTER (WHERE recommend_flag = 1) AS recommended_cells,
     CAST(sum(trips) AS BIGINT) AS trips,
     CAST(coalesce(sum(trips) FILTER (WHERE recommend_flag = 1), 0) AS BIGINT) AS recommended_trips,
     min(factor_robust) AS factor_robust
-FROM cells GROUP BY zone_seg, rush_seg""", ["factor_robust"])
+FROM cells GROUP BY zone_seg, rush_seg""")
 
-BOROUGH_POLICY_SQL = _rounded(f"""WITH {_POLICY}
+BOROUGH_POLICY_SQL = (f"""WITH {_POLICY}
 SELECT z.Borough, count(*) AS zones, CAST(sum(p.total_trips) AS BIGINT) AS total_trips,
     CASE WHEN sum(p.total_trips) > 0 THEN sum(p.factor_zone_weighted * p.total_trips) / sum(p.total_trips) END AS factor_weighted,
     CASE WHEN sum(p.total_trips) > 0 THEN sum(p.avg_worst_uplift_pct * p.total_trips) / sum(p.total_trips) END AS uplift_weighted
 FROM zone_pol p LEFT JOIN taxi_zones z ON z.LocationID = p.PULocationID
-GROUP BY z.Borough""", ["factor_weighted", "uplift_weighted"])
+GROUP BY z.Borough""")
 
-ZONE_SCENARIO_POLICY_SQL = _rounded(f"""WITH {_POLICY}, {_ZONE_FACTORS},
+ZONE_SCENARIO_POLICY_SQL = (f"""WITH {_POLICY}, {_ZONE_FACTORS},
 rec AS (SELECT PULocationID, rush_seg, trips FROM cells WHERE recommend_flag = 1),
 cov AS (SELECT r.PULocationID, r.trips, f.factor_robust AS f, f.worst_case_multiplier AS w
         FROM rec r JOIN zone_factors f ON f.LocationID = r.PULocationID AND f.rush_seg = r.rush_seg),
@@ -490,7 +464,7 @@ per AS (SELECT PULocationID,
         FROM cov GROUP BY PULocationID),
 allrec AS (SELECT PULocationID, sum(trips) AS rt FROM rec GROUP BY PULocationID)
 SELECT p.*, CASE WHEN a.rt > 0 THEN p.total_trips / a.rt END AS covered_share
-FROM per p JOIN allrec a USING (PULocationID)""", ["factor_zone_weighted", "avg_worst_uplift_pct", "covered_share"])
+FROM per p JOIN allrec a USING (PULocationID)""")
 
 RESUME_RUN_SQL = f"""WITH {_POLICY}
 SELECT 'clean_trips' AS stage, (SELECT count(*) FROM clean) AS output_rows, 'done' AS status

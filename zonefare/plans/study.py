@@ -63,7 +63,6 @@ class Study:
         min_train_trips: int | None = None,
         clean_table: DataFrame | None = None,
         panel_table: DataFrame | None = None,
-        valid_count: int | None = None,
     ):
         self.spark = spark
         self.inputs = inputs
@@ -72,7 +71,6 @@ class Study:
         # Stored stage tables, when a job resumes from them instead of raw trips.
         self._clean_table = clean_table
         self._panel_table = panel_table
-        self._valid_count = valid_count
         ensure_checkpoint_dir(spark)
 
     @classmethod
@@ -88,14 +86,9 @@ class Study:
     def valid(self) -> DataFrame:
         return cleaning.valid_trips(self.raw, self.cfg)
 
-    @cached_property
-    def raw_rows(self) -> int:
-        """Rows of the trip files; a count without columns reads only Parquet footers."""
-        return self.raw.count()
-
     @cached_property
     def bounds_table(self) -> DataFrame:
-        return cleaning.trim_bounds(self.valid, self.cfg, max_rows=self.raw_rows)
+        return cleaning.trim_bounds(self.valid, self.cfg)
 
     @cached_property
     def bounds(self) -> tuple:
@@ -113,14 +106,6 @@ class Study:
             return self._clean_table.drop("source_table")
         return self.clean_with_source.drop("source_table")
 
-    def max_cell_rows(self) -> int:
-        """An upper bound on the trips of any panel cell: the valid-trip count."""
-        if self._valid_count is not None:
-            return self._valid_count
-        if self._clean_table is not None:
-            return self._clean_table.count()
-        return self.bounds[2]
-
     def quality_funnel(self) -> DataFrame:
         lower, upper, _ = self.bounds
         return cleaning.quality_funnel(self.raw, lower, upper, self.cfg)
@@ -130,7 +115,7 @@ class Study:
     def panel(self) -> DataFrame:
         if self._panel_table is not None:
             return self._panel_table
-        cells = panel.hourly_zone_panel(self.clean, self.cfg, max_cell_rows=self.max_cell_rows())
+        cells = panel.hourly_zone_panel(self.clean, self.cfg)
         return cells.checkpoint()
 
     # Features ------------------------------------------------------------

@@ -44,15 +44,21 @@ class StreamSource:
 
 
 def stream_sources_for(spark: SparkSession, sources: list[TripSource]) -> list[StreamSource]:
-    """Stream definitions for existing files, taking each stored schema from its footer."""
+    """Stream definitions for existing tables, taking each stored schema from its footer.
+
+    A table is a single file or a folder of part files; new part files join the stream.
+    """
     out = []
     for s in sources:
-        folder, filename = os.path.split(s.path.rstrip("/"))
-        out.append(StreamSource(s.name, folder, filename, spark.read.parquet(s.path).schema))
+        path = s.path.rstrip("/")
+        where = spark._jvm.org.apache.hadoop.fs.Path(path)
+        is_folder = where.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(where).isDirectory()
+        folder, pattern = (path, "*.parquet") if is_folder else os.path.split(path)
+        out.append(StreamSource(s.name, folder, pattern, spark.read.parquet(s.path).schema))
     return out
 
 
-def trip_stream(spark: SparkSession, sources: list[StreamSource], files_per_batch: int = 1) -> DataFrame:
+def trip_stream(spark: SparkSession, sources: list[StreamSource], files_per_batch: int = DEFAULT.files_per_batch) -> DataFrame:
     """All feeds as one stream of declared-schema trip rows."""
     out = None
     for s in sources:
@@ -82,7 +88,7 @@ def run_valid_trips(
     spark: SparkSession, sources: list[StreamSource], sink: str, checkpoint: str, cfg: StudyConfig = DEFAULT
 ) -> DataFrame:
     """Append row-level valid trips to a Parquet sink; returns the sink's committed rows."""
-    valid = stream_valid_rows(trip_stream(spark, sources), cfg)
+    valid = stream_valid_rows(trip_stream(spark, sources, cfg.files_per_batch), cfg)
     _run(valid.writeStream.format("parquet").option("path", sink).outputMode("append"), checkpoint)
     return spark.read.parquet(sink)
 
@@ -92,13 +98,16 @@ def _merge_by_key(table: str, keys: list[str]):
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        if table_exists(spark, table):
-            current = read_table(spark, table)
-            updates = batch.select(*current.columns)
+        if not table_exists(spark, table):
+            write_table(batch, table, sequence=batch_id)
+            return
+        current = read_table(spark, table)
+        updates = batch.select(*current.columns).persist()  # read twice, but aggregated once
+        try:
             merged = current.join(updates.select(*keys), keys, "left_anti").unionByName(updates)
-        else:
-            merged = batch
-        write_table(merged, table, sequence=batch_id)
+            write_table(merged, table, sequence=batch_id)
+        finally:
+            updates.unpersist()
 
     return merge
 
@@ -114,7 +123,7 @@ def run_zone_hour_counts(
     spark: SparkSession, sources: list[StreamSource], table: str, checkpoint: str, cfg: StudyConfig = DEFAULT
 ) -> DataFrame:
     """Valid trips per (pickup_hour, zone), kept in a keyed table as batches arrive."""
-    valid = stream_valid_rows(trip_stream(spark, sources), cfg)
+    valid = stream_valid_rows(trip_stream(spark, sources, cfg.files_per_batch), cfg)
     counts = valid.groupBy(
         hour_bucket(F.col("tpep_pickup_datetime")).alias("pickup_hour"), "PULocationID"
     ).agg(F.count(F.lit(1)).alias("valid_trips"))
@@ -126,7 +135,7 @@ def run_quality_funnel(
     spark: SparkSession, sources: list[StreamSource], table: str, checkpoint: str, cfg: StudyConfig = DEFAULT
 ) -> DataFrame:
     """Running counts of raw rows, rows after the base rules and after the minimum distance."""
-    counts = cleaning.stage_counts(trip_stream(spark, sources), cfg)
+    counts = cleaning.stage_counts(trip_stream(spark, sources, cfg.files_per_batch), cfg)
     _run(counts.writeStream.outputMode("complete").foreachBatch(_replace_table(table)), checkpoint)
     return read_table(spark, table)
 
@@ -142,10 +151,10 @@ def run_hourly_zone_panel(
 ) -> DataFrame:
     """The panel over valid trips within given price bounds, upserted by cell key.
 
-    The exact median keeps each cell's prices in the aggregation state; the
-    state is per cell, so it is bounded by the trips of the busiest cell.
+    The exact median keeps each cell's prices in the aggregation state, which
+    therefore grows with the number of trips.
     """
-    valid = stream_valid_rows(trip_stream(spark, sources), cfg).where(cleaning.within_bounds(lower, upper))
+    valid = stream_valid_rows(trip_stream(spark, sources, cfg.files_per_batch), cfg).where(cleaning.within_bounds(lower, upper))
     trips = cleaning.add_calendar_features(valid, cfg)
     cells = trips.groupBy(*PANEL_KEY).agg(
         F.avg("fare_per_mile").alias("avg_fare_per_mile"),
