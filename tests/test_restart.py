@@ -7,7 +7,7 @@ import pytest
 from zonefare.config import DEFAULT
 from zonefare.operators import cleaning, panel
 from zonefare.plans import jobs, queries
-from zonefare.plans.study import StudyInputs
+from zonefare.plans.study import Study, StudyInputs
 from zonefare.sources.trips import TripSource, read_monthly_trips
 from zonefare.streaming import trips_stream
 
@@ -66,3 +66,24 @@ def test_published_factors_are_exact(spark, tiny_dir):
     assert [r[0] for r in curve] == [0.8200000000000001]
     core = queries.segment_robust_factors(spark, tiny_dir).where("zone_seg = 'core' and rush_seg = 0").first()
     assert 1.0183993761470242 in core.asDict().values()
+
+
+def test_rejected_and_clean_trips_are_all_trips(spark, small_dir):
+    count = lambda df: {r["source_table"]: r["count"] for r in df.groupBy("source_table").count().collect()}
+    rejected = queries.quarantine_rejected_trips(spark, small_dir).cache()
+    raw = read_monthly_trips(spark, list(StudyInputs.from_folder(small_dir).trips))
+    kept, lost = count(cleaning.clean_trips(raw)[0]), count(rejected)
+    assert {name: kept[name] + lost[name] for name in kept} == count(raw)
+    rules = {r[0] for r in rejected.select("failed_rules").distinct().collect()}
+    assert {"price", "zone", "fare,total"} <= rules and not any("price" in r and r != "price" for r in rules)
+
+
+def test_higher_training_minimum_keeps_the_same_holdout(spark, tiny_dir):
+    inputs = StudyInputs.from_folder(tiny_dir).with_stand_trips(tiny_dir)
+    usual = Study(spark, inputs).features
+    strict = queries.model_input_features_min_trips(spark, tiny_dir)
+    key = ["pickup_hour", "PULocationID"]
+    holdout = lambda df: {tuple(r) for r in df.where("split = 'holdout'").select(key).collect()}
+    assert holdout(strict) == holdout(usual)
+    expected = {tuple(r) for r in usual.where("split = 'train' and trips >= 20").select(key).collect()}
+    assert expected and {tuple(r) for r in strict.where("split = 'train'").select(key).collect()} == expected

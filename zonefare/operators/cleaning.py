@@ -139,6 +139,30 @@ def clean_trips_from_valid(
     )
 
 
+def rejected_trips(
+    raw: DataFrame, lower: float | None, upper: float | None, cfg: StudyConfig = DEFAULT
+) -> DataFrame:
+    """Raw trips that cleaning drops, with ``failed_rules``: every rule a trip fails, joined by commas.
+
+    A null value fails its rule. ``price`` stands alone, for trips that pass all other
+    rules but lie outside the trim bounds. With the clean trips these are all raw trips.
+    """
+    minutes = duration_minutes(F.col("tpep_pickup_datetime"), F.col("tpep_dropoff_datetime"))
+    rules = {
+        "time_window": in_time_window(cfg),
+        "fare": F.col("fare_amount") > 0,
+        "total": F.col("total_amount") > 0,
+        "distance": passes_min_distance(cfg),
+        "duration": minutes.between(cfg.min_duration_min, cfg.max_duration_min),
+        "zone": F.col("PULocationID").isNotNull(),
+    }
+    failed = F.concat_ws(",", *[F.when(~F.coalesce(ok, F.lit(False)), name) for name, ok in rules.items()])
+    priced = add_unit_price(raw.withColumn("failed_rules", failed))
+    outside = ~F.coalesce(within_bounds(lower, upper), F.lit(False))
+    named = F.when((F.col("failed_rules") == "") & outside, "price").otherwise(F.col("failed_rules"))
+    return priced.withColumn("failed_rules", named).where("failed_rules <> ''").drop("fare_per_mile")
+
+
 def clean_trips(raw: DataFrame, cfg: StudyConfig = DEFAULT) -> tuple[DataFrame, tuple]:
     """Clean trips of ``raw`` and the ``(p01, p99, n_valid)`` they were trimmed with."""
     valid = valid_trips(raw, cfg)

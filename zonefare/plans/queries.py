@@ -17,6 +17,7 @@ from zonefare.operators import cleaning, demand_models, features, policy, profil
 from zonefare.plans import jobs
 from zonefare.plans.study import Study, StudyInputs
 from zonefare.session import fresh_run_dir
+from zonefare.sources.tables import read_table, write_table
 from zonefare.sources.trips import schema_drift_report as _drift
 from zonefare.streaming import trips_stream
 
@@ -70,6 +71,15 @@ def build_clean_trips(spark: SparkSession, folder: str) -> DataFrame:
     return clean.drop("source_table")
 
 
+def quarantine_rejected_trips(spark: SparkSession, folder: str) -> DataFrame:
+    """Store every raw trip that cleaning rejects, with the rules it fails, to trace faults of a feed."""
+    study = _study(spark, folder)
+    lower, upper, _ = study.bounds
+    table = f"{fresh_run_dir(spark, 'quarantine')}/rejected_trips"
+    write_table(cleaning.rejected_trips(study.raw, lower, upper, study.cfg), table)
+    return read_table(spark, table)
+
+
 def zone_monthly_volume(spark: SparkSession, folder: str) -> DataFrame:
     return profiling.zone_monthly_volume(_study(spark, folder).clean)
 
@@ -159,6 +169,12 @@ def model_input_features(spark: SparkSession, folder: str) -> DataFrame:
     return _study(spark, folder).features
 
 
+def model_input_features_min_trips(spark: SparkSession, folder: str) -> DataFrame:
+    """Model features, stand trips included, with training cells of at least 20 trips."""
+    inputs = StudyInputs.from_folder(folder).with_stand_trips(folder)
+    return Study(spark, inputs, min_train_trips=20).features
+
+
 def split_summary(spark: SparkSession, folder: str) -> DataFrame:
     return features.split_summary(_study(spark, folder).panel)
 

@@ -15,7 +15,7 @@ lineage and survives the loss of an executor.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -47,6 +47,11 @@ class StudyInputs:
             segment_scenarios=f"{base}/segment_scenarios.parquet",
         )
 
+    def with_stand_trips(self, folder: str) -> "StudyInputs":
+        """These inputs and the trips from taxi stands, which are delivered apart from the monthly files."""
+        stands = TripSource("stand_trips", f"{folder.rstrip('/')}/stand_trips.parquet", self.trips[0].month)
+        return replace(self, trips=(*self.trips, stands))
+
     def only(self, names: list[str]) -> "StudyInputs":
         keep = tuple(s for s in self.trips if s.name in names)
         return StudyInputs(keep, self.taxi_zones, self.zone_scenarios, self.segment_scenarios)
