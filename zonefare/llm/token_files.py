@@ -151,8 +151,9 @@ def open_part(path: str, kind: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]
     return tuple(found)
 
 
-@lru_cache(maxsize=1)  # a worker process keeps it from task to task
-def _encoder(tokenizer_file: str, end_id: int) -> WordEncoder:
+@lru_cache(maxsize=1)
+def _encoder(tokenizer_file: str, end_id: int, folder: str) -> WordEncoder:
+    """One encoder for all tasks of a worker that write to ``folder``; another data set starts afresh."""
     return WordEncoder(Tokenizer.from_file(tokenizer_file), end_id)
 
 
@@ -160,7 +161,7 @@ def _write_part(
     batches: Iterator[pa.RecordBatch], folder: str, tokenizer_file: str, end_id: int, kind: str
 ) -> Iterator[pa.RecordBatch]:
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task for each core
-    encoder = _encoder(tokenizer_file, end_id)
+    encoder = _encoder(tokenizer_file, end_id, folder)
     number = TaskContext.get().partitionId()
     store, at = fs.FileSystem.from_uri(folder)
     store.create_dir(at, recursive=True)
