@@ -35,7 +35,7 @@ def test_upsert_after_a_stop_at_every_write(spark, tiny_dir, scratch_dir, monkey
     for source in sources[:2]:
         jobs.upsert_panel(spark, source, scratch_dir)
     monkeypatch.setattr(jobs, "write_table", stopping_write)
-    for writes in (4, 5):  # after the clean trips, and after the panel
+    for writes in range(5):  # before each write: trips, files, bounds, panel and what it was built from
         left[0] = writes
         with pytest.raises(Stopped):
             jobs.upsert_panel(spark, sources[2], scratch_dir)
@@ -61,6 +61,37 @@ def test_streams_read_folders_and_resume(spark, tiny_dir, scratch_dir):
     assert run(feeds).count() == valid.count() + first
 
 
+def test_stream_panel_recomputes_touched_cells_and_resumes(spark, tiny_dir, scratch_dir):
+    sources = list(StudyInputs.from_folder(tiny_dir).trips)
+    split = []
+    for source in sources:
+        path = f"{scratch_dir}/{source.name}.parquet"
+        spark.read.parquet(source.path).repartition(2).write.parquet(path)
+        split.append(TripSource(source.name, path, source.month))
+    clean, _ = cleaning.clean_trips(read_monthly_trips(spark, sources))
+    lower, upper = clean.selectExpr("min(fare_per_mile)", "max(fare_per_mile)").first()
+    feeds, cfg = trips_stream.stream_sources_for(spark, split), DEFAULT.with_(files_per_batch=1)
+    run = lambda: trips_stream.run_hourly_zone_panel(
+        spark, feeds, f"{scratch_dir}/panel", f"{scratch_dir}/state", lower, upper, cfg
+    )
+    assert _rows(run()) == _rows(panel.hourly_zone_panel(clean))
+    late = f"{scratch_dir}/late"
+    spark.read.parquet(sources[0].path).write.parquet(late)
+    spark.read.parquet(late).write.mode("append").parquet(split[0].path)
+    twice = clean.unionByName(clean.where(f"source_table = '{sources[0].name}'"))
+    assert _rows(run()) == _rows(panel.hourly_zone_panel(twice))
+
+
+def test_finished_stages_run_again_once_parameters_change(spark, tiny_dir, scratch_dir):
+    inputs = StudyInputs.from_folder(tiny_dir).with_stand_trips(tiny_dir)
+    run = lambda cfg: {r["stage"]: (r["output_rows"], r["status"]) for r in jobs.resume_pricing_run(spark, inputs, scratch_dir, cfg).collect()}
+    first, again = run(DEFAULT), run(DEFAULT)
+    assert {status for _, status in first.values()} == {"done"}
+    assert again == {stage: (rows, "skipped") for stage, (rows, _) in first.items()}
+    changed = run(DEFAULT.with_(min_distance=2.0))
+    assert {status for _, status in changed.values()} == {"done"} and changed["clean_trips"][0] < first["clean_trips"][0]
+
+
 def test_published_factors_are_exact(spark, tiny_dir):
     curve = queries.scenario_revenue_curves(spark, tiny_dir).where("factor_idx = 1").select("factor").distinct().collect()
     assert [r[0] for r in curve] == [0.8200000000000001]

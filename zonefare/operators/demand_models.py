@@ -21,7 +21,7 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -91,16 +91,24 @@ def poisson_coefficients(model: PoissonBaseline) -> DataFrame:
     return dense.unionByName(effects)
 
 
-def predict_baseline(model: PoissonBaseline, scoreable: DataFrame, cfg: StudyConfig = DEFAULT) -> DataFrame:
-    """Baseline demand ``q_base_pred`` of holdout cells at a neutral price."""
+def predict_baseline(
+    model: PoissonBaseline, scoreable: DataFrame, cfg: StudyConfig = DEFAULT, neutral_price: bool = True
+) -> DataFrame:
+    """Baseline demand ``q_base_pred`` of holdout cells, at a neutral price or at their own."""
     fit = model.fit
-    xb = sum((c * F.lit(float(b)) for c, b in zip(model.dense_columns(True), fit.beta)), F.lit(0.0))
+    xb = sum((c * F.lit(float(b)) for c, b in zip(model.dense_columns(neutral_price), fit.beta)), F.lit(0.0))
     effects = fit.effects.select("zone_hour", F.col("gamma").alias("_gamma"))
     scored = scoreable.join(effects, "zone_hour", "inner")
     pred = F.greatest(F.exp(xb + F.col("_gamma")), F.lit(cfg.prediction_floor))
     return scored.select("*", pred.alias("q_base_pred")).drop("_gamma")
 
 
+def fit_report(spark: SparkSession, model: str, converged: bool, iterations: int | None = None, aliased: list[str] = ()) -> DataFrame:
+    """Whether a fit converged, and the terms it could not tell from others: one row."""
+    row = (model, converged, iterations, list(aliased))
+    return spark.createDataFrame([row], "model string, converged boolean, iterations int, aliased_terms array<string>")
+
+
 @dataclass
 class NegBinModel:
     fit: FixedEffectFit

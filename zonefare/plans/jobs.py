@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from zonefare.config import DEFAULT, StudyConfig
 from zonefare.functions.columns import hour_bucket
-from zonefare.operators import cleaning, panel as panel_ops, policy, profiling, scenarios
+from zonefare.operators import cleaning, demand_models, features, panel as panel_ops, policy, profiling, scenarios
 from zonefare.plans.study import Study, StudyInputs
 from zonefare.sources.tables import current_version, export_csv, read_table, table_exists, write_table
 from zonefare.sources.trips import TripSource, read_trip_file
@@ -38,12 +38,15 @@ def build_clean_trips(spark: SparkSession, inputs: StudyInputs, out_dir: str, cf
 
 # Stage 2: panel ----------------------------------------------------------------
 def build_hourly_zone_panel(spark: SparkSession, out_dir: str, cfg: StudyConfig = DEFAULT) -> DataFrame:
-    """Aggregate the stored clean trips into the panel; store it, its CSV and its reports."""
+    """Aggregate the stored clean trips into the panel; store it, its CSV and its reports.
+
+    Each version of the panel has a CSV of its own, so the stage can run again in the same folder.
+    """
     clean = read_table(spark, f"{out_dir}/clean_trips")
     cells = panel_ops.hourly_zone_panel(clean.drop("source_table"), cfg)
-    write_table(cells, f"{out_dir}/hourly_zone_panel")
+    version = write_table(cells, f"{out_dir}/hourly_zone_panel").rsplit("/", 1)[1]
     stored = read_table(spark, f"{out_dir}/hourly_zone_panel")
-    export_csv(stored, f"{out_dir}/reports/hourly_zone_panel.csv", ["pickup_hour", "PULocationID"])
+    export_csv(stored, f"{out_dir}/reports/{version}/hourly_zone_panel.csv", ["pickup_hour", "PULocationID"])
     write_table(profiling.panel_extent(stored), f"{out_dir}/panel_extent")
     write_table(profiling.describe_column(stored, "trips", cfg, integral=True), f"{out_dir}/panel_trips_summary")
     write_table(profiling.extreme_cells(stored, 10, fewest=False), f"{out_dir}/busiest_cells")
@@ -77,17 +80,68 @@ def build_pricing_policy(
     return read_table(spark, f"{out_dir}/pricing_policy_granular")
 
 
+def build_dashboard_tables(study: Study, out_dir: str) -> DataFrame:
+    """Store the tables behind the four dashboard pages; returns the page of zones.
+
+    ``zone_page`` has demand and pricing policy of every zone in the lookup or the panel.
+    ``summary_*`` are coverage, total worst-case uplift and the top policy zones, ``hourly_page`` is
+    demand by weekday and hour, and ``method_*`` are the segment factors and scenario curves.
+    """
+    spark, cells = study.spark, study.stored_panel
+    demand = cells.groupBy(F.col("PULocationID").cast("long").alias("LocationID")).agg(
+        F.sum("trips").alias("trips"),
+        (F.sum(F.col("avg_fare_per_mile") * F.col("trips")) / F.sum("trips")).alias("avg_fare_per_mile"),
+    )
+    lookup = spark.read.parquet(study.inputs.taxi_zones).select(
+        F.col("LocationID").cast("long").alias("LocationID"), "Borough", "Zone", "service_zone")
+    tiers = study.tiers.select(F.col("PULocationID").alias("LocationID"), "zone_seg")
+    priced = study.zone_policy.select(
+        F.col("PULocationID").alias("LocationID"), "factor_zone_weighted", "avg_worst_uplift_pct", "total_trips")
+    zones = lookup.join(demand, "LocationID", "full").join(tiers, "LocationID", "left").join(priced, "LocationID", "left")
+    outputs = pricing_outputs(study)
+    pages = {
+        "summary_coverage": outputs["recommendation_coverage"],
+        "summary_uplift": outputs["total_worst_case_uplift"],
+        "summary_top_zones": policy.top_policy_zones(study.zone_policy),
+        "zone_page": zones.select(
+            "LocationID", "Borough", "Zone", "service_zone", F.coalesce("trips", F.lit(0)).cast("long").alias("trips"),
+            "avg_fare_per_mile", F.coalesce("zone_seg", F.lit("outer")).alias("zone_seg"), "factor_zone_weighted",
+            "avg_worst_uplift_pct", F.coalesce("total_trips", F.lit(0)).cast("long").alias("recommended_trips"),
+        ),
+        "hourly_page": cells.groupBy("day_of_week", "hour", "rush_hour").agg(F.sum("trips").alias("trips")),
+        "method_segment_factors": outputs["pricing_policy_segments"],
+        "method_scenario_curves": outputs["pricing_policy_sim_segment"],
+    }
+    for name, page in pages.items():
+        write_table(page, f"{out_dir}/{name}")
+    return read_table(spark, f"{out_dir}/zone_page")
+
+
 # Resumable run -----------------------------------------------------------------
 STAGES = [("clean_trips", "clean_trips"), ("panel", "hourly_zone_panel"), ("cell_policy", "pricing_policy_granular")]
 
 
+def _inputs_state(spark: SparkSession, inputs: StudyInputs, cfg: StudyConfig) -> str:
+    """The parameters, and for each input table its path, size, number of files and time of change."""
+    parts = [repr(cfg)]
+    for path in [*(source.path for source in inputs.trips), inputs.segment_scenarios]:
+        where = spark._jvm.org.apache.hadoop.fs.Path(path)
+        fs = where.getFileSystem(spark._jsc.hadoopConfiguration())
+        size = fs.getContentSummary(where)
+        parts.append(f"{path} {size.getLength()} {size.getFileCount()} {fs.getFileStatus(where).getModificationTime()}")
+    return "\n".join(parts)
+
+
 def resume_pricing_run(spark: SparkSession, inputs: StudyInputs, out_dir: str, cfg: StudyConfig = DEFAULT) -> DataFrame:
     """Run the three stages in order, skipping those already complete.
 
     A stage's completion record is committed only after all its tables, so a
     stop anywhere leaves the stage incomplete and the rerun redoes it from its
-    (complete) inputs. The redo writes new versions; nothing is appended.
+    (complete) inputs. The redo writes new versions; nothing is appended. The record
+    names the state of the input files and the parameters: once these differ, the stage and
+    all after it run again.
     """
+    state = _inputs_state(spark, inputs, cfg)
     runners = {
         "clean_trips": lambda: build_clean_trips(spark, inputs, out_dir, cfg),
         "panel": lambda: build_hourly_zone_panel(spark, out_dir, cfg),
@@ -96,13 +150,13 @@ def resume_pricing_run(spark: SparkSession, inputs: StudyInputs, out_dir: str, c
     results = []
     for stage, table in STAGES:
         marker = f"{out_dir}/_stages/{stage}"
-        if table_exists(spark, marker):
-            rows = read_table(spark, marker).first()["output_rows"]
-            results.append((stage, int(rows), "skipped"))
+        record = read_table(spark, marker).first() if table_exists(spark, marker) else None
+        if record is not None and record["inputs"] == state:
+            results.append((stage, record["output_rows"], "skipped"))
             continue
         runners[stage]()
         rows = read_table(spark, f"{out_dir}/{table}").count()
-        write_table(spark.createDataFrame([(stage, rows)], "stage string, output_rows long"), marker)
+        write_table(spark.createDataFrame([(stage, rows, state)], "stage string, output_rows long, inputs string"), marker)
         results.append((stage, int(rows), "done"))
     return spark.createDataFrame(results, "stage string, output_rows long, status string")
 
@@ -120,7 +174,7 @@ def export_csv_reports(study: Study, out_dir: str) -> DataFrame:
     curves = outputs["pricing_policy_sim_segment"].select("zone_seg", "rush_seg", "eps", "factor", "revenue_multiplier")
     reports = [
         ("quality_report_step1", study.quality_funnel(), None),
-        ("hourly_zone_panel", study.panel, ["pickup_hour", "PULocationID"]),
+        ("hourly_zone_panel", study.stored_panel, ["pickup_hour", "PULocationID"]),
         ("glm_zonehour_fe_metrics", metrics, None),
         ("pricing_policy_segments", outputs["pricing_policy_segments"], ["zone_seg", "rush_seg"]),
         ("pricing_policy_granular", outputs["pricing_policy_granular"], ["pickup_hour", "PULocationID"]),
@@ -135,8 +189,6 @@ def export_csv_reports(study: Study, out_dir: str) -> DataFrame:
 
 def demand_models_predictions_all_seen(study: Study) -> DataFrame:
     """Negative-binomial predictions for every holdout cell of a seen zone."""
-    from zonefare.operators import demand_models, features
-
     cells = features.keep_seen_zones(study.holdout, study.train)
     return demand_models.negbin_predict(study.negbin, cells, unseen_hours="zone_mean")
 
@@ -151,26 +203,22 @@ def _ingested_names(spark: SparkSession, store: str) -> list[str]:
 def ingest_month(
     spark: SparkSession, source: TripSource, store: str, cfg: StudyConfig = DEFAULT
 ) -> DataFrame:
-    """Add (or replace) one monthly file in the stored clean trip table.
+    """Add (or replace) one monthly file in the store; returns the clean trips of all ingested files.
 
     The file's valid rows are stored as that file's own table, so ingesting it
-    again replaces its contribution. The trim bounds are then recomputed over
-    the valid rows of every ingested file and the clean table is rewritten
-    from them, which equals a full rebuild over the same files.
+    again replaces its contribution and no other file's rows are written. The trim bounds
+    are then recomputed over the valid rows of every ingested file. Clean trips are those
+    rows within the bounds, picked where they are read, which equals a full rebuild over
+    the same files.
     """
     valid = cleaning.valid_trips(read_trip_file(spark, source), cfg)
     write_table(valid, f"{store}/valid/{source.name}")
     names = sorted(set(_ingested_names(spark, store)) | {source.name})
     write_table(spark.createDataFrame([(n,) for n in names], "source_table string"), f"{store}/_ingested")
-    all_valid = None
-    for n in names:
-        part = read_table(spark, f"{store}/valid/{n}")
-        all_valid = part if all_valid is None else all_valid.unionByName(part)
+    all_valid = reduce(DataFrame.unionByName, (read_table(spark, f"{store}/valid/{name}") for name in names))
     lower, upper, count = cleaning.collect_bounds(cleaning.trim_bounds(all_valid, cfg))
     write_table(_bounds_row(spark, lower, upper, count), f"{store}/trim_bounds")
-    clean = cleaning.clean_trips_from_valid(all_valid, lower, upper, cfg)
-    write_table(clean, f"{store}/clean_trips")
-    return read_table(spark, f"{store}/clean_trips")
+    return cleaning.clean_trips_from_valid(all_valid, lower, upper, cfg)
 
 
 def upsert_panel(spark: SparkSession, source: TripSource, store: str, cfg: StudyConfig = DEFAULT) -> DataFrame:
@@ -179,7 +227,7 @@ def upsert_panel(spark: SparkSession, source: TripSource, store: str, cfg: Study
     With the panel is stored what it was built from: the trim bounds and the version of each
     file's rows. Touched cells are those of files whose version has changed since, old and new
     rows alike and late rows for earlier months included, and those of rows that enter or leave the
-    trim because the bounds moved. They are recomputed from the clean table. That record is
+    trim because the bounds moved. They are recomputed from the clean trips. That record is
     written after the panel, so a run that stopped anywhere is made good by the next one.
     """
     clean = ingest_month(spark, source, store, cfg).drop("source_table")

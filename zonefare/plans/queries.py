@@ -8,12 +8,14 @@ tables write them below a fresh folder of the session's checkpoint root.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from datetime import datetime
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from zonefare.config import DEFAULT
 from zonefare.functions.quantiles import approx_quantiles
-from zonefare.operators import cleaning, demand_models, features, policy, profiling, scenarios
+from zonefare.operators import cleaning, demand_models, elasticity, evaluation, features, policy, profiling, scenarios, supply
 from zonefare.plans import jobs
 from zonefare.plans.study import Study, StudyInputs
 from zonefare.session import fresh_run_dir
@@ -21,10 +23,15 @@ from zonefare.sources.tables import read_table, write_table
 from zonefare.sources.trips import schema_drift_report as _drift
 from zonefare.streaming import trips_stream
 
+
 def _study(spark: SparkSession, folder: str, **kw) -> Study:
     return Study.from_folder(spark, folder, **kw)
 
 
+def _study_with_stands(spark: SparkSession, folder: str, **kw) -> Study:
+    return Study(spark, StudyInputs.from_folder(folder).with_stand_trips(folder), **kw)
+
+
 # Ingest and cleaning ---------------------------------------------------------
 def read_monthly_trips(spark: SparkSession, folder: str) -> DataFrame:
     return _study(spark, folder).raw
@@ -93,6 +100,11 @@ def payment_mix_by_zone(spark: SparkSession, folder: str) -> DataFrame:
     return profiling.payment_mix_by_zone(_study(spark, folder).clean)
 
 
+def zone_hour_supply_balance(spark: SparkSession, folder: str) -> DataFrame:
+    """Taxis arriving in and leaving each zone per hour: where a lower price would meet too few of them."""
+    return supply.zone_hour_supply_balance(_study_with_stands(spark, folder).clean)
+
+
 # Panel -----------------------------------------------------------------------
 def build_hourly_zone_panel(spark: SparkSession, folder: str) -> DataFrame:
     out = fresh_run_dir(spark, "panel")
@@ -105,15 +117,15 @@ def panel_extent(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def describe_panel_trips(spark: SparkSession, folder: str) -> DataFrame:
-    return profiling.describe_column(_study(spark, folder).panel, "trips", integral=True)
+    return profiling.describe_column(_study(spark, folder).stored_panel, "trips", integral=True)
 
 
 def avg_price_histogram(spark: SparkSession, folder: str) -> DataFrame:
-    return profiling.histogram(_study(spark, folder).panel, "avg_fare_per_mile", 60)
+    return profiling.histogram(_study(spark, folder).stored_panel, "avg_fare_per_mile", 60)
 
 
 def trips_histogram(spark: SparkSession, folder: str) -> DataFrame:
-    return profiling.histogram(_study(spark, folder).panel, "trips", 60)
+    return profiling.histogram(_study(spark, folder).stored_panel, "trips", 60)
 
 
 def weekday_hour_heatmap(spark: SparkSession, folder: str) -> DataFrame:
@@ -147,7 +159,7 @@ def zone_active_hours(spark: SparkSession, folder: str) -> DataFrame:
 def explore_panel(spark: SparkSession, folder: str) -> DataFrame:
     """The exploratory views stacked in one long table: view, key, value."""
     study = _study(spark, folder)
-    p = study.panel
+    p = study.stored_panel
     price = profiling.histogram(p, "avg_fare_per_mile", 60).select(
         F.lit("avg_price_histogram").alias("view"), F.col("bin").cast("string").alias("key"),
         F.col("count").cast("double").alias("value"))
@@ -171,8 +183,7 @@ def model_input_features(spark: SparkSession, folder: str) -> DataFrame:
 
 def model_input_features_min_trips(spark: SparkSession, folder: str) -> DataFrame:
     """Model features, stand trips included, with training cells of at least 20 trips."""
-    inputs = StudyInputs.from_folder(folder).with_stand_trips(folder)
-    return Study(spark, inputs, min_train_trips=20).features
+    return _study_with_stands(spark, folder, min_train_trips=20).features
 
 
 def split_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -222,7 +233,10 @@ def poisson_baseline_predictions(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def negbin_price_coefficient(spark: SparkSession, folder: str) -> DataFrame:
+    """The price coefficient; convergence and aliased terms are reported in a table of their own."""
     fit = _study(spark, folder).negbin.fit
+    report = demand_models.fit_report(spark, "negbin_zonehour_fe", fit.converged, fit.iterations, fit.aliased)
+    write_table(report, f"{fresh_run_dir(spark, 'negbin')}/fit_report")
     return spark.createDataFrame(
         [(fit.coefficient("log_price_zh"), fit.n_rows)], "coef_log_price_zh double, train_rows long"
     )
@@ -269,6 +283,30 @@ def negbin_model_summary(spark: SparkSession, folder: str) -> DataFrame:
     return demand_models.negbin_summary(study.negbin, study.train)
 
 
+def compare_demand_models(spark: SparkSession, folder: str) -> DataFrame:
+    """Holdout errors of both models and of each zone-hour's plain training mean, on the same cells."""
+    study = _study_with_stands(spark, folder)
+    key = ["pickup_hour", "PULocationID"]
+    means = study.train.groupBy("zone_hour").agg(F.avg("trips").alias("mean_trips"))
+    poisson = demand_models.predict_baseline(study.poisson, study.scoreable, study.cfg, neutral_price=False)
+    cells = study.negbin_predictions.join(poisson.select(*key, "q_base_pred"), key).join(means, "zone_hour")
+    return evaluation.prediction_errors(
+        cells, {"negbin_zonehour_fe": "pred", "poisson_baseline": "q_base_pred", "zone_hour_mean": "mean_trips"}
+    )
+
+
+def zone_hour_elasticity_fit(spark: SparkSession, folder: str) -> DataFrame:
+    """A learnt elasticity per zone and hour of day, in the layout of the zone scenarios."""
+    study = _study_with_stands(spark, folder)
+    fitted, converged = elasticity.fit_zone_hour_elasticity(study.train, study.poisson, study.cfg)
+    report = demand_models.fit_report(spark, "zone_hour_elasticity", converged)
+    write_table(report, f"{fresh_run_dir(spark, 'elasticity')}/fit_report")
+    place = F.row_number().over(Window.partitionBy("PULocationID", "rush_seg").orderBy("hour")) - 1
+    return fitted.select(
+        F.col("PULocationID").cast("long").alias("LocationID"), "hour", "rush_seg", place.alias("eps_idx"), "eps", "train_cells"
+    )
+
+
 # Policy -------------------------------------------------------------------------
 def cell_recommendations(spark: SparkSession, folder: str) -> DataFrame:
     return _study(spark, folder).cells.select(*policy.RECOMMENDATION_COLUMNS)
@@ -316,6 +354,21 @@ def total_worst_case_uplift(spark: SparkSession, folder: str) -> DataFrame:
     return policy.total_uplift(_study(spark, folder).revenue)
 
 
+def policy_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    """The policy known at the end of February, scored on March cells, beside the retrospective estimate."""
+    study = _study_with_stands(spark, folder)
+    known = evaluation.zone_hour_policy(
+        study.train, study.tiers, study.segment_policy, datetime(2023, 2, 1), study.cfg.train_cutoff, study.cfg
+    )
+    table = f"{fresh_run_dir(spark, 'backtest')}/february_policy"
+    write_table(known, table)
+    return evaluation.policy_backtest(study.holdout, read_table(spark, table), study.revenue)
+
+
+def build_dashboard_tables(spark: SparkSession, folder: str) -> DataFrame:
+    return jobs.build_dashboard_tables(_study_with_stands(spark, folder), fresh_run_dir(spark, "dashboard"))
+
+
 def build_pricing_policy(spark: SparkSession, folder: str) -> DataFrame:
     out = fresh_run_dir(spark, "policy")
     inputs = StudyInputs.from_folder(folder)
@@ -343,7 +396,8 @@ def ingest_month_incremental(spark: SparkSession, folder: str) -> DataFrame:
     clean = None
     for name in ARRIVALS:
         clean = jobs.ingest_month(spark, by_name[name], store)
-    return clean
+    write_table(clean, f"{store}/clean_trips")
+    return read_table(spark, f"{store}/clean_trips")
 
 
 def upsert_panel_with_late_rows(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,8 +7,8 @@
     segment scenarios -> robust factors -> cell recommendations -> zone policy
 
 Trip-sized stages stay lazy: they are scanned where they are used, with
-filters and column pruning pushed to Parquet. Panel-sized stages (the panel,
-the model features) are small and feed several branches, so they are
+filters and column pruning pushed to Parquet. Panel-sized stages that feed
+several branches (``stored_panel``, the model features) are small, so they are
 checkpointed to the cluster's shared checkpoint folder once; that cuts their
 lineage and survives the loss of an executor.
 """
@@ -118,15 +118,20 @@ class Study:
     # Panel ---------------------------------------------------------------
     @cached_property
     def panel(self) -> DataFrame:
+        """The panel, computed where it is used: a result computes only the columns it needs."""
         if self._panel_table is not None:
             return self._panel_table
-        cells = panel.hourly_zone_panel(self.clean, self.cfg)
-        return cells.checkpoint()
+        return panel.hourly_zone_panel(self.clean, self.cfg)
+
+    @cached_property
+    def stored_panel(self) -> DataFrame:
+        """The panel computed once, for results that read it several times."""
+        return self.panel if self._panel_table is not None else self.panel.checkpoint()
 
     # Features ------------------------------------------------------------
     @cached_property
     def features(self) -> DataFrame:
-        return features.model_input_features(self.panel, self.cfg, self.min_train_trips).checkpoint()
+        return features.model_input_features(self.stored_panel, self.cfg, self.min_train_trips).checkpoint()
 
     @cached_property
     def train(self) -> DataFrame:

@@ -4,8 +4,8 @@ Each monthly feed is a file stream with its own stored schema; the streams are
 conformed to the declared schema and unioned, so files may arrive in any
 order and in any number of micro-batches. No watermark is set: a late row
 (a pickup in an earlier month) still updates its own cell, which the study
-requires. The aggregation state is therefore bounded by the number of
-distinct hour-by-zone cells, not by the number of trips.
+requires. Streaming state is bounded by the number of distinct hour-by-zone
+cells, not by the number of trips.
 
 Sinks are exactly once across restarts:
 
@@ -20,6 +20,7 @@ from __future__ import annotations
 
 import os
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,8 +29,8 @@ from pyspark.sql import types as T
 from zonefare.config import DEFAULT, StudyConfig
 from zonefare.functions.columns import hour_bucket
 from zonefare.operators import cleaning
-from zonefare.operators.panel import PANEL_COLUMNS, PANEL_KEY
-from zonefare.sources.tables import read_table, table_exists, write_table
+from zonefare.operators.panel import PANEL_KEY, hourly_zone_panel
+from zonefare.sources.tables import current_version, read_table, table_exists, write_table
 from zonefare.sources.trips import TripSource, conform_trips
 
 
@@ -151,32 +152,29 @@ def run_hourly_zone_panel(
 ) -> DataFrame:
     """The panel over valid trips within given price bounds, upserted by cell key.
 
-    The exact median keeps each cell's prices in the aggregation state, which
-    therefore grows with the number of trips.
+    Each micro-batch adds its trips to a store partitioned by pickup date, then computes the cells
+    it touches anew from the stored trips of their dates. No trips are kept in streaming state.
+    A batch replayed after a stop finds its trips stored and adds none twice.
     """
+    trips = f"{table}/_trips"
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        new = batch.withColumn("pickup_date", F.to_date("pickup_hour"))
+        write_table(new, f"{trips}/{batch_id}", ["pickup_date"], sequence=0)
+        reader = batch.sparkSession.read.schema(new.schema)  # a batch without valid trips has no files
+        stored = [reader.parquet(current_version(batch.sparkSession, f"{trips}/{n}")) for n in range(batch_id + 1)]
+        new = stored[-1]
+        dates = [row[0] for row in new.select("pickup_date").distinct().collect()]  # days of the study
+        stored = [part.where(F.col("pickup_date").isin(dates)) for part in stored]
+        touched = reduce(DataFrame.unionByName, stored).join(new.select(*PANEL_KEY).distinct(), PANEL_KEY, "left_semi")
+        merge(hourly_zone_panel(touched, cfg), batch_id)
+
+    merge = _merge_by_key(table, PANEL_KEY)
     valid = stream_valid_rows(trip_stream(spark, sources, cfg.files_per_batch), cfg).where(cleaning.within_bounds(lower, upper))
-    trips = cleaning.add_calendar_features(valid, cfg)
-    cells = trips.groupBy(*PANEL_KEY).agg(
-        F.avg("fare_per_mile").alias("avg_fare_per_mile"),
-        F.array_sort(F.collect_list("fare_per_mile")).alias("_prices"),
-        F.avg("trip_distance").alias("avg_distance"),
-        F.avg("trip_duration_min").alias("avg_duration_min"),
-        F.min("hour").alias("hour"),
-        F.min("day_of_week").alias("day_of_week"),
-        F.min("is_weekend").alias("is_weekend"),
-        F.min("rush_hour").alias("rush_hour"),
-        F.count(F.lit(1)).alias("trips"),
-        F.avg(F.when(F.col("payment_type") == cfg.cash_code, 1.0).otherwise(0.0)).alias("share_cash"),
-        F.avg(F.when(F.col("payment_type") == cfg.card_code, 1.0).otherwise(0.0)).alias("share_card"),
+    rows = cleaning.add_calendar_features(valid, cfg).select(
+        *PANEL_KEY, "fare_per_mile", "trip_distance", "trip_duration_min", "payment_type", "hour", "day_of_week", "is_weekend", "rush_hour"
     )
-    n = F.size("_prices")
-    mid_lo = F.element_at("_prices", F.floor((n - 1) / 2).cast("int") + 1)
-    mid_hi = F.element_at("_prices", F.ceil((n - 1) / 2).cast("int") + 1)
-    median = F.when(mid_lo == mid_hi, mid_lo).otherwise(mid_lo + (mid_hi - mid_lo) * 0.5)
-    out = cells.withColumn("median_fare_per_mile", median).withColumn(
-        "low_trips_flag", (F.col("trips") < cfg.low_volume_trips).cast("int")
-    ).select(*PANEL_COLUMNS)
-    _run(out.writeStream.outputMode("update").foreachBatch(_merge_by_key(table, PANEL_KEY)), checkpoint)
+    _run(rows.writeStream.foreachBatch(add), checkpoint)
     return read_table(spark, table)
 
 
