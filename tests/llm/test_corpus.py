@@ -79,6 +79,13 @@ def test_repeated_passages_match_all_windows(spark):
     assert {(r["doc_id"], r["start_word"], r["end_word"]) for r in found} == expected
 
 
+def test_passages_with_a_common_ending(spark):
+    ending = prose(60, 35)
+    texts = [f"{prose(n + 700, 30)} {prose(n // 2 + 800, 25)} {ending} {prose(n + 900, 30)}" for n in range(80)]
+    found = passages.repeated_passages(documents(spark, texts)).collect()
+    assert {(r["doc_id"] // 3, r["start_word"], r["end_word"]) for r in found} == {(n, 30, 90) for n in range(80)}
+
+
 def test_reordered_benchmark_items_are_found(spark):
     item = prose(30, 40)
     w = item.split()

@@ -7,13 +7,17 @@ the same positions. Suffixes that begin with a run that occurs once are dropped.
 others are sorted, and each is compared with its neighbours: how many words they share
 to the right and, from the same place, to the left.
 
-Sorting deals a very common passage out over many tasks by the words that follow it;
-no task needs all copies. Rows at the ends of tasks meet in a second, small comparison.
+Neighbours are all the copies only of a seed that stands in few places. Two texts that share
+a passage with a common ending can sort far apart among the other copies of the ending. For
+seeds in more places every passage of ``least`` words whose smallest hash is the seed's gets a
+key of its own, and those whose key another document has are repeated. So no copy is missed.
+
+Rows at the ends of tasks meet in a second, small comparison.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -22,14 +26,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from zonefare.llm.tables import stored
-from zonefare.llm.words import Slice, run_keys, slices, split_words
+from zonefare.llm.words import Slice, mix, run_keys, slices, split_words
 
 _LAST = np.uint64(2**64 - 1)
 
 
 @dataclass(frozen=True)
 class Passages:
-    """A repeated passage has at least ``least`` words; ``neighbours`` on either side are compared."""
+    """A repeated passage has at least ``least`` words; ``neighbours`` on either side are compared where these are all copies."""
 
     least: int = 50
     seed: int = 8
@@ -52,20 +56,28 @@ def repeated_passages(docs: DataFrame, passages: Passages = Passages()) -> DataF
     one document do not count. Null, empty and short texts have no passages.
     """
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    seeds = stored(texts.mapInArrow(lambda b: _seeds(b, passages), "seed long, doc_id long"), "seeds")
-    known = seeds.groupBy("seed").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high")
-    wanted = seeds.join(known.select("seed"), "seed").groupBy("doc_id").agg(F.collect_set("seed").alias("seeds"))
+    seeds = stored(texts.mapInArrow(lambda b: _seeds(b, passages), "seed long, doc_id long, places long"), "seeds")
+    known = seeds.groupBy("seed").agg(
+        F.min("doc_id").alias("low"), F.max("doc_id").alias("high"), (F.sum("places") > passages.neighbours + 1).alias("common")
+    ).where("low < high")
+    wanted = seeds.join(known.select("seed", "common"), "seed").groupBy("doc_id").agg(
+        F.collect_set(F.when(~F.col("common"), F.col("seed"))).alias("seeds"), F.collect_set(F.when(F.col("common"), F.col("seed"))).alias("common")
+    )
     columns = "seed long, right binary, left binary, doc_id long, place int"
-    suffixes = texts.join(wanted, "doc_id").mapInArrow(lambda b: _suffixes(b, passages), columns)
+    rows = stored(texts.join(wanted, "doc_id").mapInArrow(lambda b: _suffixes(b, passages), columns), "suffixes")
+    suffixes, whole = rows.where("right is not null"), rows.where("right is null").select("seed", "doc_id", "place")
+    repeated = whole.groupBy("seed").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high")
+    repeated = stored(repeated.select("seed"), "repeated")  # read from files, so that a join can split a key with many rows
+    whole = whole.join(repeated, "seed").select("doc_id", F.col("place").alias("start"), (F.col("place") + passages.least).alias("end"))
     order = ["seed", "right", "left", "doc_id", "place"]
     found = stored(
         suffixes.repartitionByRange(*order).sortWithinPartitions(*order)
         .mapInArrow(lambda b: _compare(b, passages, True), f"{columns}, start int, end int"),
         "matches",
     )
-    ends = found.where("start is null").select(*order).coalesce(1).sortWithinPartitions(*order)  # a few rows of each task
+    ends = found.where("start is null").select(*order).distinct().coalesce(1).sortWithinPartitions(*order)  # a few rows of each task
     met = ends.mapInArrow(lambda b: _compare(b, passages, False), f"{columns}, start int, end int")
-    spans = found.where("start is not null").select("doc_id", "start", "end").union(met.select("doc_id", "start", "end")).distinct()
+    spans = found.where("start is not null").select("doc_id", "start", "end").union(met.select("doc_id", "start", "end")).union(whole).distinct()
     earlier = Window.partitionBy("doc_id").orderBy("start", "end")
     spans = spans.withColumn("reached", F.max("end").over(earlier.rowsBetween(Window.unboundedPreceding, -1)))
     spans = spans.withColumn("passage", F.sum((F.coalesce("reached", F.lit(-1)) < F.col("start")).cast("int")).over(earlier))
@@ -75,8 +87,13 @@ def repeated_passages(docs: DataFrame, passages: Passages = Passages()) -> DataF
     )
 
 
-def _slide(values: np.ndarray, size: int, pick: np.ufunc) -> np.ndarray:
-    """Smallest or largest of each ``size`` consecutive values."""
+def _joined(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """Keys of pairs of keys, in order."""
+    return mix(mix(first) + second)
+
+
+def _slide(values: np.ndarray, size: int, pick: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> np.ndarray:
+    """Smallest or largest of each ``size`` consecutive values, or a key of them, as ``pick`` does for two."""
     done = 1
     while done * 2 <= size:
         values = pick(values[:-done], values[done:])
@@ -85,41 +102,54 @@ def _slide(values: np.ndarray, size: int, pick: np.ufunc) -> np.ndarray:
     return pick(values[:-rest], values[rest:]) if rest else values
 
 
-def _minimisers(part: Slice, passages: Passages) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Chosen word positions of the slice and the keys of their runs; also row and key of all words."""
+def _minimisers(part: Slice, passages: Passages) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Chosen word positions of the slice and the keys of their runs; row and key of all words; the smallest key of the passage from each word, or 0."""
     words = split_words(part)
     keys, window = run_keys(words.key, passages.seed), passages.window
     none = np.zeros(0, dtype=np.int64)
     if len(keys) < window:
-        return none, none.astype(np.uint64), words.row, words.key
+        return none, none.astype(np.uint64), words.row, words.key, none.astype(np.uint64)
     least = _slide(keys, window, np.minimum)
     inside = words.row[: len(least)] == words.row[passages.least - 1 :]
     least[~inside] = 0
     around = np.zeros(len(least) + 2 * (window - 1), dtype=np.uint64)
     around[window - 1 : window - 1 + len(least)] = least
     chosen = np.flatnonzero((_slide(around, window, np.maximum) == keys) & (keys > 0))
-    return chosen, keys[chosen], words.row, words.key
+    return chosen, keys[chosen], words.row, words.key, least
 
 
 def _seeds(batches: Iterator[pa.RecordBatch], passages: Passages) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         ids = batch.column(0).to_numpy()
         for part in slices(batch.column(1)):
-            place, key, row, _ = _minimisers(part, passages)
-            both = np.unique(np.stack([row[place], key.view(np.int64)]), axis=1) if len(place) else np.zeros((2, 0), dtype=np.int64)
-            yield pa.RecordBatch.from_arrays([pa.array(both[1]), pa.array(ids[part.first_row + both[0]])], ["seed", "doc_id"])
+            place, key, row, *_ = _minimisers(part, passages)
+            if len(place):
+                both, places = np.unique(np.stack([row[place], key.view(np.int64)]), axis=1, return_counts=True)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(both[1]), pa.array(ids[part.first_row + both[0]]), pa.array(places)], ["seed", "doc_id", "places"]
+                )
 
 
 def _suffixes(batches: Iterator[pa.RecordBatch], passages: Passages) -> Iterator[pa.RecordBatch]:
-    """The words after and before each wanted position, as two bytes each; the words before run backwards."""
+    """The words after and before each wanted position, as two bytes each; the words before run backwards.
+
+    For common seeds, the key and the first word of each passage that they stand for, without ``right`` and ``left``.
+    """
     reach = passages.reach
     for batch in batches:
         ids = batch.column(0).to_numpy()
         for part in slices(batch.column(1)):
-            place, key, row, words = _minimisers(part, passages)
-            wanted = batch.column(2).slice(part.first_row, len(part.offsets) - 1)
-            listed = wanted.flatten().to_numpy()
-            owner = np.repeat(np.arange(len(wanted)), np.diff(wanted.offsets.to_numpy()))
+            place, key, row, words, least = _minimisers(part, passages)
+            listed, common = (batch.column(n).slice(part.first_row, len(part.offsets) - 1).flatten().to_numpy() for n in (2, 3))
+            start = np.flatnonzero(np.isin(least.view(np.int64), common) & (least > 0))
+            if len(start):
+                whole = _slide(words, passages.least, _joined)[start]
+                none = pa.nulls(len(start), pa.binary())
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(whole.view(np.int64)), none, none, pa.array(ids[part.first_row + row[start]]),
+                     pa.array((start - np.searchsorted(row, row[start])).astype(np.int32))],
+                    ["seed", "right", "left", "doc_id", "place"],
+                )
             kept = np.isin(key.view(np.int64), listed) if len(listed) else np.zeros(len(place), dtype=bool)
             place, key = place[kept], key[kept]
             short = (words >> np.uint64(48)).astype(">u2")
@@ -182,7 +212,7 @@ def _compare(batches: Iterator[pa.RecordBatch], passages: Passages, report_ends:
 
 def _rows(table: pa.Table) -> Iterator[pa.RecordBatch]:
     none = pa.nulls(len(table), pa.int32())
-    yield from table.append_column("start", none).append_column("end", none).combine_chunks().to_batches()
+    yield from pa.Table.from_arrays([*table.columns, none, none], [*table.column_names, "start", "end"]).combine_chunks().to_batches()
 
 
 def _matches(table: pa.Table, old: int, passages: Passages) -> Iterator[pa.RecordBatch]:
