@@ -129,6 +129,18 @@ def test_mix_meets_targets_and_repeats_itself(spark):
     assert copies.select("doc_id", "copy").distinct().count() == copies.count()
 
 
+def test_mix_repeats_short_texts_beside_one_too_long(spark):
+    texts = [("a", prose(1, 900))] + [("a", prose(n, 10)) for n in range(10)] + [("b", prose(n, 10)) for n in range(50)]
+    docs = spark.createDataFrame([(n, *row) for n, row in enumerate(texts)], "doc_id long, source string, text string")
+    taken = mixing.taken_words(docs).groupBy("target").agg(F.sum("taken")).collect()
+    assert sorted(map(tuple, taken)) == [(500.0, 300), (1000.0, 1000)]
+
+
+def test_one_block_may_go_over_the_target():
+    size = np.array([900] + [10] * 10)
+    assert [int(size @ mixing.block_copies(size, target, range(11))) for target in (500, 700, 800, 1200, 5000)] == [300, 1000, 1000, 1200, 3000]
+
+
 def test_targets_share_out_what_a_source_cannot_give():
     assert mixing.target_sizes(np.array([10, 100, 100]), np.array([4.0, 1.0, 1.0])).tolist() == [30, 90, 90]
     assert mixing.target_sizes(np.array([0, 0]), np.array([1.0, 2.0])).tolist() == [0, 0]

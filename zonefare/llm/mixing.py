@@ -1,7 +1,7 @@
 """Mix sources to target weights: how often each document is taken, and its place in the output.
 
 Every source's documents fall into permuted blocks. A source's target is met by taking
-all blocks as often as the target asks, and a random choice of blocks once more. A tree
+all blocks as often as the target asks, and a random choice of blocks more often. A tree
 then splits these exact block quotas among output shards: at each node the blocks of
 one half are drawn from all by a multivariate hypergeometric distribution, so every
 shard has the same number of blocks and a fair share of each source, and no block is
@@ -10,7 +10,7 @@ drawn twice. Within a shard rows are shuffled. All choices follow from the seed.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -40,6 +40,34 @@ def target_sizes(sizes: np.ndarray, weights: np.ndarray, most: float = MOST_COPI
     return targets
 
 
+def block_copies(size: np.ndarray, target: float, order: Iterable[int]) -> np.ndarray:
+    """How often to take each block, at most ``MOST_COPIES`` times, to come near the target.
+
+    All are taken equally often, then more copies in the given order for as long as some fit. Last,
+    one block may go over the target, and repeats of others make room for it, if that ends nearer.
+    """
+    total = int(size.sum())
+    full = int(min(MOST_COPIES, target // total)) if total else 1
+    copies, left = np.full(len(size), full), target - full * total
+    for _ in range(full, MOST_COPIES):
+        for row in order:
+            if 0 < size[row] <= left:
+                copies[row] += 1
+                left -= size[row]
+    too_long = np.flatnonzero((size > 0) & (copies < MOST_COPIES))
+    if len(too_long):
+        last = too_long[size[too_long].argmin()]
+        tried, over = copies.copy(), size[last] - left
+        tried[last] += 1
+        for row in order:
+            while row != last and tried[row] > max(full, 1) and size[row] <= over:
+                tried[row] -= 1
+                over -= size[row]
+        if over < left:
+            return tried
+    return copies
+
+
 def split_quotas(quotas: np.ndarray, shards: int, rng: np.random.Generator) -> np.ndarray:
     """Blocks of each source in each shard (a row per shard); shards' sums differ by one at most."""
     if shards == 1:
@@ -131,21 +159,12 @@ def draw_blocks(sized: DataFrame, targets: DataFrame, shards: int, seed: int) ->
 
 
 def _drawn_blocks(blocks: DataFrame, targets: DataFrame, seed: int) -> DataFrame:
-    """``copies`` of each block so that a source's words come as near its target as whole blocks allow."""
+    """``copies`` of each block that bring a source's words near its target."""
 
     def choose(group: pd.DataFrame) -> pd.DataFrame:
         size, target = group["size"].to_numpy(), float(group["target"].iloc[0])
-        total = int(size.sum())
-        full = int(min(MOST_COPIES, target // total)) if total else 1
-        left = target - full * total
-        copies = np.full(len(group), full)
-        if full < MOST_COPIES:
-            order = np.random.default_rng([seed, len(group)]).permutation(np.argsort(group["mix_block"].to_numpy()))
-            for row in order.tolist():
-                if 0 < size[row] <= left:
-                    copies[row] += 1
-                    left -= size[row]
-        return group[["source", "mix_block"]].assign(copies=copies)
+        order = np.random.default_rng([seed, len(group)]).permutation(np.argsort(group["mix_block"].to_numpy()))
+        return group[["source", "mix_block"]].assign(copies=block_copies(size, target, order.tolist()))
 
     known = blocks.alias("k").join(
         F.broadcast(targets.alias("t")), F.col("k.source").eqNullSafe(F.col("t.source"))  # a row for each source
