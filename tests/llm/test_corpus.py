@@ -200,6 +200,17 @@ def test_languages_of_held_out_texts(spark, medium_dir):
     assert [n for n, lang in enumerate(odd) if lang == "und"] == [0, 1, 2, 9]
 
 
+def test_languages_behind_a_shared_header(spark):
+    other = str.maketrans("aeiourstlnm", "uoaeitlrnsm")
+    header = prose(1, 100)
+    texts = [(lang, header + " " + (prose(n, 4000) if lang == "a" else prose(n, 4000).translate(other) + " bcd")) for n in range(50, 53) for lang in "ab"]
+    model = language.fit_languages(spark.createDataFrame(texts, "lang string, text string"))
+    assert (model.cost > np.log2(19_000)).all()  # three texts fill the sample
+    one = language.fit_languages(spark.createDataFrame([(lang, header + (" été" if lang == "a" else " füß") * 400) for lang, _ in texts], "lang string, text string"))
+    found = language.identify_languages(spark.createDataFrame([(1, "été été"), (2, "füß füß")], "doc_id long, text string"), one)
+    assert [r["lang_pred"] for r in found.orderBy("doc_id").collect()] == ["a", "b"]
+
+
 def test_toxicity_of_held_out_texts(spark, medium_dir):
     docs, labels = (spark.read.parquet(f"{medium_dir}/{name}.parquet") for name in ("documents", "labels"))
     held = F.crc32(F.col("doc_id").cast("string")) % 3 == 1

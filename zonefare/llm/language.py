@@ -14,17 +14,21 @@ is parsed on its own; that adds at most one phrase to it, in every language alik
 
 from __future__ import annotations
 
+import re
+import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from zonefare.llm.words import Slice, slices
 
 WINDOW = 256
+PIECE = 50  # characters that the sample takes from one place
+_GAP = re.compile(r"[\x00-@\[-`{-\x7f]+")
 _NEW_PHRASE = np.int32(1 << 30)
 
 
@@ -44,21 +48,23 @@ def fit_languages(labelled: DataFrame, sample_docs: int = 200, sample_bytes: int
     """Learn from ``text`` and ``lang``; rows where either is null, or text is empty, are left out.
 
     The bounded sample: from each language about ``sample_docs`` texts, chosen by a hash
-    of the text, and of these together ``sample_bytes`` bytes, an equal part of each.
+    of the text, and of these together ``sample_bytes`` bytes. They are pieces from random places
+    all over the texts, which take turns until the sample is full, however few or short they are.
     """
     rows = labelled.where("lang is not null and trim(text) <> ''").select("lang", "text")
     sizes = rows.groupBy("lang").agg(F.count("*").alias("rows"))
     place = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) / float(1 << 30)
-    part = max(1, 4 * sample_bytes // sample_docs)
     chosen = (
         rows.join(F.broadcast(sizes), "lang")  # a row for each language
         .where(place * F.col("rows") < sample_docs)
-        .select("lang", F.substring("text", 1, part).alias("text"))
-        .distinct()
+        .select("lang", "text")
     )
+    pieces = chosen.mapInArrow(lambda b: _pieces(b, sample_bytes), "lang string, turn int, owner long, piece string").distinct()
+    earlier = Window.partitionBy("lang").orderBy("turn", "owner", "piece").rowsBetween(Window.unboundedPreceding, -1)
+    pieces = pieces.withColumn("before", F.coalesce(F.sum(F.octet_length("piece")).over(earlier), F.lit(0)))  # bounded by the sample
     texts: dict[str, list[str]] = {}
-    for lang, text in sorted(map(tuple, chosen.collect())):
-        texts.setdefault(lang, []).append(text)
+    for lang, _, piece in sorted(map(tuple, pieces.where(F.col("before") < sample_bytes).select("lang", "before", "piece").collect())):
+        texts.setdefault(lang, []).append(piece)
     if not texts:
         raise ValueError("no labelled text to learn a language from")
     symbols = np.zeros(256, dtype=np.uint8)
@@ -69,8 +75,7 @@ def fit_languages(labelled: DataFrame, sample_docs: int = 200, sample_bytes: int
     width = 29 + len(high)  # the last column is for the end of a window
     tables, roots, cost, at = [], [], [], 0
     for lang in texts:
-        each = max(1, sample_bytes // len(texts[lang]))
-        sample = np.concatenate([_symbols(text.encode(), symbols)[: max(each, 64)] for text in texts[lang]])[:sample_bytes]
+        sample = _symbols(" ".join(texts[lang]).encode(), symbols)[:sample_bytes]
         table = _parse_table(sample.tolist(), width)
         tables.append(table + np.int32(at * width))
         roots.append(at * width)
@@ -92,6 +97,20 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     )
 
 
+def _pieces(batches: Iterator[pa.RecordBatch], most: int) -> Iterator[pa.RecordBatch]:
+    """Pieces of each text in random order, of ``most`` characters together or the whole text; all but letters is one gap."""
+    for batch in batches:
+        for lang, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
+            text = _GAP.sub(" ", text)
+            owner = zlib.crc32(text.encode())
+            order = np.random.default_rng(owner).permutation(-(-len(text) // PIECE))[: -(-most // PIECE)]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([lang] * len(order), pa.string()), pa.array(np.arange(len(order), dtype=np.int32)),
+                 pa.array(np.full(len(order), owner, dtype=np.int64)), pa.array([text[n * PIECE : (n + 1) * PIECE] for n in order.tolist()], pa.string())],
+                ["lang", "turn", "owner", "piece"],
+            )
+
+
 def _symbols(data: bytes | np.ndarray, symbols: np.ndarray) -> np.ndarray:
     """Letters as symbols; all else between letters is one gap."""
     found = symbols[np.frombuffer(data, dtype=np.uint8)]
