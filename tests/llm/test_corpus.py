@@ -178,6 +178,16 @@ def test_fingerprints_of_equal_edited_and_next_texts(spark):
     assert pair.select(spots.likeness(F.col("s")[0], F.col("s")[1])).first()[0] == 1.0
 
 
+def test_fingerprints_without_known_common_words(spark):
+    listed, running = prose(43, 60), " and the ".join(prose(n, 4) for n in range(20))
+    half = " ".join(listed.split()[:30])
+    pairs = spark.createDataFrame([(listed, f"{half} {running}"), ("red car", "red car!")], "a string, b string")
+    alike = [r[0] for r in pairs.select(spots.likeness(*(spots.spot_signatures(F.col(name)) for name in "ab"))).collect()]
+    assert alike[0] > 0.2 and alike[1] > 0
+    texts = [("ru", "и " + " и ".join(prose(n, 3) for n in range(30)))] * 2 + [(None, "το σπίτι το")]
+    assert {"и", "το"} <= set(spots.common_words(spark.createDataFrame(texts, "lang string, text string")))
+
+
 def test_boilerplate_needs_enough_sites(spark):
     common, rare = "All rights reserved", "Seen on four sites"
     texts = odd_texts() + [f"{prose(n, 10)}\n {common.upper()}\n" + (rare if n % 12 < 4 else "end") for n in range(48)]

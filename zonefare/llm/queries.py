@@ -51,12 +51,14 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
     """Fingerprints of every document and of its text with the second half replaced, and how alike they are."""
     parts = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))  # several small ranges even out among tasks
-    rows = spots.with_next_text(table(spark, folder, "documents"), parts)
+    docs = table(spark, folder, "documents")
+    anchors = spots.common_words(docs)
+    rows = spots.with_next_text(docs, parts)
     half = F.floor(F.length("text") / 2).cast("int")
     rows = rows.withColumn("edited", F.concat(F.expr("left(text, length(text) - cast(floor(length(text) / 2) as int))"), F.substring("next_text", F.lit(1), half)))
     rows = rows.select(
         "doc_id", F.length("text").cast("long").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256"),
-        *(spots.spot_signatures(F.col(name)).alias(name) for name in ("text", "edited", "next_text")),
+        *(spots.spot_signatures(F.col(name), anchors).alias(name) for name in ("text", "edited", "next_text")),
     )
     return rows.select(
         "doc_id", "n_chars", "edited_sha256",
