@@ -7,13 +7,18 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from zonefare.llm import decontamination, language, line_spread, mixing, near_duplicates, passages, secrets, spots, token_files, toxicity
+from zonefare.llm import (
+    collocations, decontamination, language, line_spread, mixing, near_duplicates, passages, quality, secrets, spots, token_alignment, token_files,
+    toxicity,
+)
 from zonefare.llm.tables import stored
 from zonefare.session import fresh_run_dir
 
 TOKENIZER = "word_bpe_49k.json"
 END_OF_DOCUMENT = 2
 TOXIC = 0.7
+GOOD = 0.3
+BYTE_LEVEL, SENTENCE_PIECE = "byte_bpe_50k.json", "piece_bpe_32k.model"
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -110,3 +115,25 @@ def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
 def document_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of near-duplicate documents and the one of each that stays."""
     return near_duplicates.near_duplicate_groups(table(spark, folder, "documents"))
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The phrases of each language whose words belong together most."""
+    return collocations.collocations(table(spark, folder, "documents"))
+
+
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two tokenizers line up in every document, and how common its links are in all of them."""
+    files = (os.path.join(os.environ["TOKENIZER_DIR"], name) for name in (BYTE_LEVEL, SENTENCE_PIECE))
+    found = token_alignment.align_tokens(table(spark, folder, "documents"), *files)
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    return found.select(
+        F.col("doc_id").cast("long").alias("doc_id"), "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", digest.alias("groups_sha256")
+    )
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """A quality score for every document, learnt from the labels of those not held out (four fifths)."""
+    docs, apart = table(spark, folder, "documents"), F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    scores = quality.score_quality(docs, quality.fit_quality(docs, table(spark, folder, "labels").where(~apart)))
+    return scores.select("doc_id", apart.alias("held_out"), "score", (F.col("score") >= GOOD).cast("int").alias("predicted"))
