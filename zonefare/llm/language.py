@@ -44,16 +44,16 @@ class LanguageModel:
     cost: np.ndarray  # bits of a phrase in each language
 
 
-def fit_languages(labelled: DataFrame, sample_docs: int = 200, sample_bytes: int = 20_000) -> LanguageModel:
-    """Learn from ``text`` and ``lang``; rows where either is null, or text is empty, are left out.
+def fit_languages(labelled: DataFrame, sample_docs: int = 200, sample_bytes: int = 20_000) -> LanguageModel | None:
+    """Learn from ``doc_id``, ``text`` and ``lang``; rows where one is null, or text is empty, are left out. None without any.
 
     The bounded sample: from each language about ``sample_docs`` texts, chosen by a hash
-    of the text, and of these together ``sample_bytes`` bytes. They are pieces from random places
+    of the id, and of these together ``sample_bytes`` bytes. They are pieces from random places
     all over the texts, which take turns until the sample is full, however few or short they are.
     """
-    rows = labelled.where("lang is not null and trim(text) <> ''").select("lang", "text")
+    rows = labelled.where("lang is not null and doc_id is not null and trim(text) <> ''").select("doc_id", "lang", "text")
     sizes = rows.groupBy("lang").agg(F.count("*").alias("rows"))
-    place = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) / float(1 << 30)
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) / float(1 << 30)
     chosen = (
         rows.join(F.broadcast(sizes), "lang")  # a row for each language
         .where(place * F.col("rows") < sample_docs)
@@ -66,7 +66,7 @@ def fit_languages(labelled: DataFrame, sample_docs: int = 200, sample_bytes: int
     for lang, _, piece in sorted(map(tuple, pieces.where(F.col("before") < sample_bytes).select("lang", "before", "piece").collect())):
         texts.setdefault(lang, []).append(piece)
     if not texts:
-        raise ValueError("no labelled text to learn a language from")
+        return None
     symbols = np.zeros(256, dtype=np.uint8)
     symbols[97:123] = symbols[65:91] = np.arange(1, 27)
     high = sorted({byte for group in texts.values() for text in group for byte in text.encode() if byte >= 128})
@@ -84,12 +84,14 @@ def fit_languages(labelled: DataFrame, sample_docs: int = 200, sample_bytes: int
     return LanguageModel(list(texts), symbols, width, np.concatenate(tables).ravel(), np.array(roots, dtype=np.int32), np.array(cost))
 
 
-def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
+def identify_languages(docs: DataFrame, model: LanguageModel | None) -> DataFrame:
     """Per row of ``docs``: ``doc_id``, ``lang_pred`` and ``score`` (0 to 1, the share of the best language).
 
-    ``lang_pred`` is ``und``, with score 0, for a text that is null or has no letter. Equal
+    ``lang_pred`` is ``und``, with score 0, for a text that is null or has no letter, and for all without a model. Equal
     entropies go to the language whose name sorts first.
     """
+    if model is None:
+        return docs.select("doc_id", F.lit("und").alias("lang_pred"), F.lit(0.0).alias("score"))
     shared = docs.sparkSession.sparkContext.broadcast(model)  # bounded by the sample
     return docs.select("doc_id", F.col("text").cast("string")).mapInArrow(
         lambda batches: _identify(batches, shared.value),

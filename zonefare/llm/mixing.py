@@ -89,28 +89,29 @@ def source_targets(docs: DataFrame, weights: tuple[float, ...] = (1, 2, 3)) -> D
     )
 
 
-def mix_sources(docs: DataFrame, shards: int = 64, seed: int = 7) -> DataFrame:
-    """The mix: rows of ``docs`` as often as they are taken, with ``shard`` and ``copy`` added.
+def mix_sources(docs: DataFrame, shards: int = 64, seed: int = 7, added: tuple[str, ...] = ("shard", "copy")) -> DataFrame:
+    """The mix: rows of ``docs`` as often as they are taken, in the order of shards and in random order within each.
 
-    ``docs`` needs ``doc_id``, ``text`` and ``source``; columns named ``shard``, ``copy``, ``mix_block``
-    or ``draws`` are an error. Rows come partitioned by shard, in random order within it.
+    ``docs`` needs ``doc_id``, ``text`` and ``source``. The shard and the number of the copy are added under the names in
+    ``added``, which ``docs`` must not have; with no names, the columns are those of ``docs``.
     """
-    taken = {"shard", "copy", "mix_block", "draws"} & set(docs.columns)
+    taken = set(added) & set(docs.columns)
     if taken:
         raise ValueError(f"columns are in the way of the mix: {sorted(taken)}")
-    columns = [f"`{name}`" for name in docs.columns]
     sized = stored(sized_documents(docs), "sizes")
-    return (
-        _with_draws(docs, draw_blocks(sized, source_targets(sized), shards, seed), seed)
-        .select(*columns, F.explode("draws").alias("draws"))
-        .select(*columns, "draws.shard", "draws.copy")
-        .repartition("shard", F.pmod(F.xxhash64("doc_id"), F.lit(16)))
-        .sortWithinPartitions("shard", F.xxhash64(F.lit(seed), "copy", "doc_id"))
+    rows = docs.select("doc_id", F.col("source").cast("string").alias("source"), F.struct("*").alias("document"))
+    places = (
+        _with_draws(rows, draw_blocks(sized, source_targets(sized), shards, seed), seed)
+        .select("document", "doc_id", F.explode("draws").alias("draw"))
+        .select("document", "draw.shard", "draw.copy", F.xxhash64(F.lit(seed), "draw.copy", "doc_id").alias("place"))
+    )
+    return places.repartitionByRange("shard", "place").sortWithinPartitions("shard", "place").select(
+        "document.*", *(F.col(name).alias(alias) for name, alias in zip(("shard", "copy"), added))
     )
 
 
 def taken_words(docs: DataFrame, shards: int = 64, seed: int = 7) -> DataFrame:
-    """What the mix takes of each document: ``doc_id``, ``size``, ``source_size``, ``target``, ``taken`` (all in words)."""
+    """What the mix takes of each document: ``doc_id``, ``size``, ``source_size``, ``target``, ``taken`` (all in words), and the ``shards`` that its copies go to."""
     sized = stored(sized_documents(docs), "sizes")
     targets = source_targets(sized)
     rows = _with_draws(sized, draw_blocks(sized, targets, shards, seed), seed).alias("d")
@@ -119,6 +120,7 @@ def taken_words(docs: DataFrame, shards: int = 64, seed: int = 7) -> DataFrame:
     ).select(
         "doc_id", "size", "source_size", "target",
         (F.col("size") * F.coalesce(F.size("draws"), F.lit(0))).alias("taken"),
+        F.coalesce(F.col("draws.shard"), F.array().cast("array<int>")).alias("shards"),
     )
 
 

@@ -41,9 +41,8 @@ def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def learn_toxicity(docs: DataFrame, labels: DataFrame) -> toxicity.ToxicityModel:
-    known = labels.where(~held_out()).select("doc_id", "toxic")
-    return toxicity.fit_toxicity(docs.select("doc_id", "text").join(known, "doc_id"), docs)
+def learn_toxicity(docs: DataFrame, labels: DataFrame) -> toxicity.ToxicityModel | None:
+    return toxicity.fit_toxicity(docs, labels.where(~held_out()))
 
 
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
@@ -99,11 +98,11 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     return decontamination.benchmark_leaks(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
 
 
-def encode_documents(docs: DataFrame) -> DataFrame:
+def encode_documents(docs: DataFrame, keep_order: bool = False) -> DataFrame:
     """Write ``docs`` as token files below the checkpoint folder and read each document's place and checksum back."""
     spark = docs.sparkSession
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER)
-    manifest = token_files.write_token_files(docs, fresh_run_dir(spark, "tokens"), tokenizer, END_OF_DOCUMENT)
+    manifest = token_files.write_token_files(docs, fresh_run_dir(spark, "tokens"), tokenizer, END_OF_DOCUMENT, keep_order)
     return token_files.read_token_files(spark, manifest)
 
 

@@ -1,6 +1,6 @@
 """Documents as token ids in flat binary files, with offsets that a reader can map into memory.
 
-A data set is a folder of parts in ascending ``doc_id`` order. Each part has
+A data set is a folder of parts, in ascending ``doc_id`` order or in the order of the rows given. Each part has
 
 * ``*.ids``: the token ids of all its documents, one after another, as little-endian
   unsigned integers: 16 bits where the vocabulary fits, else 32;
@@ -101,20 +101,19 @@ class WordEncoder:
         return self.pool[ragged(self.first[entry], count)], np.diff(ends, prepend=0)
 
 
-def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, end_id: int) -> str:
+def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, end_id: int, keep_order: bool = False) -> str:
     """Encode ``text`` of all ``docs`` and write the data set; returns the manifest's path.
 
     ``folder`` is a path or URI that all executors reach; it gets new files only.
     A null or empty text has the end id alone. Rows with equal ``doc_id`` all
-    appear, next to each other; a null ``doc_id`` comes first.
+    appear, next to each other; a null ``doc_id`` comes first. With ``keep_order``, each partition of ``docs``
+    becomes a part as it is, which keeps an order that a mix of sources has given them.
     """
     vocabulary = Tokenizer.from_file(tokenizer_file).get_vocab_size()
     kind = "<u2" if max(vocabulary - 1, end_id) < 1 << 16 else "<u4"
-    ordered = (
-        docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-        .repartitionByRange("doc_id")
-        .sortWithinPartitions("doc_id")
-    )
+    ordered = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    if not keep_order:
+        ordered = ordered.repartitionByRange("doc_id").sortWithinPartitions("doc_id")
     manifest = f"{folder.rstrip('/')}/manifest"
     parts = ordered.mapInArrow(
         lambda batches: _write_part(batches, folder, tokenizer_file, end_id, kind),

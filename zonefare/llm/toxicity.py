@@ -1,16 +1,14 @@
 """Toxicity scores from two Kneser-Ney language models, one per class.
 
-Each model spells words: it gives the probability of a letter after the letters
-before it in the word. Counts are discounted, and what the discount frees goes to
-backoff counts that both classes share: in how many texts of the whole corpus
-a spelling occurs. An expression that is rare or new is so judged by the spellings
-that it shares with known ones, and one that tells nothing counts alike in both.
-
-A text is toxic because of some expressions, not of the ordinary ones around them. Its
-score therefore adds up the log-likelihood ratios of those words that the toxic model
-finds more likely by a clear margin, and normalises by the square root of the text's length,
-as chance ratios of ordinary words grow with it. A logistic curve fitted on labelled
-texts that the models have not seen turns that into a probability.
+Each model gives the probability of a word in the texts of its class. Counts are discounted, and what
+the discount frees goes to backoff counts that both classes share: in how many texts of the whole
+corpus a word occurs. A rare expression that one class happens to have is so judged much as in the other.
+
+A text is toxic because of some expressions, not of the ordinary ones around them, whose many small
+differences would drown them. The log-likelihoods are therefore compared word by word, and only words that
+the toxic model finds likelier by a clear margin count. Their sum is divided by the length of
+the text, so a text that is repeated keeps its score. A logistic curve fitted on labelled texts that the models have not
+seen turns it into a probability.
 """
 
 from __future__ import annotations
@@ -23,198 +21,95 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from zonefare.llm.labelled import fit_curve, labelled_texts, sample_labels
 from zonefare.llm.tables import stored
-from zonefare.llm.words import PUNCTUATION, Slice, Words, ragged, random_words, run_keys, slices, split_words
+from zonefare.llm.words import PUNCTUATION, slices, split_words
 
-ORDER = 5  # letters (bytes), the predicted one included
-DISCOUNT = 0.75
-MARGIN = 2.0  # log-likelihood ratio from which a word counts
-SPELLINGS = 1_000_000  # that a model holds; more raise the least count kept
-_SLICE = 2 << 20
-
-_LETTERS = np.arange(256, dtype=np.uint8)
-_LETTERS[65:91] += 32
-_SYMBOLS = random_words(31, 256)
+DISCOUNT = 3.0  # texts
+MARGIN = 1.5  # log-likelihood ratio from which a word counts
+ENDING = 25  # ordinary words added to each text, so that one word does not decide on a text of few
+_SLICE = 4 << 20
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Sorted keys of spellings with their log-likelihood ratios; others say nothing. Then the curve."""
+    """Sorted keys of the words that speak for toxicity, by how much beyond the margin, and the curve."""
 
-    spellings: np.ndarray
-    ratio: np.ndarray
-    slope: float = 1.0
-    offset: float = 0.0
+    words: np.ndarray
+    evidence: np.ndarray
+    slope: float
+    offset: float
 
 
-def fit_toxicity(labelled: DataFrame, corpus: DataFrame, sample: int = 20_000) -> ToxicityModel:
-    """Learn from ``text`` and ``toxic`` (0 or 1) of ``labelled`` and the ``text`` of ``corpus``.
+def fit_toxicity(docs: DataFrame, labels: DataFrame, sample: int = 20_000) -> ToxicityModel | None:
+    """Learn from ``text`` of ``docs`` and ``toxic`` (1 or 0) of ``labels``, joined by ``doc_id``.
 
-    The class counts come from a bounded sample: about ``sample`` texts of each class, chosen
-    by a hash of the text. A fifth of it is kept apart for the curve. The shared backoff
-    counts come from all of ``corpus``. Rows with a null text or label are left out; both
-    classes must occur.
+    Class counts come from about ``sample`` texts of each class, chosen by a hash of the id; a fifth of them is
+    kept apart for the curve. The shared counts come from all texts of ``docs``. None if a class has no text.
     """
-    rows = labelled.where("toxic in (0, 1) and text is not null").select(F.col("toxic").cast("int"), "text")
-    sizes = rows.groupBy("toxic").agg(F.count("*").alias("rows"))
-    place = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) / float(1 << 30)
-    apart = F.pmod(F.xxhash64("text", F.lit(1)), F.lit(5)) == 0
-    chosen = stored(
-        rows.join(F.broadcast(sizes), "toxic")  # two rows
-        .where(place * F.col("rows") < sample)
-        .select("toxic", "text", apart.alias("apart"), F.greatest(F.lit(1.0), F.col("rows") / sample).alias("weight")),
-        "labelled",
-    )
-    counts = (
-        chosen.where("not apart").select("toxic", "text")
-        .mapInArrow(_count_by_class, "spelling long, beginning long, toxic long, ordinary long")
-        .groupBy("spelling", "beginning").agg(F.sum("toxic").alias("toxic"), F.sum("ordinary").alias("ordinary"))
+    chosen = labelled_texts(docs, sample_labels(labels.where("toxic in (0, 1)"), "toxic", sample))
+    learn = chosen.where("not apart").select("text", F.col("label").cast("int").alias("label"))
+    counts = learn.mapInArrow(_count_texts, "word long, toxic long, ordinary long").groupBy("word").agg(
+        F.sum("toxic").alias("toxic"), F.sum("ordinary").alias("ordinary")
     )
-    counts = stored(counts, "spellings")
-    total = counts.agg(F.sum(F.col("toxic") + F.col("ordinary"))).first()[0] or 0
-    # At most SPELLINGS entries can each have more than this share of the total.
-    found = counts.where(F.col("toxic") + F.col("ordinary") > total // SPELLINGS).toPandas().sort_values("spelling")
-    if not found["toxic"].any() or not found["ordinary"].any():
-        raise ValueError("both classes need labelled text")
-    spellings = found["spelling"].to_numpy()
-    beginnings, begins = np.unique(found["beginning"].to_numpy(), return_inverse=True)
-    shared, continued = _corpus_counts(corpus, spellings, beginnings)
-    common = shared / np.maximum(continued, 1)[begins]
-    probability = []
-    for name in ("toxic", "ordinary"):
-        count = found[name].to_numpy(dtype=float)
-        all_counts = np.bincount(begins, weights=count)
-        freed = np.where(all_counts > 0, np.bincount(begins, weights=np.minimum(count, DISCOUNT)) / np.maximum(all_counts, 1), 1)
-        probability.append(np.maximum(count - DISCOUNT, 0) / np.maximum(all_counts, 1)[begins] + freed[begins] * common)
-    model = ToxicityModel(spellings, np.log(probability[0] / probability[1]))
-    held = chosen.where("apart").select(F.struct("toxic", "weight").alias("doc_id"), "text")
+    counts = stored(counts, "class-counts")
+    corpus = docs.select(F.col("text").cast("string"), F.lit(0)).mapInArrow(_count_texts, "word long, toxic long, ordinary long")
+    corpus = stored(corpus.groupBy("word").agg(F.sum("ordinary").alias("texts")), "corpus-counts")
+    of = lambda name: (F.sum(name), F.sum(F.least(F.col(name), F.lit(DISCOUNT))))
+    toxic, toxic_freed, ordinary, ordinary_freed = counts.agg(*of("toxic"), *of("ordinary")).first()
+    if not toxic or not ordinary:
+        return None
+    shared = F.col("texts") / (corpus.agg(F.sum("texts")).first()[0] or 1)
+    likelihood = lambda name, total, freed: (F.greatest(F.col(name) - DISCOUNT, F.lit(0.0)) + freed * shared) / total
+    ratio = F.log(likelihood("toxic", toxic, toxic_freed) / likelihood("ordinary", ordinary, ordinary_freed))
+    known = counts.join(corpus, "word").select("word", (ratio - MARGIN).alias("evidence")).where("evidence > 0").orderBy("word")
+    known = known.toPandas()  # at most the words of the sample
+    model = ToxicityModel(known["word"].to_numpy(), known["evidence"].to_numpy(), 1.0, 0.0)
+    held = chosen.where("apart").select(F.struct("label", "weight").alias("doc_id"), "text")
     held = score_toxicity(held, model, raw=True).select("doc_id.*", "score").toPandas()  # bounded by the sample
-    slope, offset = _fit_curve(*(held[name].to_numpy(dtype=float) for name in ("score", "toxic", "weight")))
-    return ToxicityModel(model.spellings, model.ratio, slope, offset)
+    slope, offset = fit_curve(*(held[name].to_numpy(dtype=float) for name in ("score", "label", "weight")))
+    return ToxicityModel(model.words, model.evidence, max(slope, 0.0), offset)
 
 
-def score_toxicity(docs: DataFrame, model: ToxicityModel, raw: bool = False) -> DataFrame:
+def score_toxicity(docs: DataFrame, model: ToxicityModel | None, raw: bool = False) -> DataFrame:
     """``doc_id`` and ``score`` (0 to 1) of each row; a null text or one without words is like one of ordinary words.
 
-    With ``raw``, the score is the normalised sum of log-likelihood ratios.
+    With ``raw``, the score is the evidence for each word of the text. Without a model it is 0.5.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)  # bounded by SPELLINGS
+    shared = docs.sparkSession.sparkContext.broadcast(model)  # at most the words of the sample
     return docs.select("doc_id", F.col("text").cast("string")).mapInArrow(
         lambda batches: _score(batches, shared.value, raw),
         f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, score double",
     )
 
 
-def _spell(part: Slice, words: Words, sample: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For each letter, and the end, of the words at ``sample``: word number, key of the spelling so far, key of its beginning."""
-    start, size = words.start[sample], words.end[sample] - words.start[sample]
-    at = np.cumsum(size + ORDER) - (size + ORDER)
-    stream = np.zeros(int((size + ORDER).sum()), dtype=np.uint8)  # zeros stand before each word
-    stream[ragged(at + ORDER - 1, size)] = _LETTERS[part.data[ragged(start, size)]]
-    stream[at + ORDER - 1 + size] = 1
-    symbols = _SYMBOLS[stream]
-    place = ragged(at, size + 1)
-    return (
-        np.repeat(np.arange(len(sample)), size + 1),
-        run_keys(symbols, ORDER)[place].view(np.int64),
-        run_keys(symbols, ORDER - 1)[place].view(np.int64),
-    )
-
-
-def _texts_of_words(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """A place of each different word; then which word and row belong together, once for each text."""
-    keys, sample, which = np.unique(words.key, return_index=True, return_inverse=True)
-    both = np.unique(words.row * np.int64(len(keys) or 1) + which)
-    return sample, which, both % (len(keys) or 1), both // (len(keys) or 1)
-
-
-def _count_by_class(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _count_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """In how many texts labelled 1 and 0 each word occurs."""
     for batch in batches:
-        toxic = batch.column(0).to_numpy()
-        for part in slices(batch.column(1), _SLICE):
+        label = batch.column(1).to_numpy()
+        for part in slices(batch.column(0), _SLICE):
             words = split_words(part, gaps=PUNCTUATION)
-            sample, _, word, row = _texts_of_words(words)
-            label = toxic[part.first_row + row]
-            owner, spelling, beginning = _spell(part, words, sample)
-            keys, first, which = np.unique(spelling, return_index=True, return_inverse=True)
-            counts = [
-                np.bincount(which, weights=np.bincount(word[label == value], minlength=len(sample))[owner], minlength=len(keys))
-                for value in (1, 0)
-            ]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(keys), pa.array(beginning[first]), *(pa.array(count.astype(np.int64)) for count in counts)],
-                ["spelling", "beginning", "toxic", "ordinary"],
-            )
-
-
-def _corpus_counts(corpus: DataFrame, spellings: np.ndarray, beginnings: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """How often texts of the corpus have words with each spelling, and with each beginning."""
-    known = corpus.sparkSession.sparkContext.broadcast((spellings, beginnings))
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = [np.zeros(len(keys)) for keys in known.value]
-        for batch in batches:
-            for part in slices(batch.column(0), _SLICE):
-                words = split_words(part, gaps=PUNCTUATION)
-                sample, _, word, _ = _texts_of_words(words)
-                owner, *found = _spell(part, words, sample)
-                texts = np.bincount(word, minlength=len(sample))[owner]
-                for total, keys, own in zip(totals, known.value, found, strict=True):
-                    at, seen = _find(keys, own)
-                    total += np.bincount(at[seen], weights=texts[seen], minlength=len(total))
-        for kind, total in enumerate(totals):
-            at = np.flatnonzero(total)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.full(len(at), kind, dtype=np.int32)), pa.array(at), pa.array(total[at].astype(np.int64))],
-                ["kind", "at", "n"],
-            )
-
-    counts = corpus.select(F.col("text").cast("string")).mapInArrow(count, "kind int, at long, n long")
-    counts = counts.groupBy("kind", "at").agg(F.sum("n").alias("n")).toPandas()  # bounded by SPELLINGS
-    totals = []
-    for kind, keys in enumerate((spellings, beginnings)):
-        own, total = counts[counts["kind"] == kind], np.full(len(keys), 1.0)
-        total[own["at"].to_numpy(dtype=np.int64)] = own["n"].to_numpy()
-        totals.append(total)
-    return totals[0], totals[1]
-
-
-def _find(known: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Where keys stand in the sorted ``known``, and whether they do."""
-    at = np.minimum(np.searchsorted(known, keys), len(known) - 1)
-    return at, known[at] == keys
-
-
-def _score(batches: Iterator[pa.RecordBatch], model: ToxicityModel, raw: bool) -> Iterator[pa.RecordBatch]:
+            keys, which = np.unique(words.key, return_inverse=True)
+            once = np.unique(words.row * np.int64(len(keys) + 1) + which)
+            row, word = np.divmod(once, len(keys) + 1)
+            toxic = label[part.first_row + row] == 1
+            counts = (np.bincount(word[own], minlength=len(keys)) for own in (toxic, ~toxic))
+            yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), *(pa.array(count.astype(np.int64)) for count in counts)], ["word", "toxic", "ordinary"])
+
+
+def _score(batches: Iterator[pa.RecordBatch], model: ToxicityModel | None, raw: bool) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part in slices(batch.column(1), _SLICE):
             rows = len(part.offsets) - 1
-            words = split_words(part, gaps=PUNCTUATION)
-            _, sample, which = np.unique(words.key, return_index=True, return_inverse=True)
-            owner, spelling, _ = _spell(part, words, sample)
-            at, seen = _find(model.spellings, spelling)
-            ratio = np.where(seen, model.ratio[at], 0)
-            evidence = np.maximum(np.bincount(owner, weights=ratio, minlength=len(sample)) - MARGIN, 0)
-            length = np.maximum(np.bincount(words.row, minlength=rows), 1)
-            score = np.bincount(words.row, weights=evidence[which], minlength=rows) / np.sqrt(length)
-            if not raw:
-                score = 1 / (1 + np.exp(-np.clip(model.slope * score + model.offset, -500, 500)))
-            yield pa.RecordBatch.from_arrays([batch.column(0).slice(part.first_row, rows), pa.array(score)], ["doc_id", "score"])
-
-
-def _fit_curve(x: np.ndarray, label: np.ndarray, weight: np.ndarray) -> tuple[float, float]:
-    """Slope and offset of a logistic curve, by Newton steps with a small ridge."""
-    if not len(x) or label.min() == label.max():
-        return 1.0, -MARGIN
-    scale = x.std() or 1
-    design, found = np.stack([x / scale, np.ones(len(x))], axis=1), np.zeros(2)
-    for _ in range(50):
-        p = 1 / (1 + np.exp(-np.clip(design @ found, -30, 30)))
-        step = np.linalg.solve(
-            (design * (weight * p * (1 - p))[:, None]).T @ design + 1e-2 * np.eye(2),
-            design.T @ (weight * (label - p)) - 1e-2 * found,
-        )
-        found += np.clip(step, -5, 5)
-        if np.abs(step).max() < 1e-8:
-            break
-    return float(found[0] / scale), float(found[1])
+            score = np.full(rows, 0.5)
+            if model is not None:
+                words = split_words(part, gaps=PUNCTUATION)
+                evidence = np.zeros(len(words.key))
+                if len(model.words):
+                    key = words.key.view(np.int64)
+                    at = np.minimum(np.searchsorted(model.words, key), len(model.words) - 1)
+                    evidence = np.where(model.words[at] == key, model.evidence[at], 0)
+                score = np.bincount(words.row, weights=evidence, minlength=rows) / (np.bincount(words.row, minlength=rows) + ENDING)
+                if not raw:
+                    score = 1 / (1 + np.exp(-np.clip(model.slope * score + model.offset, -500, 500)))
+            yield pa.RecordBatch.from_arrays([batch.column(0)[part.first_row : part.first_row + rows], pa.array(score)], ["doc_id", "score"])
