@@ -13,32 +13,38 @@ from zonefare.llm.queries import TOXIC, encode_documents, learn_toxicity, table
 from zonefare.llm.tables import stored
 
 
+def without(docs: DataFrame, found: DataFrame) -> DataFrame:
+    """``docs`` but for those whose ``doc_id`` was found, with the same columns in the same order."""
+    names = [f"d.`{name.replace('`', '``')}`" for name in docs.columns]
+    return docs.alias("d").join(found.select("doc_id").distinct(), "doc_id", "left_anti").select(*names)
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents whose toxicity score is below the limit."""
     scores = toxicity.score_toxicity(docs, learn_toxicity(docs, table(spark, folder, "labels")))
-    return docs.join(scores.where(f"score >= {TOXIC}").select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+    return without(docs, scores.where(f"score >= {TOXIC}"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each group of near-duplicates."""
     groups = near_duplicates.near_duplicate_groups(docs)
-    return docs.join(groups.where("not kept").select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+    return without(docs, groups.where("not kept"))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that contain no benchmark item."""
     leaks = decontamination.benchmark_leaks(docs, table(spark, folder, "benchmark"))
-    return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
+    return without(docs, leaks)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents as often as the sources' target weights ask."""
-    return mixing.mix_sources(docs).select(*docs.columns)
+    """Documents as often as the sources' target weights ask, dealt to shards and shuffled."""
+    return mixing.mix_sources(docs, added=())
 
 
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Token files; returns each document's place in them."""
-    return encode_documents(docs)
+    """Token files in the order of the mix; returns each document's place in them."""
+    return encode_documents(docs, keep_order=True)
 
 
 STAGES = [
