@@ -8,7 +8,7 @@ import math
 import duckdb
 import pandas as pd
 
-TABLES = ["trips_2023_01", "trips_2023_02", "trips_2023_03", "taxi_zones", "zone_scenarios", "segment_scenarios"]
+TABLES = ["trips_2023_01", "trips_2023_02", "trips_2023_03", "taxi_zones", "zone_scenarios", "segment_scenarios", "stand_trips"]
 
 
 def duck(folder: str) -> duckdb.DuckDBPyConnection:

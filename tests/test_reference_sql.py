@@ -55,6 +55,9 @@ CASES = [
     ("ingest_month_incremental", sql.CLEAN_TRIPS_WITH_SOURCE_SQL),
     ("upsert_panel_with_late_rows", sql.PANEL_SQL),
     ("resume_pricing_run", sql.RESUME_RUN_SQL),
+    ("taxi_idle_time", sql.TAXI_IDLE_TIME_SQL),
+    ("trips_in_progress", sql.TRIPS_IN_PROGRESS_SQL),
+    ("surge_spells", sql.SURGE_SPELLS_SQL),
 ]
 
 

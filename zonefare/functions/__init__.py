@@ -6,7 +6,7 @@ from zonefare.functions.columns import (
     hour_bucket,
     nan_to_null,
 )
-from zonefare.functions.quantiles import approx_quantiles, exact_quantiles
+from zonefare.functions.quantiles import approx_quantiles, exact_quantiles, grouped_medians
 
 __all__ = [
     "duration_minutes",
@@ -15,4 +15,5 @@ __all__ = [
     "nan_to_null",
     "approx_quantiles",
     "exact_quantiles",
+    "grouped_medians",
 ]

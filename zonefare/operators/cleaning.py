@@ -73,14 +73,16 @@ def add_unit_price(df: DataFrame) -> DataFrame:
     return df.withColumn("fare_per_mile", F.try_divide(F.col("fare_amount"), F.col("trip_distance")))
 
 
-def add_calendar_features(df: DataFrame, cfg: StudyConfig = DEFAULT, ts: str = "tpep_pickup_datetime") -> DataFrame:
-    """Hour bucket, hour of day, weekday (Monday 0) and weekend and rush flags."""
+def add_calendar_features(
+    df: DataFrame, cfg: StudyConfig = DEFAULT, ts: str = "tpep_pickup_datetime", bucket: bool = True
+) -> DataFrame:
+    """Hour of day, weekday (Monday 0) and weekend and rush flags, after the hour ``bucket`` unless ``df`` has it."""
     t = F.col(ts)
     hour = F.hour(t)
     weekday = F.weekday(t)
     return df.select(
         "*",
-        hour_bucket(t).alias("pickup_hour"),
+        *([hour_bucket(t).alias("pickup_hour")] if bucket else []),
         hour.alias("hour"),
         weekday.alias("day_of_week"),
         weekday.isin(*cfg.weekend_days).cast("int").alias("is_weekend"),

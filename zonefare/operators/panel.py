@@ -1,17 +1,18 @@
 """The hour-by-zone demand panel: one row per (pickup_hour, PULocationID) with trips.
 
-Clean trips are shuffled once on the panel key and sorted by price within each
-cell. Every statistic, the exact median included, then comes from one pass over the
-sorted rows, which spill to disk if a cell is large. A cell holds the trips of one
-zone in one hour.
+Trips are counted and summed per cell and price before they are shuffled, and so a busy
+cell is spread over many tasks. Every statistic, the exact median included, then comes from
+these sums.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from zonefare.config import DEFAULT, StudyConfig
+from zonefare.functions.quantiles import grouped_medians
+from zonefare.operators.cleaning import add_calendar_features
 
 PANEL_KEY = ["pickup_hour", "PULocationID"]
 
@@ -22,37 +23,20 @@ PANEL_COLUMNS = [
 ]
 
 
-def _share(code: int):
-    # A null or other code stays in the denominator, so it counts as 0 here.
-    return F.avg(F.when(F.col("payment_type") == code, 1.0).otherwise(0.0))
-
-
 def hourly_zone_panel(clean: DataFrame, cfg: StudyConfig = DEFAULT) -> DataFrame:
     """Aggregate clean trips into the panel (see module doc)."""
-    cell = Window.partitionBy(*PANEL_KEY)
-    ranked = clean.withColumn("_rank", F.row_number().over(cell.orderBy("fare_per_mile"))).withColumn(
-        "_trips", F.count(F.lit(1)).over(cell)
-    )
-    # Of n trips, rank (n + 1) / 2 is in the middle, or ranks n / 2 and n / 2 + 1 are.
-    middle = F.abs(2 * F.col("_rank") - F.col("_trips") - 1) <= 1
-    middle_price = F.when(middle, F.col("fare_per_mile"))
+    paid = lambda code: F.when(F.col("payment_type") == code, 1).otherwise(0)  # null or another code stays in the denominator
     has_payment = "payment_type" in clean.columns
-    shares = (
-        [_share(cfg.cash_code), _share(cfg.card_code)] if has_payment else [F.lit(None).cast("double")] * 2
+    cells = grouped_medians(
+        clean, PANEL_KEY, "fare_per_mile", "median_fare_per_mile", "trips",
+        price=F.col("fare_per_mile"), distance=F.col("trip_distance"), duration=F.col("trip_duration_min"),
+        cash=paid(cfg.cash_code) if has_payment else F.lit(None).cast("int"),
+        card=paid(cfg.card_code) if has_payment else F.lit(None).cast("int"),
     )
-    cells = ranked.groupBy(*PANEL_KEY).agg(
-        F.avg("fare_per_mile").alias("avg_fare_per_mile"),
-        F.avg(middle_price).alias("median_fare_per_mile"),
-        F.avg("trip_distance").alias("avg_distance"),
-        F.avg("trip_duration_min").alias("avg_duration_min"),
-        # Fixed by pickup_hour, so min is exact and stable.
-        F.min("hour").alias("hour"),
-        F.min("day_of_week").alias("day_of_week"),
-        F.min("is_weekend").alias("is_weekend"),
-        F.min("rush_hour").alias("rush_hour"),
-        F.count(F.lit(1)).alias("trips"),
-        shares[0].alias("share_cash"),
-        shares[1].alias("share_card"),
+    each = lambda name: F.col(name) / F.col("trips")
+    cells = add_calendar_features(cells, cfg, "pickup_hour", bucket=False).select(
+        "*", each("price").alias("avg_fare_per_mile"), each("distance").alias("avg_distance"), each("duration").alias("avg_duration_min"),
+        each("cash").alias("share_cash"), each("card").alias("share_card"),
     )
     cells = cells.withColumn("low_trips_flag", (F.col("trips") < cfg.low_volume_trips).cast("int"))
     return cells.select(*PANEL_COLUMNS)

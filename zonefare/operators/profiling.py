@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from zonefare.config import DEFAULT, StudyConfig
 from zonefare.functions.columns import month_start
-from zonefare.functions.quantiles import exact_quantiles
+from zonefare.functions.quantiles import exact_quantiles, grouped_medians
 
 QUARTILES = [0.25, 0.5, 0.75]
 
@@ -134,13 +134,8 @@ def zone_monthly_volume(clean: DataFrame) -> DataFrame:
 def zone_price_profile(clean: DataFrame, cfg: StudyConfig = DEFAULT) -> DataFrame:
     """Trips, mean and exact median fare per mile by zone and hour of day."""
     keys = ["PULocationID", "hour"]
-    stats = clean.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("trips"), F.avg("fare_per_mile").alias("avg_fare_per_mile")
-    )
-    med = exact_quantiles(
-        clean, "fare_per_mile", [0.5], ["median_fare_per_mile"], keys=keys,
-    )
-    return stats.join(med, keys, "left").select(*keys, "trips", "avg_fare_per_mile", "median_fare_per_mile")
+    found = grouped_medians(clean, keys, "fare_per_mile", "median_fare_per_mile", "trips", price=F.col("fare_per_mile"))
+    return found.select(*keys, "trips", (F.col("price") / F.col("trips")).alias("avg_fare_per_mile"), "median_fare_per_mile")
 
 
 def payment_mix_by_zone(clean: DataFrame, cfg: StudyConfig = DEFAULT) -> DataFrame:

@@ -8,14 +8,18 @@ tables write them below a fresh folder of the session's checkpoint root.
 
 from __future__ import annotations
 
-from datetime import datetime
+import logging
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from zonefare.config import DEFAULT
 from zonefare.functions.quantiles import approx_quantiles
-from zonefare.operators import cleaning, demand_models, elasticity, evaluation, features, policy, profiling, scenarios, supply
+from zonefare.operators import (
+    cleaning, demand_models, demand_shifts, elasticity, evaluation, features, flows, occupancy, policy, price_sketches, profiling, scenarios, supply,
+    uplift,
+)
 from zonefare.plans import jobs
 from zonefare.plans.study import Study, StudyInputs
 from zonefare.session import fresh_run_dir
@@ -24,6 +28,17 @@ from zonefare.sources.trips import schema_drift_report as _drift
 from zonefare.streaming import trips_stream
 
 
+log = logging.getLogger("zonefare")
+
+
+def _store_report(report: DataFrame, label: str) -> None:
+    """Store a fit report of one row, and log where it is and what it says."""
+    path = f"{fresh_run_dir(report.sparkSession, label)}/fit_report"
+    write_table(report, path)
+    row = report.first()
+    log.log(logging.INFO if row["converged"] else logging.WARNING, "fit report in %s: %s", path, row.asDict())
+
+
 def _study(spark: SparkSession, folder: str, **kw) -> Study:
     return Study.from_folder(spark, folder, **kw)
 
@@ -105,6 +120,38 @@ def zone_hour_supply_balance(spark: SparkSession, folder: str) -> DataFrame:
     return supply.zone_hour_supply_balance(_study_with_stands(spark, folder).clean)
 
 
+def taxi_idle_time(spark: SparkSession, folder: str) -> DataFrame:
+    """Minutes since a taxi was last set down in a zone, at each pickup there: how long free taxis wait."""
+    return occupancy.taxi_idle_time(_study_with_stands(spark, folder).clean)
+
+
+def trips_in_progress(spark: SparkSession, folder: str) -> DataFrame:
+    """Taxis occupied at the same time in each hour, to size the fleet."""
+    return occupancy.trips_in_progress(_study_with_stands(spark, folder).clean)
+
+
+def zone_flow_ranking(spark: SparkSession, folder: str) -> DataFrame:
+    """Zones by where taxis end up after many trips in a row."""
+    ranked, settled, rounds = flows.zone_flow_ranking(_study_with_stands(spark, folder).clean)
+    _store_report(demand_models.fit_report(spark, "zone_flow", settled, rounds), "zone-flow")
+    return ranked
+
+
+def demand_change_points(spark: SparkSession, folder: str) -> DataFrame:
+    """Dates on which a zone's share of the city's trips moved to a new level."""
+    study = _study_with_stands(spark, folder)
+    return demand_shifts.demand_change_points(study.clean, study.cfg)
+
+
+def stored_price_sketches(
+    spark: SparkSession, folder: str, first: date = date(2023, 2, 15), last: date = date(2023, 3, 14)
+) -> DataFrame:
+    """Store a price summary per zone and day, and answer the period from ``first`` to ``last`` from these alone."""
+    table = f"{fresh_run_dir(spark, 'price-sketches')}/daily_prices"
+    write_table(price_sketches.daily_price_sketches(_study_with_stands(spark, folder).valid).repartition("date"), table, partition_by=["date"])
+    return price_sketches.typical_prices(read_table(spark, table), first, last)
+
+
 # Panel -----------------------------------------------------------------------
 def build_hourly_zone_panel(spark: SparkSession, folder: str) -> DataFrame:
     out = fresh_run_dir(spark, "panel")
@@ -156,6 +203,12 @@ def zone_active_hours(spark: SparkSession, folder: str) -> DataFrame:
     return profiling.zone_active_hours(_study(spark, folder).panel)
 
 
+def surge_spells(spark: SparkSession, folder: str) -> DataFrame:
+    """Unbroken spells of busy hours of every zone, with their trips and prices."""
+    study = _study_with_stands(spark, folder)
+    return demand_shifts.surge_spells(study.panel, study.cfg)
+
+
 def explore_panel(spark: SparkSession, folder: str) -> DataFrame:
     """The exploratory views stacked in one long table: view, key, value."""
     study = _study(spark, folder)
@@ -236,7 +289,7 @@ def negbin_price_coefficient(spark: SparkSession, folder: str) -> DataFrame:
     """The price coefficient; convergence and aliased terms are reported in a table of their own."""
     fit = _study(spark, folder).negbin.fit
     report = demand_models.fit_report(spark, "negbin_zonehour_fe", fit.converged, fit.iterations, fit.aliased)
-    write_table(report, f"{fresh_run_dir(spark, 'negbin')}/fit_report")
+    _store_report(report, "negbin")
     return spark.createDataFrame(
         [(fit.coefficient("log_price_zh"), fit.n_rows)], "coef_log_price_zh double, train_rows long"
     )
@@ -300,7 +353,7 @@ def zone_hour_elasticity_fit(spark: SparkSession, folder: str) -> DataFrame:
     study = _study_with_stands(spark, folder)
     fitted, converged = elasticity.fit_zone_hour_elasticity(study.train, study.poisson, study.cfg)
     report = demand_models.fit_report(spark, "zone_hour_elasticity", converged)
-    write_table(report, f"{fresh_run_dir(spark, 'elasticity')}/fit_report")
+    _store_report(report, "elasticity")
     place = F.row_number().over(Window.partitionBy("PULocationID", "rush_seg").orderBy("hour")) - 1
     return fitted.select(
         F.col("PULocationID").cast("long").alias("LocationID"), "hour", "rush_seg", place.alias("eps_idx"), "eps", "train_cells"
@@ -313,7 +366,10 @@ def cell_recommendations(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def zone_pricing_policy(spark: SparkSession, folder: str) -> DataFrame:
-    return _study(spark, folder).zone_policy
+    """Store the zone policy as one file in descending order of trips, a row for each zone, and read it back."""
+    table = f"{fresh_run_dir(spark, 'zone-policy')}/zone_policy"
+    write_table(_study(spark, folder).zone_policy.coalesce(1).sortWithinPartitions(F.desc("total_trips"), "PULocationID"), table)
+    return read_table(spark, table)
 
 
 def top_policy_zones(spark: SparkSession, folder: str) -> DataFrame:
@@ -354,6 +410,11 @@ def total_worst_case_uplift(spark: SparkSession, folder: str) -> DataFrame:
     return policy.total_uplift(_study(spark, folder).revenue)
 
 
+def uplift_interval(spark: SparkSession, folder: str) -> DataFrame:
+    """A 95% interval for the estimated uplift of every recommended zone and of the whole city."""
+    return uplift.uplift_interval(_study_with_stands(spark, folder).revenue)
+
+
 def policy_backtest(spark: SparkSession, folder: str) -> DataFrame:
     """The policy known at the end of February, scored on March cells, beside the retrospective estimate."""
     study = _study_with_stands(spark, folder)

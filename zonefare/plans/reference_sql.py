@@ -479,3 +479,55 @@ UNION ALL SELECT 'pricing_policy_segments', (SELECT count(*) FROM seg_policy)
 UNION ALL SELECT 'pricing_policy_granular', (SELECT count(*) FROM scoreable)
 UNION ALL SELECT 'pricing_policy_zone_agg', (SELECT count(*) FROM zone_pol)
 UNION ALL SELECT 'pricing_policy_sim_segment', (SELECT count(*) FROM seg_curves)"""
+
+
+def _with_stands(ctes: str) -> str:
+    """The same stages over the monthly trips and those from taxi stands."""
+    return ctes.replace("),\nraw AS (", "    UNION ALL BY NAME SELECT *, 'stand_trips' AS source_table FROM stand_trips\n),\nraw AS (", 1)
+
+
+TAXI_IDLE_TIME_SQL = f"""WITH {_with_stands(_CLEAN)},
+dropoffs AS (SELECT DOLocationID AS zone, dropoff_datetime AS moment FROM clean WHERE DOLocationID IS NOT NULL),
+matched AS (
+    SELECT c.pickup_hour, c.PULocationID, (epoch_us(c.pickup_datetime) - epoch_us(d.moment)) / 6e7 AS idle
+    FROM clean c ASOF LEFT JOIN dropoffs d ON c.PULocationID = d.zone AND c.pickup_datetime >= d.moment
+)
+SELECT pickup_hour, PULocationID, count(*) AS trips, count(idle) AS matched_trips,
+    avg(idle) AS avg_idle_min, quantile_cont(idle, 0.5) AS median_idle_min
+FROM matched GROUP BY ALL"""
+
+TRIPS_IN_PROGRESS_SQL = f"""WITH {_with_stands(_CLEAN)},
+hours AS (
+    SELECT unnest(generate_series(min(date_trunc('hour', pickup_datetime)), max(dropoff_datetime), INTERVAL 1 HOUR)) AS hour_start FROM clean
+),
+moments AS (
+    SELECT pickup_datetime AS moment FROM clean UNION SELECT dropoff_datetime FROM clean UNION SELECT hour_start FROM hours
+),
+begun AS (SELECT pickup_datetime AS moment, row_number() OVER (ORDER BY pickup_datetime) AS n FROM clean),
+ended AS (SELECT dropoff_datetime AS moment, row_number() OVER (ORDER BY dropoff_datetime) AS n FROM clean),
+last_begun AS (SELECT moment, max(n) AS n FROM begun GROUP BY moment),
+last_ended AS (SELECT moment, max(n) AS n FROM ended GROUP BY moment),
+running AS (
+    SELECT m.moment, date_trunc('hour', m.moment) AS hour_start, coalesce(b.n, 0) - coalesce(e.n, 0) AS trips
+    FROM moments m ASOF LEFT JOIN last_begun b ON m.moment >= b.moment ASOF LEFT JOIN last_ended e ON m.moment >= e.moment
+),
+shared AS (
+    SELECT h.hour_start, sum(epoch_us(least(dropoff_datetime, h.hour_start + INTERVAL 1 HOUR)) - epoch_us(greatest(pickup_datetime, h.hour_start))) / 3.6e9 AS avg_trips
+    FROM clean c JOIN hours h ON pickup_datetime < h.hour_start + INTERVAL 1 HOUR AND dropoff_datetime > h.hour_start
+    GROUP BY h.hour_start
+)
+SELECT r.hour_start, max(trips) AS peak_trips, arg_min(moment, (-trips, moment)) AS peak_at, any_value(avg_trips) AS avg_trips
+FROM running r JOIN shared o ON r.hour_start = o.hour_start GROUP BY r.hour_start"""
+
+SURGE_SPELLS_SQL = f"""WITH {_with_stands(_PANEL)},
+busy AS (
+    SELECT * FROM (SELECT *, sum(trips) OVER (PARTITION BY PULocationID) AS total FROM panel) WHERE 1440 * trips >= total
+),
+marked AS (
+    SELECT *, CASE WHEN lag(pickup_hour) OVER (PARTITION BY PULocationID ORDER BY pickup_hour) = pickup_hour - INTERVAL 1 HOUR THEN 0 ELSE 1 END AS opens
+    FROM busy
+),
+numbered AS (SELECT *, sum(opens) OVER (PARTITION BY PULocationID ORDER BY pickup_hour) AS spell FROM marked)
+SELECT PULocationID, min(pickup_hour) AS spell_start, CAST(count(*) AS INTEGER) AS spell_hours, CAST(sum(trips) AS BIGINT) AS trips,
+    max(trips) AS peak_trips, sum(avg_fare_per_mile * trips) / sum(trips) AS avg_fare_per_mile
+FROM numbered GROUP BY PULocationID, spell"""

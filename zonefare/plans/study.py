@@ -9,7 +9,7 @@
 Trip-sized stages stay lazy: they are scanned where they are used, with
 filters and column pruning pushed to Parquet. Panel-sized stages that feed
 several branches (``stored_panel``, the model features) are small, so they are
-checkpointed to the cluster's shared checkpoint folder once; that cuts their
+written to the cluster's shared checkpoint folder once; that cuts their
 lineage and survives the loss of an executor.
 """
 
@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from zonefare.config import DEFAULT, StudyConfig
 from zonefare.operators import cleaning, demand_models, features, panel, policy, scenarios, tiers
-from zonefare.session import ensure_checkpoint_dir
+from zonefare.session import ensure_checkpoint_dir, stored
 from zonefare.sources.trips import TripSource, monthly_sources, read_monthly_trips
 
 
@@ -126,12 +126,12 @@ class Study:
     @cached_property
     def stored_panel(self) -> DataFrame:
         """The panel computed once, for results that read it several times."""
-        return self.panel if self._panel_table is not None else self.panel.checkpoint()
+        return self.panel if self._panel_table is not None else stored(self.panel, "panel")
 
     # Features ------------------------------------------------------------
     @cached_property
     def features(self) -> DataFrame:
-        return features.model_input_features(self.stored_panel, self.cfg, self.min_train_trips).checkpoint()
+        return stored(features.model_input_features(self.stored_panel, self.cfg, self.min_train_trips), "features")
 
     @cached_property
     def train(self) -> DataFrame:
@@ -157,7 +157,7 @@ class Study:
     @cached_property
     def segment_policy(self) -> DataFrame:
         factors = scenarios.robust_factors(self.segment_scenarios, ["zone_seg", "rush_seg"], self.cfg)
-        return factors.drop("n_scenarios").checkpoint()
+        return stored(factors.drop("n_scenarios"), "segment-policy")
 
     @cached_property
     def zone_factors(self) -> DataFrame:
@@ -166,7 +166,7 @@ class Study:
 
     @cached_property
     def cells(self) -> DataFrame:
-        return policy.cell_recommendations(self.scoreable, self.tiers, self.segment_policy, self.cfg).checkpoint()
+        return stored(policy.cell_recommendations(self.scoreable, self.tiers, self.segment_policy, self.cfg), "cells")
 
     @cached_property
     def zone_policy(self) -> DataFrame:
