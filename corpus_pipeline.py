@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from zonefare.llm import decontamination, mixing, near_duplicates, toxicity
 from zonefare.llm.queries import TOXIC, encode_documents, learn_toxicity, table
-from zonefare.llm.tables import stored
+from zonefare.session import stored
 
 
 def without(docs: DataFrame, found: DataFrame) -> DataFrame:
