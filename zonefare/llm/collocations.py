@@ -21,14 +21,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from zonefare.llm.tables import stored
+from zonefare.session import stored
 from zonefare.llm.words import Slice, Words, mix, ragged, slices, split_words
 
 MOST_WORDS = 4
 BITS = 1 << 27  # of the bitmap of frequent pairs, 16 MB
 NO_LANGUAGE = "und"
 _CHUNK = 1 << 15  # bits in a row while the bitmap is built
-_SLICE = 4 << 20
+_SLICE = 2 << 20
 _COLUMNS = [f"w{n + 1}" for n in range(MOST_WORDS)]
 
 _ENDS = np.zeros(256, dtype=bool)  # characters that end a piece

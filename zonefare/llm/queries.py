@@ -11,8 +11,7 @@ from zonefare.llm import (
     collocations, decontamination, language, line_spread, mixing, near_duplicates, passages, quality, secrets, spots, token_alignment, token_files,
     toxicity,
 )
-from zonefare.llm.tables import stored
-from zonefare.session import fresh_run_dir
+from zonefare.session import fresh_run_dir, stored
 
 TOKENIZER = "word_bpe_49k.json"
 END_OF_DOCUMENT = 2

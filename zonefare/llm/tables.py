@@ -1,22 +1,11 @@
-"""Intermediate results and components, kept where every executor can read them."""
+"""Connected components of links, with every step kept where all executors can read it."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from zonefare.session import fresh_run_dir
-
-
-def stored(df: DataFrame, label: str) -> DataFrame:
-    """Write ``df`` below the session's checkpoint folder and read it back.
-
-    Later steps start from the files, so a lost executor costs its own tasks only.
-    """
-    spark = df.sparkSession
-    path = fresh_run_dir(spark, label)
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+from zonefare.session import stored
 
 
 def connected_components(links: DataFrame) -> DataFrame:
