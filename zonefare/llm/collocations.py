@@ -6,10 +6,10 @@ columns then sums their shorter prefixes, so the counts of all words, pairs and
 and the number of words of a language, come from the same rows, and no phrase length is
 exploded on its own.
 
-Most windows occur once. A first pass therefore marks the neighbouring words that can
-occur often enough, in a bitmap of fixed size, and a window is padded from the first pair
-that is not marked: a phrase with a rare pair is itself rare. Marks of different pairs may
-fall together; such windows are merely longer than needed, and no count changes.
+Most windows occur once. Two passes before therefore mark the pairs, and then the triples of marked pairs, that
+occur often enough, each in a bitmap of fixed size. A window is padded from the first word with which it would
+hold an unmarked one: a phrase with a rare part is itself rare. Marks of different parts may fall together;
+such windows are merely longer than needed, and no count changes.
 """
 
 from __future__ import annotations
@@ -22,10 +22,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from zonefare.session import stored
-from zonefare.llm.words import Slice, Words, mix, ragged, slices, split_words
+from zonefare.llm.words import Slice, Words, ragged, run_keys, slices, split_words
 
 MOST_WORDS = 4
-BITS = 1 << 27  # of the bitmap of frequent pairs, 16 MB
+BITS = 1 << 27  # of each bitmap, 16 MB
 NO_LANGUAGE = "und"
 _CHUNK = 1 << 15  # bits in a row while the bitmap is built
 _SLICE = 2 << 20
@@ -86,7 +86,10 @@ def collocations(docs: DataFrame, least: int = 30, most: int = 2000, keep_below:
 
 def phrase_counts(docs: DataFrame, least: int) -> DataFrame:
     """``lang``, ``words``, ``phrase`` and count ``a`` of all phrases with ``least`` occurrences; no words stand for the language's total."""
-    marks = docs.sparkSession.sparkContext.broadcast(frequent_pairs(docs, least))  # BITS / 8 bytes
+    known: list[np.ndarray] = []
+    for _ in range(2):  # pairs, then triples
+        known.append(frequent_runs(docs, least, known))
+    marks = docs.sparkSession.sparkContext.broadcast(known)  # BITS / 8 bytes each
     windows = docs.select(F.coalesce(F.col("lang").cast("string"), F.lit(NO_LANGUAGE)), F.col("text").cast("string")).mapInArrow(
         lambda batches: _count_windows(batches, marks.value), ", ".join(f"{name} string" for name in ["lang", *_COLUMNS]) + ", n long"
     )
@@ -98,12 +101,13 @@ def phrase_counts(docs: DataFrame, least: int) -> DataFrame:
     return whole.select("lang", words.alias("words"), F.array_join(words, " ").alias("phrase"), "a").where((F.col("a") >= least) | (F.size("words") == 0))
 
 
-def frequent_pairs(docs: DataFrame, least: int) -> np.ndarray:
-    """The bitmap, as bytes, in which every pair of neighbouring words with ``least`` occurrences is marked."""
-    pairs = docs.select(F.col("text").cast("string")).mapInArrow(_count_pairs, "pair long, n long")
-    slot = F.pmod("pair", F.lit(BITS))
+def frequent_runs(docs: DataFrame, least: int, shorter: list[np.ndarray]) -> np.ndarray:
+    """The bitmap, as bytes, that marks runs of words with ``least`` occurrences: pairs, or one word more for each bitmap in ``shorter``."""
+    known = docs.sparkSession.sparkContext.broadcast(shorter)  # BITS / 8 bytes each
+    runs = docs.select(F.col("text").cast("string")).mapInArrow(lambda batches: _count_runs(batches, known.value), "run long, n long")
+    slot = F.pmod("run", F.lit(BITS))
     rows = (
-        pairs.groupBy("pair").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
+        runs.groupBy("run").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
         .groupBy(F.floor(slot / _CHUNK).cast("int").alias("chunk")).agg(F.bitmap_construct_agg(slot % _CHUNK).alias("bits"))
         .collect()  # BITS / _CHUNK rows at most
     )
@@ -113,40 +117,41 @@ def frequent_pairs(docs: DataFrame, least: int) -> np.ndarray:
     return marks.ravel()
 
 
-def _words_and_pairs(part: Slice) -> tuple[Words, np.ndarray, np.ndarray]:
-    """Words of a slice, a key for each word and the next one, and whether both stand in one piece."""
+def _words_and_runs(part: Slice, marks: list[np.ndarray]) -> tuple[Words, list[np.ndarray]]:
+    """Words of a slice, and for runs of 2, 3, .. words from each place whether they can be frequent; the last length has no marks yet."""
     words = split_words(part, gaps=_GAPS)
-    if not len(words.key):
-        return words, words.key, np.zeros(0, dtype=bool)
     piece = np.cumsum(_ENDS[part.data])[words.start]
-    together = np.zeros(len(piece), dtype=bool)
-    together[:-1] = (piece[1:] == piece[:-1]) & (words.row[1:] == words.row[:-1])
-    return words, mix(words.key * np.uint64(3) + np.roll(words.key, -1)), together
+    runs = [(piece[1:] == piece[:-1]) & (words.row[1:] == words.row[:-1])]
+    for length, bits in enumerate(marks, 2):
+        slot = run_keys(words.key, length) & np.uint64(BITS - 1)
+        marked = (bits[slot >> np.uint64(3)] >> (slot & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
+        runs[-1] = runs[-1] & marked
+        runs.append(runs[-1][:-1] & runs[-1][1:])
+    return words, runs
 
 
-def _count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _count_runs(batches: Iterator[pa.RecordBatch], marks: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part in slices(batch.column(0), _SLICE):
-            _, pair, together = _words_and_pairs(part)
-            keys, counts = np.unique(pair[together], return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(counts.astype(np.int64))], ["pair", "n"])
+            words, runs = _words_and_runs(part, marks)
+            keys, counts = np.unique(run_keys(words.key, len(marks) + 2)[runs[-1]], return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(counts.astype(np.int64))], ["run", "n"])
 
 
-def _count_windows(batches: Iterator[pa.RecordBatch], marks: np.ndarray) -> Iterator[pa.RecordBatch]:
+def _count_windows(batches: Iterator[pa.RecordBatch], marks: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         languages = batch.column(0).dictionary_encode()
         language = languages.indices.to_numpy().astype(np.int64)
         for part in slices(batch.column(1), _SLICE):
-            words, pair, follows = _words_and_pairs(part)
-            if not len(pair):
+            words, runs = _words_and_runs(part, marks)
+            if not len(words.key):
                 continue
-            slot = pair & np.uint64(BITS - 1)
-            follows &= (marks[slot >> np.uint64(3)] >> (slot & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
             _, sample, word = np.unique(words.key, return_index=True, return_inverse=True)
-            columns, inside = [word + 1], np.ones(len(word), dtype=bool)  # 0 is a pad
-            for step in range(1, MOST_WORDS):
-                inside = inside & np.r_[follows[step - 1 :], np.zeros(step - 1, dtype=bool)]
-                columns.append(np.where(inside, np.roll(word, -step) + 1, 0))
+            columns = [word + 1]  # 0 is a pad
+            for step, inside in enumerate(runs, 1):
+                column = np.zeros(len(word), dtype=np.int64)
+                column[: len(inside)] = np.where(inside, word[step : step + len(inside)] + 1, 0)
+                columns.append(column)
             code = language[part.first_row + words.row]
             for column in columns:  # renumbered each time, so the codes stay small
                 code = np.unique(code * (len(sample) + 1) + column, return_inverse=True)[1]
