@@ -17,6 +17,7 @@ from tests.llm.rows import documents, odd_texts, prose
 from zonefare.llm import (
     decontamination, language, line_spread, mixing, near_duplicates, passages, secrets, spots, token_files, toxicity,
 )
+from zonefare.llm.labelled import sample_labels
 from zonefare.llm.tables import connected_components
 
 
@@ -122,6 +123,9 @@ def test_mix_meets_targets_and_repeats_itself(spark):
         assert r["taken"] <= 3 * r["size"]
     assert all(abs(total - target) <= 0.01 * target for (_, target), total in taken.items())
     assert sorted(rows) == sorted(mixing.taken_words(docs).collect())
+    tree = mixing.split_quotas(np.array([40, 7, 0, 90]), 4, np.random.default_rng(1))
+    assert tree.sum(axis=0).tolist() == [40, 7, 0, 90] and np.ptp(tree.sum(axis=1)) <= 1
+    assert all(len(r["shards"]) * r["size"] == r["taken"] for r in rows)
     copies = mixing.mix_sources(docs, shards=4)
     assert copies.columns == [*docs.columns, "shard", "copy"]
     counts = {r["doc_id"]: r["count"] for r in copies.groupBy("doc_id").count().collect()}
@@ -213,18 +217,24 @@ def test_languages_of_held_out_texts(spark, medium_dir):
 def test_languages_behind_a_shared_header(spark):
     other = str.maketrans("aeiourstlnm", "uoaeitlrnsm")
     header = prose(1, 100)
-    texts = [(lang, header + " " + (prose(n, 4000) if lang == "a" else prose(n, 4000).translate(other) + " bcd")) for n in range(50, 53) for lang in "ab"]
-    model = language.fit_languages(spark.createDataFrame(texts, "lang string, text string"))
+    texts = [(2 * n + (lang == "a"), lang, header + " " + (prose(n, 4000) if lang == "a" else prose(n, 4000).translate(other) + " bcd")) for n in range(50, 53) for lang in "ab"]
+    model = language.fit_languages(spark.createDataFrame(texts, "doc_id int, lang string, text string"))
     assert (model.cost > np.log2(19_000)).all()  # three texts fill the sample
-    one = language.fit_languages(spark.createDataFrame([(lang, header + (" été" if lang == "a" else " füß") * 400) for lang, _ in texts], "lang string, text string"))
+    one = language.fit_languages(spark.createDataFrame([(n, lang, header + (" été" if lang == "a" else " füß") * 400) for n, lang, _ in texts], "doc_id int, lang string, text string"))
     found = language.identify_languages(spark.createDataFrame([(1, "été été"), (2, "füß füß")], "doc_id long, text string"), one)
     assert [r["lang_pred"] for r in found.orderBy("doc_id").collect()] == ["a", "b"]
 
 
+def test_a_language_made_of_copies_is_learnt(spark):
+    texts = [(n, "a", "été à la plage") for n in range(3000)] + [(n, "b", prose(n, 50)) for n in range(3000, 3010)]
+    model = language.fit_languages(spark.createDataFrame(texts, "doc_id long, lang string, text string"))
+    assert sorted(model.languages) == ["a", "b"]
+
+
 def test_toxicity_of_held_out_texts(spark, medium_dir):
     docs, labels = (spark.read.parquet(f"{medium_dir}/{name}.parquet") for name in ("documents", "labels"))
     held = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
-    model = toxicity.fit_toxicity(docs.select("doc_id", "text").join(labels.where(~held).select("doc_id", "toxic"), "doc_id"), docs)
+    model = toxicity.fit_toxicity(docs, labels.where(~held))
     rows = toxicity.score_toxicity(docs, model).join(labels.where(held), "doc_id").toPandas()
     flagged = rows["score"] >= 0.7
     assert rows["toxic"][flagged].mean() > 0.9
@@ -232,6 +242,29 @@ def test_toxicity_of_held_out_texts(spark, medium_dir):
     odd = toxicity.score_toxicity(documents(spark, odd_texts()), model).toPandas()
     assert odd["score"].between(0, 1).all()
     assert (odd["score"][[0, 1, 2, 9]] < 0.5).all()  # those without letters
+    clean = docs.join(labels.where(held & F.expr("toxic = 0")), "doc_id").select("doc_id", "text").limit(300)
+    flagged = lambda times: toxicity.score_toxicity(clean.withColumn("text", F.repeat(F.concat("text", F.lit(" ")), times)), model).where("score >= 0.7").count()
+    assert flagged(100) == flagged(1)
+
+
+def test_toxicity_ratios_follow_the_smoothed_counts(spark):
+    # The word "grob" stands for an insult, made up for the test.
+    texts = [(n, f"{prose(n % 7, 20)} {prose(n, 2)} {'grob' if n % 5 == 0 else ''}", int(n % 5 == 0)) for n in range(400)]
+    docs = spark.createDataFrame(texts, "doc_id long, text string, toxic int")
+    labels = docs.select("doc_id", "toxic")
+    model = toxicity.fit_toxicity(docs.drop("toxic"), labels)
+    apart = {r["doc_id"] for r in sample_labels(labels, "toxic", 20_000).where("apart").collect()}
+    count = {0: defaultdict(int), 1: defaultdict(int), 2: defaultdict(int)}
+    for n, text, toxic in texts:
+        for word in set(re.findall("[a-z]+", text)):
+            count[2][word] += 1
+            count[toxic][word] += n not in apart
+    p = []
+    for toxic in (1, 0):
+        total, freed = sum(count[toxic].values()), sum(min(c, toxicity.DISCOUNT) for c in count[toxic].values())
+        p.append({w: (max(count[toxic][w] - toxicity.DISCOUNT, 0) + freed * c / sum(count[2].values())) / total for w, c in count[2].items()})
+    expected = sorted(np.log(p[0][w] / p[1][w]) - toxicity.MARGIN for w in count[2] if np.log(p[0][w] / p[1][w]) > toxicity.MARGIN)
+    assert len(expected) and np.allclose(sorted(model.evidence), expected)
 
 
 def test_empty_tables(spark):
