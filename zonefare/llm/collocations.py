@@ -6,8 +6,8 @@ columns then sums their shorter prefixes, so the counts of all words, pairs and
 and the number of words of a language, come from the same rows, and no phrase length is
 exploded on its own.
 
-Most windows occur once. Two passes before therefore mark the pairs, and then the triples of marked pairs, that
-occur often enough, each in a bitmap of fixed size. A window is padded from the first word with which it would
+Most windows occur once. Passes before therefore mark the words, then the pairs of marked words and the triples of
+marked pairs, that occur often enough, each in a bitmap of fixed size. A window is padded from the first word with which it would
 hold an unmarked one: a phrase with a rare part is itself rare. Marks of different parts may fall together;
 such windows are merely longer than needed, and no count changes.
 """
@@ -87,7 +87,7 @@ def collocations(docs: DataFrame, least: int = 30, most: int = 2000, keep_below:
 def phrase_counts(docs: DataFrame, least: int) -> DataFrame:
     """``lang``, ``words``, ``phrase`` and count ``a`` of all phrases with ``least`` occurrences; no words stand for the language's total."""
     known: list[np.ndarray] = []
-    for _ in range(2):  # pairs, then triples
+    for _ in range(MOST_WORDS - 1):  # words, pairs, triples
         known.append(frequent_runs(docs, least, known))
     marks = docs.sparkSession.sparkContext.broadcast(known)  # BITS / 8 bytes each
     windows = docs.select(F.coalesce(F.col("lang").cast("string"), F.lit(NO_LANGUAGE)), F.col("text").cast("string")).mapInArrow(
@@ -102,7 +102,7 @@ def phrase_counts(docs: DataFrame, least: int) -> DataFrame:
 
 
 def frequent_runs(docs: DataFrame, least: int, shorter: list[np.ndarray]) -> np.ndarray:
-    """The bitmap, as bytes, that marks runs of words with ``least`` occurrences: pairs, or one word more for each bitmap in ``shorter``."""
+    """The bitmap, as bytes, that marks runs of words with ``least`` occurrences, one word longer than those in the last of ``shorter``."""
     known = docs.sparkSession.sparkContext.broadcast(shorter)  # BITS / 8 bytes each
     runs = docs.select(F.col("text").cast("string")).mapInArrow(lambda batches: _count_runs(batches, known.value), "run long, n long")
     slot = F.pmod("run", F.lit(BITS))
@@ -118,15 +118,15 @@ def frequent_runs(docs: DataFrame, least: int, shorter: list[np.ndarray]) -> np.
 
 
 def _words_and_runs(part: Slice, marks: list[np.ndarray]) -> tuple[Words, list[np.ndarray]]:
-    """Words of a slice, and for runs of 2, 3, .. words from each place whether they can be frequent; the last length has no marks yet."""
+    """Words of a slice, and for runs of 1, 2, .. words from each place whether they can be frequent; the last length has no marks yet."""
     words = split_words(part, gaps=_GAPS)
     piece = np.cumsum(_ENDS[part.data])[words.start]
-    runs = [(piece[1:] == piece[:-1]) & (words.row[1:] == words.row[:-1])]
-    for length, bits in enumerate(marks, 2):
+    together = (piece[1:] == piece[:-1]) & (words.row[1:] == words.row[:-1])
+    runs = [np.ones(len(words.key), dtype=bool)]
+    for length, bits in enumerate(marks, 1):
         slot = run_keys(words.key, length) & np.uint64(BITS - 1)
-        marked = (bits[slot >> np.uint64(3)] >> (slot & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
-        runs[-1] = runs[-1] & marked
-        runs.append(runs[-1][:-1] & runs[-1][1:])
+        runs[-1] = runs[-1] & (bits[slot >> np.uint64(3)] >> (slot & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
+        runs.append(runs[-1][:-1] & runs[-1][1:] & together[: max(len(runs[-1]) - 1, 0)])
     return words, runs
 
 
@@ -134,7 +134,7 @@ def _count_runs(batches: Iterator[pa.RecordBatch], marks: list[np.ndarray]) -> I
     for batch in batches:
         for part in slices(batch.column(0), _SLICE):
             words, runs = _words_and_runs(part, marks)
-            keys, counts = np.unique(run_keys(words.key, len(marks) + 2)[runs[-1]], return_counts=True)
+            keys, counts = np.unique(run_keys(words.key, len(marks) + 1)[runs[-1]], return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(counts.astype(np.int64))], ["run", "n"])
 
 
@@ -147,8 +147,8 @@ def _count_windows(batches: Iterator[pa.RecordBatch], marks: list[np.ndarray]) -
             if not len(words.key):
                 continue
             _, sample, word = np.unique(words.key, return_index=True, return_inverse=True)
-            columns = [word + 1]  # 0 is a pad
-            for step, inside in enumerate(runs, 1):
+            columns = []
+            for step, inside in enumerate(runs):  # 0 is a pad
                 column = np.zeros(len(word), dtype=np.int64)
                 column[: len(inside)] = np.where(inside, word[step : step + len(inside)] + 1, 0)
                 columns.append(column)
