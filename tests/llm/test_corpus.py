@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import random
 import re
+import uuid
 import zlib
 from collections import defaultdict
 
@@ -170,6 +171,18 @@ def test_secrets_by_form_and_by_randomness(spark):
     assert spans(first + 5, "random") == []
 
 
+def test_keys_in_groups_are_secrets_and_titles_in_groups_are_not(spark):
+    # All keys here are made up for the test.
+    rng = random.Random(8)
+    keys = [str(uuid.UUID(int=rng.getrandbits(128))) for _ in range(200)]
+    titles = ["-".join(prose(n, 9).lower().split()) + "-2024" for n in range(400)]
+    texts = [f"é {key} and" for key in keys] + [f"é {title} and" for title in titles] + ["-" * 30 + "a1"]
+    rows = {r["doc_id"] // 3: r["random"] for r in secrets.find_secrets(documents(spark, texts)).collect()}
+    found = [n for n in range(200) if [(s["start"], s["end"]) for s in rows[n]] == [(2, 38)]]
+    assert len(found) >= 190
+    assert sum(len(rows[n]) for n in range(200, len(texts))) <= 8
+
+
 def test_fingerprints_of_equal_edited_and_next_texts(spark):
     texts = odd_texts() + [f"the {prose(40, 60)} of the {prose(41, 60)} and a {prose(42, 30)}"] * 2
     rows = {r["doc_id"]: r for r in spots.with_next_text(documents(spark, texts), 5).collect()}

@@ -4,7 +4,8 @@ Three patterns find assigned passwords and tokens, access key ids and long
 hexadecimal strings. A battery of randomness tests adds others. Every long token of letters
 and digits gets an encoding, the smallest alphabet that holds it, and three tests of
 the hypothesis that its symbols are drawn evenly and independently: chi-squared for
-their counts, runs above and below the middle of the alphabet, and serial correlation. Fisher's
+their counts, runs above and below the middle of the alphabet, and serial correlation. Hyphens and underscores
+may only part a key into groups, so they are left out of the tests and kept in the span. Fisher's
 method combines the p-values. Ordinary tokens are those whose hypothesis is rejected,
 with the share of false rejections controlled (Benjamini-Hochberg) among tokens of similar
 length, as short ones can show less. What is not rejected looks like a secret.
@@ -29,9 +30,11 @@ ALPHABETS = (
     "0123456789ABCDEF",
     "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567",
     "0123456789abcdefghijklmnopqrstuvwxyz",
+    "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789",
     "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/",
 )
 FALSE_REJECTIONS = 0.01  # largest share of secrets among the tokens dismissed as ordinary
+LEAST_SYMBOLS = 16  # letters and digits of a token that is tested
 _BINS = 1000
 _SPANS = "array<struct<start:int,kind:int,end:int>>"
 
@@ -102,12 +105,12 @@ def _tail(z: Column) -> Column:
 
 def _random_tokens(tokens: DataFrame) -> DataFrame:
     """Tokens whose randomness is not rejected."""
-    plain = F.translate(F.regexp_replace("token.part", "=+$", ""), "-_", "+/")
-    patterns = ("^[0-9a-f]+$", "^[0-9A-F]+$", "^[A-Z2-7]+$", "^[0-9a-z]+$")
+    plain = F.regexp_replace("token.part", "[-_=]", "")
+    patterns = ("^[0-9a-f]+$", "^[0-9A-F]+$", "^[A-Z2-7]+$", "^[0-9a-z]+$", "^[0-9A-Za-z]+$")
     alphabet = F.lit(ALPHABETS[-1])
     for pattern, letters in reversed(list(zip(patterns, ALPHABETS, strict=False))):
         alphabet = F.when(F.col("plain").rlike(pattern), F.lit(letters)).otherwise(alphabet)
-    rows = tokens.withColumn("plain", plain).withColumn("alphabet", alphabet)
+    rows = tokens.withColumn("plain", plain).where(F.length("plain") >= LEAST_SYMBOLS).withColumn("alphabet", alphabet)
     rows = rows.withColumn(
         "codes", F.transform(F.split("plain", ""), lambda c: F.instr(F.col("alphabet"), c).cast("double") - 0.5)
     ).withColumn("n", F.size("codes").cast("double")).withColumn("k", F.length("alphabet").cast("double"))
