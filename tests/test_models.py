@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pandas as pd
 import pytest
 
 from zonefare.config import DEFAULT
-from zonefare.operators import demand_models
+from zonefare.operators import demand_models, dispersion
 
 NUMERIC = demand_models.NUMERIC_FEATURES
 
@@ -122,3 +124,40 @@ def test_negbin_summary_standard_errors(spark):
     assert 0.0 <= row.p_value <= 1.0
     assert table["log_speed"].aliased and table["log_speed"].estimate is None
     assert table["deviance"].estimate > 0
+    _, mu = _dense_negbin(cells)
+    numbers = ["log_price_zh", "log_distance", "log_duration"]
+    weekdays, groups = pd.get_dummies(cells.day_of_week).iloc[:, 1:], pd.get_dummies(cells.zone_hour)
+    x = np.column_stack([cells[numbers], weekdays, groups]).astype(float)
+    errors = np.sqrt(np.diag(np.linalg.inv((x * (mu / (1 + mu))[:, None]).T @ x)))
+    terms = numbers + [f"day_of_week={day}" for day in weekdays] + [f"zone_hour={group}" for group in groups]
+    assert set(terms) == {r.term for r in table.values() if r.std_error is not None}
+    for term, error in zip(terms, errors, strict=True):
+        assert table[term].std_error == pytest.approx(error, rel=1e-5), term
+
+
+def test_likeliest_dispersion(spark):
+    cells = _training_cells(seed=5, groups=20, per_group=60)  # their trips are drawn with a dispersion of 0.5
+    found, converged = dispersion.demand_dispersion(spark.createDataFrame(cells))
+    rows = {r["choice"]: r for r in found.collect()}
+    assert converged and rows["fitted"]["dispersion"] == pytest.approx(0.45, abs=0.1)
+    assert (rows["poisson"]["dispersion"], rows["fixed"]["dispersion"]) == (0.0, 1.0)
+
+    def likelihood(a):
+        model = demand_models.fit_negbin(spark.createDataFrame(cells), DEFAULT.with_(negbin_dispersion=a))
+        means = demand_models.negbin_predict(model, spark.createDataFrame(cells)).select("trips", "pred").collect()
+        return sum(
+            math.lgamma(y + 1 / a) - math.lgamma(1 / a) - math.lgamma(y + 1) + y * math.log(a * mu) - (y + 1 / a) * math.log1p(a * mu)
+            for y, mu in means
+        )
+
+    best = rows["fitted"]["dispersion"]
+    assert rows["fixed"]["log_likelihood"] == pytest.approx(likelihood(1.0), rel=1e-9)
+    assert rows["fitted"]["log_likelihood"] > max(likelihood(best * 1.02), likelihood(best / 1.02), rows["poisson"]["log_likelihood"])
+
+
+def test_even_demand_has_no_dispersion(spark):
+    cells = _training_cells(seed=6).assign(trips=20)
+    found, _ = dispersion.demand_dispersion(spark.createDataFrame(cells))
+    rows = {r["choice"]: tuple(r)[1:] for r in found.collect()}
+    assert rows["fitted"] == rows["poisson"] and rows["fitted"][0] == 0.0
+    assert dispersion.demand_dispersion(spark.createDataFrame(cells).limit(0))[0].count() == 0

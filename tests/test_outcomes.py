@@ -51,6 +51,18 @@ def test_revenue_and_uplift(study, revenue):
     _close(row["uplift_pct"], expected)
 
 
+def test_coverage_and_top_zones(study, revenue):
+    cells = study.cells.toPandas()
+    chosen = cells[cells.recommend_flag == 1]
+    row = policy.recommendation_coverage(study.cells).first()
+    assert 0 < row["recommended_cells"] == len(chosen) < row["cells"] == len(cells)
+    _close(row["coverage_pct"], 100 * len(chosen) / len(cells))
+    trips = chosen.groupby("PULocationID").trips.sum()
+    expected = sorted(trips.items(), key=lambda zone: (-zone[1], zone[0]))
+    got = policy.top_policy_zones(study.zone_policy, 3).collect()
+    assert [(r["rank"], r["PULocationID"], r["total_trips"]) for r in got] == [(n, *zone) for n, zone in enumerate(expected[:3], 1)]
+
+
 def test_backtest(study, revenue):
     known = evaluation.zone_hour_policy(
         study.train, study.tiers, study.segment_policy, pd.Timestamp(2023, 2, 1), pd.Timestamp(2023, 3, 1)

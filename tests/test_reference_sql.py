@@ -58,6 +58,7 @@ CASES = [
     ("taxi_idle_time", sql.TAXI_IDLE_TIME_SQL),
     ("trips_in_progress", sql.TRIPS_IN_PROGRESS_SQL),
     ("surge_spells", sql.SURGE_SPELLS_SQL),
+    ("live_zone_forecast", sql.LIVE_ZONE_FORECAST_SQL),
 ]
 
 

@@ -8,6 +8,7 @@ from zonefare.config import DEFAULT
 from zonefare.operators import cleaning, panel
 from zonefare.plans import jobs, queries
 from zonefare.plans.study import Study, StudyInputs
+from zonefare.sources.tables import expired_versions, read_table, write_table
 from zonefare.sources.trips import TripSource, read_monthly_trips
 from zonefare.streaming import trips_stream
 
@@ -118,3 +119,25 @@ def test_higher_training_minimum_keeps_the_same_holdout(spark, tiny_dir):
     assert holdout(strict) == holdout(usual)
     expected = {tuple(r) for r in usual.where("split = 'train' and trips >= 20").select(key).collect()}
     assert expected and {tuple(r) for r in strict.where("split = 'train'").select(key).collect()} == expected
+
+
+def test_expired_versions_leave_the_current_one(spark, scratch_dir):
+    table = f"{scratch_dir}/numbers"
+    versions = [write_table(spark.range(n), table) for n in (1, 2, 3)]
+    assert expired_versions(spark, table) == versions[:2] and expired_versions(spark, table, keep=2) == versions[:1]
+    assert expired_versions(spark, table, keep=5) == expired_versions(spark, f"{scratch_dir}/none") == []
+    assert read_table(spark, table).count() == 3
+    with pytest.raises(ValueError):
+        expired_versions(spark, table, keep=0)
+
+
+def test_forecast_resumes_with_late_files(spark, tiny_dir, scratch_dir):
+    whole = {tuple(r)[:2]: r["expected_trips"] for r in queries.live_zone_forecast(spark, tiny_dir).collect()}
+    folder, parts = f"{scratch_dir}/feed", list(StudyInputs.from_folder(tiny_dir).with_stand_trips(tiny_dir).trips)
+    trips = read_monthly_trips(spark, parts).drop("source_table")
+    for part in (1, 0):  # later trips arrive first
+        trips.where(f"cast(month(tpep_pickup_datetime) >= 3 as int) = {part}").write.mode("append").parquet(folder)
+        feeds = trips_stream.stream_sources_for(spark, [TripSource("feed", folder, parts[0].month)])
+        found = trips_stream.run_zone_forecast(spark, feeds, f"{scratch_dir}/table", f"{scratch_dir}/state")
+    assert {tuple(r)[:2]: r["expected_trips"] for r in found.collect()} == whole
+    assert len(whole) % 168 == 0 and max(whole.values()) > 0

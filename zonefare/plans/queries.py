@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from zonefare.config import DEFAULT
 from zonefare.functions.quantiles import approx_quantiles
 from zonefare.operators import (
-    cleaning, demand_models, demand_shifts, elasticity, evaluation, features, flows, occupancy, policy, price_sketches, profiling, scenarios, supply,
+    cleaning, demand_models, demand_shifts, dispersion, elasticity, evaluation, features, flows, occupancy, policy, price_sketches, profiling, scenarios, supply,
     uplift,
 )
 from zonefare.plans import jobs
@@ -295,6 +295,13 @@ def negbin_price_coefficient(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def demand_dispersion(spark: SparkSession, folder: str) -> DataFrame:
+    """What the dispersion assumed by the demand model does to its fit and to the price coefficient."""
+    choices, converged = dispersion.demand_dispersion(_study_with_stands(spark, folder).train)
+    _store_report(demand_models.fit_report(spark, "demand_dispersion", converged), "dispersion")
+    return choices
+
+
 def negbin_holdout_predictions(spark: SparkSession, folder: str) -> DataFrame:
     preds = _study(spark, folder).negbin_predictions
     return preds.select("pickup_hour", "PULocationID", "trips", "pred")
@@ -492,6 +499,14 @@ def stream_quality_funnel(spark: SparkSession, folder: str) -> DataFrame:
     return trips_stream.run_quality_funnel(spark, sources, f"{run}/table", f"{run}/checkpoint")
 
 
+def live_zone_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Expected trips of every zone in each hour of the coming week, kept current while trips stream in."""
+    inputs = StudyInputs.from_folder(folder).with_stand_trips(folder)
+    run = fresh_run_dir(spark, "stream-forecast")
+    sources = trips_stream.stream_sources_for(spark, list(inputs.trips))
+    return trips_stream.run_zone_forecast(spark, sources, f"{run}/table", f"{run}/checkpoint")
+
+
 def stream_hourly_zone_panel(spark: SparkSession, folder: str) -> DataFrame:
     lower, upper, _ = _study(spark, folder).bounds
     sources, run = _stream_setup(spark, folder, "stream-panel")

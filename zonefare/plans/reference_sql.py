@@ -531,3 +531,15 @@ numbered AS (SELECT *, sum(opens) OVER (PARTITION BY PULocationID ORDER BY picku
 SELECT PULocationID, min(pickup_hour) AS spell_start, CAST(count(*) AS INTEGER) AS spell_hours, CAST(sum(trips) AS BIGINT) AS trips,
     max(trips) AS peak_trips, sum(avg_fare_per_mile * trips) / sum(trips) AS avg_fare_per_mile
 FROM numbered GROUP BY PULocationID, spell"""
+
+LIVE_ZONE_FORECAST_SQL = f"""WITH {_with_stands(_VALID)},
+counts AS (SELECT PULocationID, date_trunc('hour', tpep_pickup_datetime) AS hour, count(*) AS trips FROM valid GROUP BY ALL),
+wanted AS (
+    SELECT PULocationID, unnest(generate_series(TIMESTAMP '2023-04-01 00:00', TIMESTAMP '2023-04-07 23:00', INTERVAL 1 HOUR)) AS forecast_hour
+    FROM (SELECT DISTINCT PULocationID FROM counts)
+),
+weeks AS (SELECT k, 0.7::DOUBLE ** k AS weight FROM range(1, 13) t(k))
+SELECT w.PULocationID, w.forecast_hour, sum(weight * coalesce(trips, 0)) / sum(weight) AS expected_trips
+FROM wanted w CROSS JOIN weeks
+LEFT JOIN counts c ON c.PULocationID = w.PULocationID AND c.hour = w.forecast_hour - to_days(CAST(7 * k AS INTEGER))
+GROUP BY ALL"""

@@ -9,7 +9,8 @@ A version becomes visible only when its commit file appears, and the commit
 file is created under a temporary name and then renamed, which is atomic on
 HDFS and on local file systems. Readers take the highest committed sequence, so
 an interrupted write leaves the previous version in force and a rerun simply
-writes a new version. Old versions are kept for readers still using them.
+writes a new version. Old versions are kept for readers still using them;
+``expired_versions`` names those that may be removed.
 """
 
 from __future__ import annotations
@@ -75,6 +76,19 @@ def current_version(spark: SparkSession, table: str) -> str | None:
     return f"{table}/{name}"
 
 
+def expired_versions(spark: SparkSession, table: str, keep: int = 1) -> list[str]:
+    """Folders of committed versions older than the last ``keep``, oldest first.
+
+    Nothing is deleted here: whoever runs the store removes the folders once no reader uses
+    them. The current version is never among them, nor is a write that is still going on.
+    """
+    if keep < 1:
+        raise ValueError("the current version must be kept")
+    commits = _commit_names(spark, table)
+    names = [_read_small_file(spark, f"{table}/{_COMMITS}/{commit}").strip() for commit in commits]
+    return [f"{table}/{name}" for name in names[:-keep]]
+
+
 def committed_sequence(spark: SparkSession, table: str) -> int:
     """The sequence number of the last commit, -1 when nothing is committed."""
     commits = _commit_names(spark, table)

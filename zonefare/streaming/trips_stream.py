@@ -1,4 +1,4 @@
-"""Trip files as a stream: valid trips, cell counts, stage counts and a live panel.
+"""Trip files as a stream: valid trips, cell counts, stage counts, a live panel and a live forecast.
 
 Each monthly feed is a file stream with its own stored schema; the streams are
 conformed to the declared schema and unioned, so files may arrive in any
@@ -178,6 +178,38 @@ def run_hourly_zone_panel(
     return read_table(spark, table)
 
 
+_FORECAST_WEEKS = 12
+_WEEK_WEIGHT = 0.7  # of a week, against the week after it
+
+
+def run_zone_forecast(
+    spark: SparkSession, sources: list[StreamSource], table: str, checkpoint: str, cfg: StudyConfig = DEFAULT
+) -> DataFrame:
+    """Expected trips of every zone in each hour of the week after the study, kept current as trips arrive.
+
+    The forecast is the weighted mean of the same hour in the twelve weeks before; weeks without trips
+    count as none. A trip bears on one hour of the coming week only, so state and table hold at most
+    168 rows for each zone, with exact counts by week. Older trips only make their zone known.
+    """
+    start = F.lit(cfg.window_end.isoformat()).cast("timestamp_ntz")
+    valid = stream_valid_rows(trip_stream(spark, sources, cfg.files_per_batch), cfg)
+    hour = hour_bucket(F.col("tpep_pickup_datetime"))
+    weeks = F.ceil(F.datediff(F.to_date(start), F.to_date(hour)) / 7).cast("int")
+    rows = valid.select("PULocationID", weeks.alias("weeks"), (hour + F.make_dt_interval(weeks * 7)).alias("forecast_hour"))
+    past = range(1, _FORECAST_WEEKS + 1)
+    counts = rows.groupBy("PULocationID", "forecast_hour").agg(*[F.count_if(F.col("weeks") == k).alias(f"trips_{k}") for k in past])
+    total = sum(_WEEK_WEIGHT**k for k in past)
+    expected = sum((F.col(f"trips_{k}") * (_WEEK_WEIGHT**k / total) for k in past), F.lit(0.0))
+    key = ["PULocationID", "forecast_hour"]
+    forecast = counts.select(*key, expected.alias("expected_trips"))
+    _run(forecast.writeStream.outputMode("update").foreachBatch(_merge_by_key(table, key)), checkpoint)
+
+    kept = read_table(spark, table)
+    hours = F.sequence(start, start + F.make_dt_interval(F.lit(6), F.lit(23)), F.make_dt_interval(F.lit(0), F.lit(1)))
+    zones = kept.select("PULocationID").distinct().select("PULocationID", F.explode(hours).alias("forecast_hour"))
+    return zones.join(kept, key, "left").select(*key, F.coalesce("expected_trips", F.lit(0.0)).alias("expected_trips"))
+
+
 __all__ = [
     "StreamSource",
     "stream_sources_for",
@@ -186,4 +218,5 @@ __all__ = [
     "run_zone_hour_counts",
     "run_quality_funnel",
     "run_hourly_zone_panel",
+    "run_zone_forecast",
 ]
