@@ -47,14 +47,14 @@ def demand_dispersion(train: DataFrame, cfg: StudyConfig = DEFAULT) -> tuple[Dat
         likelihood = float(log_likelihoods(cells, [a], from_counts)[0])
         return (a, model.fit.coefficient("log_price_zh"), likelihood, model.fit.n_rows), cells
 
-    poisson, _ = fit(0.0)
+    poisson, even = fit(0.0)
     fixed, cells = fit(cfg.negbin_dispersion)
     fitted = fixed
     for _ in range(_MAX_TURNS):
         a = _likeliest(cells, from_counts)
-        if abs(a - fitted[0]) <= _CLOSE * a or a <= 10 ** _POWERS[0]:
+        if abs(a - fitted[0]) <= _CLOSE * a:
             break
-        fitted, cells = fit(a)
+        fitted, cells = fit(a) if a else (poisson, even)
     else:
         converged = False
     fitted = max(fitted, poisson, key=lambda row: row[2])
@@ -82,11 +82,11 @@ def log_likelihoods(cells: DataFrame, dispersions: list[float], from_counts: Cal
 
 
 def _likeliest(cells: DataFrame, from_counts: Callable[[float], float]) -> float:
-    """The positive dispersion with the greatest likelihood for given means."""
+    """The dispersion with the greatest likelihood for given means; 0 if that lies below the range."""
     low, high = _POWERS
     for _ in range(_PASSES):
         powers = np.linspace(low, high, _TRIED)
         best = powers[np.argmax(log_likelihoods(cells, list(10**powers), from_counts))]
         step = powers[1] - powers[0]
         low, high = max(best - step, _POWERS[0]), min(best + step, _POWERS[1])
-    return float(10**best)
+    return float(10**best) if best > _POWERS[0] else 0.0
