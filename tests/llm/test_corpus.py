@@ -7,7 +7,7 @@ import random
 import re
 import uuid
 import zlib
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
@@ -62,6 +62,21 @@ def test_near_duplicates_match_all_pairs(spark, block):
     }
 
 
+def test_pages_of_one_template_are_not_compared_with_each_other(spark):
+    template = prose(900, 160)
+    pages = [f"{template} {prose(901 + n, 160)}" for n in range(300)]
+    copies = [edited(pages[n], 3, n) for n in range(0, 300, 30)]
+    docs = documents(spark, pages + copies)
+    rows = near_duplicates.near_duplicate_groups(docs).collect()
+    expected = {3 * (300 + place): 3 * n for place, n in enumerate(range(0, 300, 30))}
+    assert {row.doc_id: row.component_id for row in rows if not row.kept} == expected
+    sketches = spark.createDataFrame([(3 * n, [1]) for n in range(310)], "doc_id long, keys array<long>")  # one neighbourhood of all
+    near = near_duplicates.neighbourhoods(docs.select("doc_id", "text"), sketches)
+    area = {row.doc_id: row.area for row in near.collect()}
+    assert all(area[copy] == area[page] for copy, page in expected.items())
+    assert max(Counter(area.values()).values()) <= 4  # a few pages go on with the same short word after the template
+
+
 def test_repeated_passages_match_all_windows(spark):
     shared, other = prose(8, 70), prose(9, 49)
     texts = odd_texts() + [f"{prose(n, 30)} {shared if n % 2 else other} {prose(n + 50, 40)}" for n in range(100, 120)]

@@ -21,13 +21,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from zonefare.session import stored
+from zonefare.llm.tables import frequency_marks, is_marked, stored
 from zonefare.llm.words import Slice, Words, ragged, run_keys, slices, split_words
 
 MOST_WORDS = 4
-BITS = 1 << 27  # of each bitmap, 16 MB
 NO_LANGUAGE = "und"
-_CHUNK = 1 << 15  # bits in a row while the bitmap is built
 _SLICE = 2 << 20
 _COLUMNS = [f"w{n + 1}" for n in range(MOST_WORDS)]
 
@@ -89,7 +87,7 @@ def phrase_counts(docs: DataFrame, least: int) -> DataFrame:
     known: list[np.ndarray] = []
     for _ in range(MOST_WORDS - 1):  # words, pairs, triples
         known.append(frequent_runs(docs, least, known))
-    marks = docs.sparkSession.sparkContext.broadcast(known)  # BITS / 8 bytes each
+    marks = docs.sparkSession.sparkContext.broadcast(known)  # 16 MB each
     windows = docs.select(F.coalesce(F.col("lang").cast("string"), F.lit(NO_LANGUAGE)), F.col("text").cast("string")).mapInArrow(
         lambda batches: _count_windows(batches, marks.value), ", ".join(f"{name} string" for name in ["lang", *_COLUMNS]) + ", n long"
     )
@@ -103,18 +101,9 @@ def phrase_counts(docs: DataFrame, least: int) -> DataFrame:
 
 def frequent_runs(docs: DataFrame, least: int, shorter: list[np.ndarray]) -> np.ndarray:
     """The bitmap, as bytes, that marks runs of words with ``least`` occurrences, one word longer than those in the last of ``shorter``."""
-    known = docs.sparkSession.sparkContext.broadcast(shorter)  # BITS / 8 bytes each
+    known = docs.sparkSession.sparkContext.broadcast(shorter)  # 16 MB each
     runs = docs.select(F.col("text").cast("string")).mapInArrow(lambda batches: _count_runs(batches, known.value), "run long, n long")
-    slot = F.pmod("run", F.lit(BITS))
-    rows = (
-        runs.groupBy("run").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
-        .groupBy(F.floor(slot / _CHUNK).cast("int").alias("chunk")).agg(F.bitmap_construct_agg(slot % _CHUNK).alias("bits"))
-        .collect()  # BITS / _CHUNK rows at most
-    )
-    marks = np.zeros((BITS // _CHUNK, _CHUNK // 8), dtype=np.uint8)
-    for chunk, bits in rows:
-        marks[chunk] = np.frombuffer(bits, dtype=np.uint8)
-    return marks.ravel()
+    return frequency_marks(runs, least)
 
 
 def _words_and_runs(part: Slice, marks: list[np.ndarray]) -> tuple[Words, list[np.ndarray]]:
@@ -124,8 +113,7 @@ def _words_and_runs(part: Slice, marks: list[np.ndarray]) -> tuple[Words, list[n
     together = (piece[1:] == piece[:-1]) & (words.row[1:] == words.row[:-1])
     runs = [np.ones(len(words.key), dtype=bool)]
     for length, bits in enumerate(marks, 1):
-        slot = run_keys(words.key, length) & np.uint64(BITS - 1)
-        runs[-1] = runs[-1] & (bits[slot >> np.uint64(3)] >> (slot & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
+        runs[-1] = runs[-1] & is_marked(bits, run_keys(words.key, length))
         runs.append(runs[-1][:-1] & runs[-1][1:] & together[: max(len(runs[-1]) - 1, 0)])
     return words, runs
 

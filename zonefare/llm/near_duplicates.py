@@ -11,7 +11,10 @@ full shingle sets.
 
 Groups of copies may be huge, so pairs are never listed. Texts with equal sets are one
 class. Classes that share a key are tied to the key's smallest class, which puts all
-possible partners into one neighbourhood. Inside a neighbourhood tasks compare full
+possible partners into one neighbourhood. Pages made from one template would all end up in the
+same one, though most of each page is its own. So neighbourhoods are then split by full sets: put every
+set in the same order, common shingles last, and two sets that are similar enough
+share one of their first shingles. Inside a neighbourhood tasks compare full
 sets and report only links that join what was not yet joined. Neighbourhoods that
 exceed a task are cut into blocks that share some documents; what those do not
 connect is compared with every block.
@@ -28,7 +31,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from zonefare.llm.tables import connected_components, stored
+from zonefare.llm.tables import connected_components, frequency_marks, is_marked, stored
 from zonefare.llm.words import distinct, mix, ragged, random_words, shingles, slices, split_words
 
 
@@ -44,6 +47,7 @@ class Matching:
     bits: int = 16
     block_shingles: int = 2_000_000  # compared in one task
     shared: int = 200  # documents that all blocks of a neighbourhood have
+    common: int = 20  # shingles in so many documents come last in the order of a set
 
     def __post_init__(self) -> None:
         if self.bits * (self.width - self.errors) > 48 or not 0 <= self.errors < self.width:
@@ -88,18 +92,8 @@ def near_duplicate_groups(docs: DataFrame, matching: Matching = Matching()) -> D
 
 def _confirmed_links(docs: DataFrame, sketches: DataFrame, classes: DataFrame, matching: Matching) -> DataFrame:
     """Pairs of classes, enough to connect all that are connected."""
-    keyed = sketches.join(classes.select(F.col("class_id").alias("doc_id")), "doc_id").select(
-        "doc_id", F.explode("keys").alias("key")
-    )
-    hubs = keyed.groupBy("key").agg(F.min("doc_id").alias("hub"), F.max("doc_id").alias("last"))
-    candidates = (
-        keyed.join(hubs.where("hub < last").select("key", "hub"), "key")
-        .where("doc_id > hub")
-        .select("doc_id", "hub")
-        .distinct()
-    )
-    near = connected_components(candidates)
-    near = near.union(near.select("component", "component").distinct()).toDF("doc_id", "area")
+    texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    near = neighbourhoods(texts, sketches.join(classes.select(F.col("class_id").alias("doc_id")), "doc_id"), matching)
     near = near.join(sketches.select("doc_id", "n_shingles"), "doc_id")
     areas = near.groupBy("area").agg(
         F.ceil(F.sum("n_shingles") / matching.block_shingles).alias("blocks"), F.count("*").alias("area_docs")
@@ -107,7 +101,6 @@ def _confirmed_links(docs: DataFrame, sketches: DataFrame, classes: DataFrame, m
     near = stored(near.join(areas, "area").drop("n_shingles"), "areas")
     block = F.pmod(F.xxhash64("doc_id"), "blocks")
     shared = F.pmod(F.xxhash64("doc_id", F.lit(1)), "area_docs") < matching.shared
-    texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     near = near.select(
         "*", block.alias("block"), F.when(shared, F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).otherwise(F.array(block)).alias("seen_in")
     )
@@ -124,6 +117,56 @@ def _confirmed_links(docs: DataFrame, sketches: DataFrame, classes: DataFrame, m
     return links.union(_links_between_blocks(texts, large, links, matching))
 
 
+def neighbourhoods(texts: DataFrame, sketches: DataFrame, matching: Matching = Matching()) -> DataFrame:
+    """``doc_id`` and ``area`` of all documents that may have a partner; partners are in the same area."""
+    near = stored(_tied(sketches.select("doc_id", F.explode("keys").alias("key")), ["key"]), "alike")
+    inside = texts.join(near, "doc_id").select("area", "doc_id", "text")
+    counts = inside.select("text").mapInArrow(lambda batches: _count_shingles(batches, matching), "run long, n long")
+    common = texts.sparkSession.sparkContext.broadcast(frequency_marks(counts, matching.common))  # 16 MB
+    first = inside.mapInArrow(
+        lambda batches: _first_shingles(batches, common.value, matching), "area long, doc_id long, key long"
+    )
+    return _tied(stored(first, "first-shingles"), ["area", "key"])
+
+
+def _tied(keyed: DataFrame, key: list[str]) -> DataFrame:
+    """Areas of documents that reach each other over equal keys; those without a partner are left out."""
+    hubs = keyed.groupBy(*key).agg(F.min("doc_id").alias("hub"), F.max("doc_id").alias("last"))
+    ties = (
+        keyed.select("doc_id", *key)
+        .join(hubs.where("hub < last").drop("last"), key)
+        .where("doc_id > hub")
+        .select("doc_id", "hub")
+        .distinct()
+    )
+    near = connected_components(ties)
+    return near.union(near.select("component", "component").distinct()).toDF("doc_id", "area")
+
+
+def _count_shingles(batches: Iterator[pa.RecordBatch], matching: Matching) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for part in slices(batch.column(0)):
+            keys, counts = np.unique(distinct(shingles(split_words(part), matching.words)).key, return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(counts.astype(np.int64))], ["run", "n"])
+
+
+def _first_shingles(batches: Iterator[pa.RecordBatch], common: np.ndarray, matching: Matching) -> Iterator[pa.RecordBatch]:
+    """Of each set so many shingles that a similar set, in the same order, has one of them among its own."""
+    for batch in batches:
+        for part in slices(batch.column(2)):
+            found = distinct(shingles(split_words(part), matching.words))
+            order = np.lexsort((found.key, is_marked(common, found.key), found.row))
+            size = np.bincount(found.row, minlength=len(part.offsets) - 1)
+            place = np.arange(len(order)) - np.repeat(np.cumsum(size) - size, size)
+            wanted = size + 1 - -(-matching.percent * size // 100)
+            chosen = order[place < np.repeat(wanted, size)]
+            row = pa.array(part.first_row + found.row[chosen])
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0).take(row), batch.column(1).take(row), pa.array(found.key[chosen].view(np.int64))],
+                ["area", "doc_id", "key"],
+            )
+
+
 def _links_between_blocks(texts: DataFrame, large: DataFrame, links: DataFrame, matching: Matching) -> DataFrame:
     """Compare what is outside an area's largest group with all documents of the area."""
     groups = connected_components(links).toDF("doc_id", "group_id")

@@ -1,12 +1,39 @@
-"""Connected components of links, with every step kept where all executors can read it."""
+"""Connected components of links, with every step kept where all executors can read it, and marks of frequent keys."""
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from zonefare.session import stored
 
+MARKS = 1 << 27  # bits of a bitmap, 16 MB
+_CHUNK = 1 << 15  # bits in a row while a bitmap is built
+
+
+def frequency_marks(runs: DataFrame, least: int) -> np.ndarray:
+    """A bitmap, as bytes, with a mark for each ``run`` (a 64-bit key) whose counts ``n`` add up to ``least`` or more.
+
+    Its size is fixed. Keys may share a place, so a rare one can look frequent, never the reverse.
+    """
+    slot = F.pmod("run", F.lit(MARKS))
+    rows = (
+        runs.groupBy("run").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
+        .groupBy(F.floor(slot / _CHUNK).cast("int").alias("chunk")).agg(F.bitmap_construct_agg(slot % _CHUNK).alias("bits"))
+        .collect()  # MARKS / _CHUNK rows at most
+    )
+    marks = np.zeros((MARKS // _CHUNK, _CHUNK // 8), dtype=np.uint8)
+    for chunk, bits in rows:
+        marks[chunk] = np.frombuffer(bits, dtype=np.uint8)
+    return marks.ravel()
+
+
+def is_marked(marks: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """Whether each of the 64-bit ``keys`` has a mark."""
+    slot = keys & np.uint64(MARKS - 1)
+    return (marks[slot >> np.uint64(3)] >> (slot & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
+
 
 def connected_components(links: DataFrame) -> DataFrame:
     """Label linked nodes with the smallest node that they reach.
