@@ -83,6 +83,16 @@ def test_stream_panel_recomputes_touched_cells_and_resumes(spark, tiny_dir, scra
     assert _rows(run()) == _rows(panel.hourly_zone_panel(twice))
 
 
+def test_more_stored_trips_are_dealt_to_more_tasks(spark, tiny_dir, monkeypatch):
+    clean, _ = cleaning.clean_trips(read_monthly_trips(spark, list(StudyInputs.from_folder(tiny_dir).trips)))
+    whole, tasks = panel.hourly_zone_panel, []
+    monkeypatch.setattr(panel, "hourly_zone_panel", lambda trips, cfg: tasks.append(trips.rdd.getNumPartitions()) or whole(trips, cfg))
+    for size in (1000, 500):
+        monkeypatch.setattr(panel, "_TRIPS_IN_TASK", size)
+        assert _rows(panel.panel_of_stored(clean)) == _rows(whole(clean))
+    assert tasks == [clean.count() // size + 1 for size in (1000, 500)] and tasks[0] > 1
+
+
 def test_finished_stages_run_again_once_parameters_change(spark, tiny_dir, scratch_dir):
     inputs = StudyInputs.from_folder(tiny_dir).with_stand_trips(tiny_dir)
     run = lambda cfg: {r["stage"]: (r["output_rows"], r["status"]) for r in jobs.resume_pricing_run(spark, inputs, scratch_dir, cfg).collect()}

@@ -16,6 +16,8 @@ from zonefare.operators.cleaning import add_calendar_features
 
 PANEL_KEY = ["pickup_hour", "PULocationID"]
 
+_TRIPS_IN_TASK = 100_000
+
 PANEL_COLUMNS = [
     "pickup_hour", "PULocationID", "avg_fare_per_mile", "median_fare_per_mile",
     "avg_distance", "avg_duration_min", "hour", "day_of_week", "is_weekend",
@@ -40,3 +42,12 @@ def hourly_zone_panel(clean: DataFrame, cfg: StudyConfig = DEFAULT) -> DataFrame
     )
     cells = cells.withColumn("low_trips_flag", (F.col("trips") < cfg.low_volume_trips).cast("int"))
     return cells.select(*PANEL_COLUMNS)
+
+
+def panel_of_stored(clean: DataFrame, cfg: StudyConfig = DEFAULT) -> DataFrame:
+    """The panel of trips read from a store, where counting them costs little.
+
+    More trips are dealt to more tasks, so what a task counts and ranks at once does not grow with the store.
+    """
+    tasks = clean.count() // _TRIPS_IN_TASK + 1
+    return hourly_zone_panel(clean.repartition(tasks, *PANEL_KEY), cfg).hint("rebalance")  # fewer files than tasks

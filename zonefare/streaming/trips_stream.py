@@ -29,7 +29,7 @@ from pyspark.sql import types as T
 from zonefare.config import DEFAULT, StudyConfig
 from zonefare.functions.columns import hour_bucket
 from zonefare.operators import cleaning
-from zonefare.operators.panel import PANEL_KEY, hourly_zone_panel
+from zonefare.operators.panel import PANEL_KEY, panel_of_stored
 from zonefare.sources.tables import current_version, read_table, table_exists, write_table
 from zonefare.sources.trips import TripSource, conform_trips
 
@@ -152,8 +152,8 @@ def run_hourly_zone_panel(
 ) -> DataFrame:
     """The panel over valid trips within given price bounds, upserted by cell key.
 
-    Each micro-batch adds its trips to a store partitioned by pickup date, then computes the cells
-    it touches anew from the stored trips of their dates. No trips are kept in streaming state.
+    Each micro-batch adds its trips to a store partitioned by pickup date, then computes all cells of
+    the dates it touches anew from their stored trips. No trips are kept in streaming state.
     A batch replayed after a stop finds its trips stored and adds none twice.
     """
     trips = f"{table}/_trips"
@@ -163,16 +163,15 @@ def run_hourly_zone_panel(
         write_table(new, f"{trips}/{batch_id}", ["pickup_date"], sequence=0)
         reader = batch.sparkSession.read.schema(new.schema)  # a batch without valid trips has no files
         stored = [reader.parquet(current_version(batch.sparkSession, f"{trips}/{n}")) for n in range(batch_id + 1)]
-        new = stored[-1]
-        dates = [row[0] for row in new.select("pickup_date").distinct().collect()]  # days of the study
+        dates = [row[0] for row in stored[-1].select("pickup_date").distinct().collect()]  # days of the study
         stored = [part.where(F.col("pickup_date").isin(dates)) for part in stored]
-        touched = reduce(DataFrame.unionByName, stored).join(new.select(*PANEL_KEY).distinct(), PANEL_KEY, "left_semi")
-        merge(hourly_zone_panel(touched, cfg), batch_id)
+        merge(panel_of_stored(reduce(DataFrame.unionByName, stored), cfg), batch_id)
 
     merge = _merge_by_key(table, PANEL_KEY)
     valid = stream_valid_rows(trip_stream(spark, sources, cfg.files_per_batch), cfg).where(cleaning.within_bounds(lower, upper))
-    rows = cleaning.add_calendar_features(valid, cfg).select(
-        *PANEL_KEY, "fare_per_mile", "trip_distance", "trip_duration_min", "payment_type", "hour", "day_of_week", "is_weekend", "rush_hour"
+    rows = valid.select(
+        hour_bucket(F.col("tpep_pickup_datetime")).alias("pickup_hour"), "PULocationID",
+        "fare_per_mile", "trip_distance", "trip_duration_min", "payment_type",
     )
     _run(rows.writeStream.foreachBatch(add), checkpoint)
     return read_table(spark, table)
