@@ -77,6 +77,23 @@ def test_pages_of_one_template_are_not_compared_with_each_other(spark):
     assert max(Counter(area.values()).values()) <= 4  # a few pages go on with the same short word after the template
 
 
+def test_small_neighbourhoods_stay_whole_without_reading_texts(spark):
+    unread = F.raise_error(F.lit("a text was read")).cast("string").alias("text")
+    sketches = spark.createDataFrame([(n, [n // 4]) for n in range(8)], "doc_id long, keys array<long>")
+    near = near_duplicates.neighbourhoods(spark.range(8).select(F.col("id").alias("doc_id"), unread), sketches)
+    assert {row.doc_id: row.area for row in near.collect()} == {n: n // 4 * 4 for n in range(8)}
+
+
+def test_small_and_split_neighbourhoods_give_the_same_groups(spark):
+    texts = [edited(prose(seed, 120), n % 3, n) for seed, copies in ((5, 12), (6, 3), (7, 2)) for n in range(copies)]
+    groups = lambda together: {
+        row.doc_id: row.component_id
+        for row in near_duplicates.near_duplicate_groups(documents(spark, texts), near_duplicates.Matching(together=together)).collect()
+    }
+    assert groups(5) == groups(100) == groups(0)
+    assert set(groups(5).values()) == {0, 36, 45}
+
+
 def test_repeated_passages_match_all_windows(spark):
     shared, other = prose(8, 70), prose(9, 49)
     texts = odd_texts() + [f"{prose(n, 30)} {shared if n % 2 else other} {prose(n + 50, 40)}" for n in range(100, 120)]

@@ -12,9 +12,10 @@ full shingle sets.
 Groups of copies may be huge, so pairs are never listed. Texts with equal sets are one
 class. Classes that share a key are tied to the key's smallest class, which puts all
 possible partners into one neighbourhood. Pages made from one template would all end up in the
-same one, though most of each page is its own. So neighbourhoods are then split by full sets: put every
-set in the same order, common shingles last, and two sets that are similar enough
-share one of their first shingles. Inside a neighbourhood tasks compare full
+same one, though most of each page is its own. So neighbourhoods of many documents are then split by full
+sets: put every set in the same order, common shingles last, and two sets that are similar enough
+share one of their first shingles. Small ones are quickly compared as they are, and
+their texts need not be read for this. Inside a neighbourhood tasks compare full
 sets and report only links that join what was not yet joined. Neighbourhoods that
 exceed a task are cut into blocks that share some documents; what those do not
 connect is compared with every block.
@@ -48,6 +49,7 @@ class Matching:
     block_shingles: int = 2_000_000  # compared in one task
     shared: int = 200  # documents that all blocks of a neighbourhood have
     common: int = 20  # shingles in so many documents come last in the order of a set
+    together: int = 100  # documents of a neighbourhood that is not split
 
     def __post_init__(self) -> None:
         if self.bits * (self.width - self.errors) > 48 or not 0 <= self.errors < self.width:
@@ -120,13 +122,17 @@ def _confirmed_links(docs: DataFrame, sketches: DataFrame, classes: DataFrame, m
 def neighbourhoods(texts: DataFrame, sketches: DataFrame, matching: Matching = Matching()) -> DataFrame:
     """``doc_id`` and ``area`` of all documents that may have a partner; partners are in the same area."""
     near = stored(_tied(sketches.select("doc_id", F.explode("keys").alias("key")), ["key"]), "alike")
-    inside = texts.join(near, "doc_id").select("area", "doc_id", "text")
+    crowded = near.groupBy("area").count().where(F.col("count") > matching.together).select("area")
+    large = stored(near.join(crowded, "area", "left_semi"), "crowded")
+    if large.isEmpty():
+        return near
+    inside = stored(texts.join(large, "doc_id").select("area", "doc_id", "text"), "crowded-texts")  # read twice
     counts = inside.select("text").mapInArrow(lambda batches: _count_shingles(batches, matching), "run long, n long")
     common = texts.sparkSession.sparkContext.broadcast(frequency_marks(counts, matching.common))  # 16 MB
     first = inside.mapInArrow(
         lambda batches: _first_shingles(batches, common.value, matching), "area long, doc_id long, key long"
     )
-    return _tied(stored(first, "first-shingles"), ["area", "key"])
+    return near.join(crowded, "area", "left_anti").select("doc_id", "area").union(_tied(stored(first, "first-shingles"), ["area", "key"]))
 
 
 def _tied(keyed: DataFrame, key: list[str]) -> DataFrame:
