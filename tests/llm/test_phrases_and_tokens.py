@@ -15,6 +15,7 @@ from tokenizers import Tokenizer
 
 from tests.llm.rows import documents, odd_texts, prose
 from zonefare.llm import collocations, quality, token_alignment
+from zonefare.llm.tables import frequency_marks, is_marked, occurrences
 
 
 def phrases(rows, least, most):
@@ -49,6 +50,17 @@ def test_collocations_match_plain_counts(spark):
     assert collocations.collocations(docs.limit(0)).count() == 0
 
 
+def test_frequent_keys_are_marked_from_four_bytes_each(spark):
+    rng = np.random.default_rng(5)
+    keys = rng.integers(0, 1 << 64, 4000, dtype=np.uint64)
+    parts = [rng.choice(keys[: 1000 * n], 6000) for n in (1, 2, 4)]
+    found = [occurrences(part, 8) for part in parts]
+    assert all(batch.column("places").values.nbytes <= 4 * len(part) for batch, part in zip(found, parts, strict=True))
+    rows = spark.createDataFrame([tuple(row.values()) for batch in found for row in batch.to_pylist()], "part int, places array<int>")
+    count = Counter(np.concatenate(parts).tolist())
+    assert is_marked(frequency_marks(rows, 8), keys).tolist() == [count[key] >= 8 for key in keys.tolist()]
+
+
 def files():
     return [os.path.join(os.environ["TOKENIZER_DIR"], name) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model")]
 

@@ -6,10 +6,11 @@ columns then sums their shorter prefixes, so the counts of all words, pairs and
 and the number of words of a language, come from the same rows, and no phrase length is
 exploded on its own.
 
-Most windows occur once. Passes before therefore mark the words, then the pairs of marked words and the triples of
-marked pairs, that occur often enough, each in a bitmap of fixed size. A window is padded from the first word with which it would
+Most windows occur once. Passes before therefore mark the words, then the pairs of marked words, the triples of
+marked pairs and the fours of marked triples, that occur often enough, each in a bitmap of fixed size. A window is padded from the first word with which it would
 hold an unmarked one: a phrase with a rare part is itself rare. Marks of different parts may fall together;
-such windows are merely longer than needed, and no count changes.
+such windows are merely longer than needed, and no count changes. Equal windows are summed before the ``ROLLUP``, which
+makes several rows of each.
 """
 
 from __future__ import annotations
@@ -18,10 +19,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from zonefare.llm.tables import frequency_marks, is_marked, stored
+from zonefare.llm.tables import OCCURRENCES, frequency_marks, is_marked, occurrences, stored
 from zonefare.llm.words import Slice, Words, ragged, run_keys, slices, split_words
 
 MOST_WORDS = 4
@@ -84,13 +86,13 @@ def collocations(docs: DataFrame, least: int = 30, most: int = 2000, keep_below:
 
 def phrase_counts(docs: DataFrame, least: int) -> DataFrame:
     """``lang``, ``words``, ``phrase`` and count ``a`` of all phrases with ``least`` occurrences; no words stand for the language's total."""
-    known: list[np.ndarray] = []
-    for _ in range(MOST_WORDS - 1):  # words, pairs, triples
-        known.append(frequent_runs(docs, least, known))
-    marks = docs.sparkSession.sparkContext.broadcast(known)  # 16 MB each
+    known: list[Broadcast] = []
+    for _ in range(MOST_WORDS):  # words, pairs, triples, fours
+        known.append(docs.sparkSession.sparkContext.broadcast(frequent_runs(docs, least, tuple(known))))  # 16 MB each
     windows = docs.select(F.coalesce(F.col("lang").cast("string"), F.lit(NO_LANGUAGE)), F.col("text").cast("string")).mapInArrow(
-        lambda batches: _count_windows(batches, marks.value), ", ".join(f"{name} string" for name in ["lang", *_COLUMNS]) + ", n long"
+        lambda batches: _count_windows(batches, [marks.value for marks in known]), ", ".join(f"{name} string" for name in ["lang", *_COLUMNS]) + ", n long"
     )
+    windows = windows.groupBy("lang", *_COLUMNS).agg(F.sum("n").alias("n"))
     sums = windows.rollup("lang", *_COLUMNS).agg(F.sum("n").alias("a"), F.grouping_id().alias("summed"))
     # The grouping id has a bit for each column that is summed over, the last column in the lowest bit.
     last = F.element_at(F.array("lang", *_COLUMNS), F.lit(MOST_WORDS + 1) - F.bit_count("summed"))
@@ -99,10 +101,11 @@ def phrase_counts(docs: DataFrame, least: int) -> DataFrame:
     return whole.select("lang", words.alias("words"), F.array_join(words, " ").alias("phrase"), "a").where((F.col("a") >= least) | (F.size("words") == 0))
 
 
-def frequent_runs(docs: DataFrame, least: int, shorter: list[np.ndarray]) -> np.ndarray:
+def frequent_runs(docs: DataFrame, least: int, shorter: tuple[Broadcast, ...]) -> np.ndarray:
     """The bitmap, as bytes, that marks runs of words with ``least`` occurrences, one word longer than those in the last of ``shorter``."""
-    known = docs.sparkSession.sparkContext.broadcast(shorter)  # 16 MB each
-    runs = docs.select(F.col("text").cast("string")).mapInArrow(lambda batches: _count_runs(batches, known.value), "run long, n long")
+    runs = docs.select(F.col("text").cast("string")).mapInArrow(
+        lambda batches: _find_runs(batches, [marks.value for marks in shorter], least), OCCURRENCES
+    )
     return frequency_marks(runs, least)
 
 
@@ -118,12 +121,11 @@ def _words_and_runs(part: Slice, marks: list[np.ndarray]) -> tuple[Words, list[n
     return words, runs
 
 
-def _count_runs(batches: Iterator[pa.RecordBatch], marks: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
+def _find_runs(batches: Iterator[pa.RecordBatch], marks: list[np.ndarray], least: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part in slices(batch.column(0), _SLICE):
             words, runs = _words_and_runs(part, marks)
-            keys, counts = np.unique(run_keys(words.key, len(marks) + 1)[runs[-1]], return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(counts.astype(np.int64))], ["run", "n"])
+            yield occurrences(run_keys(words.key, len(marks) + 1)[runs[-1]], least)
 
 
 def _count_windows(batches: Iterator[pa.RecordBatch], marks: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
@@ -136,7 +138,7 @@ def _count_windows(batches: Iterator[pa.RecordBatch], marks: list[np.ndarray]) -
                 continue
             _, sample, word = np.unique(words.key, return_index=True, return_inverse=True)
             columns = []
-            for step, inside in enumerate(runs):  # 0 is a pad
+            for step, inside in enumerate(runs[:MOST_WORDS]):  # 0 is a pad
                 column = np.zeros(len(word), dtype=np.int64)
                 column[: len(inside)] = np.where(inside, word[step : step + len(inside)] + 1, 0)
                 columns.append(column)

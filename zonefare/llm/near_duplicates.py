@@ -32,7 +32,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from zonefare.llm.tables import connected_components, frequency_marks, is_marked, stored
+from zonefare.llm.tables import OCCURRENCES, connected_components, frequency_marks, is_marked, occurrences, stored
 from zonefare.llm.words import distinct, mix, ragged, random_words, shingles, slices, split_words
 
 
@@ -127,7 +127,7 @@ def neighbourhoods(texts: DataFrame, sketches: DataFrame, matching: Matching = M
     if large.isEmpty():
         return near
     inside = stored(texts.join(large, "doc_id").select("area", "doc_id", "text"), "crowded-texts")  # read twice
-    counts = inside.select("text").mapInArrow(lambda batches: _count_shingles(batches, matching), "run long, n long")
+    counts = inside.select("text").mapInArrow(lambda batches: _find_shingles(batches, matching), OCCURRENCES)
     common = texts.sparkSession.sparkContext.broadcast(frequency_marks(counts, matching.common))  # 16 MB
     first = inside.mapInArrow(
         lambda batches: _first_shingles(batches, common.value, matching), "area long, doc_id long, key long"
@@ -149,11 +149,10 @@ def _tied(keyed: DataFrame, key: list[str]) -> DataFrame:
     return near.union(near.select("component", "component").distinct()).toDF("doc_id", "area")
 
 
-def _count_shingles(batches: Iterator[pa.RecordBatch], matching: Matching) -> Iterator[pa.RecordBatch]:
+def _find_shingles(batches: Iterator[pa.RecordBatch], matching: Matching) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for part in slices(batch.column(0)):
-            keys, counts = np.unique(distinct(shingles(split_words(part), matching.words)).key, return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(counts.astype(np.int64))], ["run", "n"])
+        for part in slices(batch.column(0), 1 << 20):
+            yield occurrences(distinct(shingles(split_words(part), matching.words)).key, matching.common)
 
 
 def _first_shingles(batches: Iterator[pa.RecordBatch], common: np.ndarray, matching: Matching) -> Iterator[pa.RecordBatch]:
