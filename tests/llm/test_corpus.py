@@ -10,6 +10,7 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -77,6 +78,33 @@ def test_pages_of_one_template_are_not_compared_with_each_other(spark):
     assert max(Counter(area.values()).values()) <= 4  # a few pages go on with the same short word after the template
 
 
+def test_copies_hand_on_their_shared_shingles_once():
+    base = words(prose(1, 200))
+    texts = [" ".join([*base, f"end{n}"]) for n in range(300)]
+    batch = pa.RecordBatch.from_pydict({"area": [7] * 300, "doc_id": list(range(300)), "text": texts})
+    every, none = np.full(1 << 24, 255, dtype=np.uint8), np.zeros(1 << 24, dtype=np.uint8)
+    found = pa.Table.from_batches(near_duplicates._first_shingles([batch], every, none, near_duplicates.Matching()))
+    assert set(found["doc_id"].to_pylist()) == set(range(300))
+    assert found.num_rows < 1000  # each of the 300 has 50
+
+
+@pytest.mark.parametrize("seed", range(20))
+def test_thinned_out_entries_connect_the_same_rows(seed):
+    rng = np.random.default_rng(seed)
+    row, key = rng.integers(0, 15, 3 * seed), rng.integers(0, 40, 3 * seed).astype(np.uint64)
+
+    def groups(entries):
+        reached = {n: {n} for n in range(15)}
+        for n in entries:
+            for m in entries:
+                if key[n] == key[m] and row[n] % 3 == row[m] % 3:
+                    both = reached[row[n]] | reached[row[m]]
+                    reached.update(dict.fromkeys(both, both))
+        return reached
+
+    assert groups(near_duplicates.connecting(row % 3, key, row).tolist()) == groups(range(len(row)))
+
+
 def test_small_neighbourhoods_stay_whole_without_reading_texts(spark):
     unread = F.raise_error(F.lit("a text was read")).cast("string").alias("text")
     sketches = spark.createDataFrame([(n, [n // 4]) for n in range(8)], "doc_id long, keys array<long>")

@@ -128,9 +128,10 @@ def neighbourhoods(texts: DataFrame, sketches: DataFrame, matching: Matching = M
         return near
     inside = stored(texts.join(large, "doc_id").select("area", "doc_id", "text"), "crowded-texts")  # read twice
     counts = inside.select("text").mapInArrow(lambda batches: _find_shingles(batches, matching), OCCURRENCES)
-    common = texts.sparkSession.sparkContext.broadcast(frequency_marks(counts, matching.common))  # 16 MB
+    counts = stored(counts, "shingles")
+    marks = texts.sparkSession.sparkContext.broadcast([frequency_marks(counts, least) for least in (2, matching.common)])  # 16 MB each
     first = inside.mapInArrow(
-        lambda batches: _first_shingles(batches, common.value, matching), "area long, doc_id long, key long"
+        lambda batches: _first_shingles(batches, *marks.value, matching), "area long, doc_id long, key long"
     )
     return near.join(crowded, "area", "left_anti").select("doc_id", "area").union(_tied(stored(first, "first-shingles"), ["area", "key"]))
 
@@ -155,9 +156,17 @@ def _find_shingles(batches: Iterator[pa.RecordBatch], matching: Matching) -> Ite
             yield occurrences(distinct(shingles(split_words(part), matching.words)).key, matching.common)
 
 
-def _first_shingles(batches: Iterator[pa.RecordBatch], common: np.ndarray, matching: Matching) -> Iterator[pa.RecordBatch]:
-    """Of each set so many shingles that a similar set, in the same order, has one of them among its own."""
+def _first_shingles(
+    batches: Iterator[pa.RecordBatch], repeated: np.ndarray, common: np.ndarray, matching: Matching
+) -> Iterator[pa.RecordBatch]:
+    """Of each set so many shingles that a similar set, in the same order, has one of them among its own.
+
+    Of those, only what it takes to connect the same documents is handed on: no shingle that a single document has, and
+    not all that copies have in common from each of them.
+    """
     for batch in batches:
+        _, area = np.unique(batch.column(0).to_numpy(), return_inverse=True)
+        rows, keys = [np.zeros(0, dtype=np.int64)], [np.zeros(0, dtype=np.uint64)]
         for part in slices(batch.column(2)):
             found = distinct(shingles(split_words(part), matching.words))
             order = np.lexsort((found.key, is_marked(common, found.key), found.row))
@@ -165,11 +174,33 @@ def _first_shingles(batches: Iterator[pa.RecordBatch], common: np.ndarray, match
             place = np.arange(len(order)) - np.repeat(np.cumsum(size) - size, size)
             wanted = size + 1 - -(-matching.percent * size // 100)
             chosen = order[place < np.repeat(wanted, size)]
-            row = pa.array(part.first_row + found.row[chosen])
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0).take(row), batch.column(1).take(row), pa.array(found.key[chosen].view(np.int64))],
-                ["area", "doc_id", "key"],
-            )
+            chosen = chosen[is_marked(repeated, found.key[chosen])]
+            row, key = part.first_row + found.row[chosen], found.key[chosen]
+            enough = connecting(area[row], key, row)
+            rows.append(row[enough])
+            keys.append(key[enough])
+        row, key = np.concatenate(rows), np.concatenate(keys)
+        enough = connecting(area[row], key, row)
+        row = pa.array(row[enough])
+        yield pa.RecordBatch.from_arrays(
+            [batch.column(0).take(row), batch.column(1).take(row), pa.array(key[enough].view(np.int64))],
+            ["area", "doc_id", "key"],
+        )
+
+
+def connecting(area: np.ndarray, key: np.ndarray, row: np.ndarray) -> np.ndarray:
+    """Entries that connect all rows and keys that the whole list connects; every key of an area stays.
+
+    Each key stays with its first row. Another row that has several keys of one first row needs only one of them.
+    """
+    order = np.lexsort((row, key, area))
+    area, key, row = area[order], key[order], row[order]
+    new = np.ones(len(order), dtype=bool)
+    new[1:] = (key[1:] != key[:-1]) | (area[1:] != area[:-1])
+    first = row[np.maximum.accumulate(np.where(new, np.arange(len(order)), 0))]
+    more = np.flatnonzero(~new)
+    _, one = np.unique(np.stack([row[more], first[more]]), axis=1, return_index=True)
+    return order[np.r_[np.flatnonzero(new), more[one]]]
 
 
 def _links_between_blocks(texts: DataFrame, large: DataFrame, links: DataFrame, matching: Matching) -> DataFrame:
