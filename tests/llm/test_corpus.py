@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 import os
 import random
 import re
@@ -173,6 +174,17 @@ def test_token_files_give_back_every_id(spark, scratch_dir):
         start += len(ids)
 
 
+def test_workers_drop_the_encoder_after_the_files_are_written(spark, scratch_dir):
+    def kept(batches):
+        for _ in batches:
+            yield pa.RecordBatch.from_pydict({"encoders": [sum(type(x).__name__ == "WordEncoder" for x in gc.get_objects())]})
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    token_files.write_token_files(documents(spark, odd_texts()), scratch_dir + "/tokens", path, 2)
+    found = spark.range(0, 80, 1, 8).mapInArrow(kept, "encoders long").collect()
+    assert [r["encoders"] for r in found] == [0] * 8
+
+
 def test_mix_meets_targets_and_repeats_itself(spark):
     small = [text for text in odd_texts() if len(words(text)) < 1000]  # a longer one exceeds its source's target
     docs = documents(spark, small + [prose(n, 5 + n % 60) for n in range(600)], sources=4)

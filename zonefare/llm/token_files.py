@@ -19,7 +19,7 @@ import os
 import uuid
 import zlib
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import cached_property
 from itertools import chain
 
 import numpy as np
@@ -115,8 +115,9 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, end_id:
     if not keep_order:
         ordered = ordered.repartitionByRange("doc_id").sortWithinPartitions("doc_id")
     manifest = f"{folder.rstrip('/')}/manifest"
+    shared = docs.sparkSession.sparkContext.broadcast(_SharedEncoder(tokenizer_file, end_id))
     parts = ordered.mapInArrow(
-        lambda batches: _write_part(batches, folder, tokenizer_file, end_id, kind),
+        lambda batches: _write_part(batches, folder, shared.value.encoder, kind),
         "part int, path string, kind string, documents long, ids long",
     )
     parts.write.parquet(manifest + "-parts")
@@ -150,17 +151,23 @@ def open_part(path: str, kind: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]
     return tuple(found)
 
 
-@lru_cache(maxsize=1)
-def _encoder(tokenizer_file: str, end_id: int, folder: str) -> WordEncoder:
-    """One encoder for all tasks of a worker that write to ``folder``; another data set starts afresh."""
-    return WordEncoder(Tokenizer.from_file(tokenizer_file), end_id)
+class _SharedEncoder:
+    """One encoder for all tasks of a worker that write a data set, made by the first of them.
+
+    It is broadcast without the encoder. A worker drops what was broadcast with its next task for something else,
+    so the vocabulary and the known pieces take no memory from later jobs.
+    """
+
+    def __init__(self, tokenizer_file: str, end_id: int) -> None:
+        self.tokenizer_file, self.end_id = tokenizer_file, end_id
+
+    @cached_property
+    def encoder(self) -> WordEncoder:
+        return WordEncoder(Tokenizer.from_file(self.tokenizer_file), self.end_id)
 
 
-def _write_part(
-    batches: Iterator[pa.RecordBatch], folder: str, tokenizer_file: str, end_id: int, kind: str
-) -> Iterator[pa.RecordBatch]:
+def _write_part(batches: Iterator[pa.RecordBatch], folder: str, encoder: WordEncoder, kind: str) -> Iterator[pa.RecordBatch]:
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task for each core
-    encoder = _encoder(tokenizer_file, end_id, folder)
     number = TaskContext.get().partitionId()
     store, at = fs.FileSystem.from_uri(folder)
     store.create_dir(at, recursive=True)

@@ -14,7 +14,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-SLICE_BYTES = 1 << 20  # texts handled together, unless one alone is longer
+SLICE_BYTES = 1 << 18  # texts handled together, unless one alone is longer; arrays for them take some 50 times as much
 
 _SPACE = np.zeros(256, dtype=bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
