@@ -8,6 +8,7 @@ from collections import Counter, defaultdict
 from itertools import accumulate
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
@@ -16,6 +17,7 @@ from tokenizers import Tokenizer
 from tests.llm.rows import documents, odd_texts, prose
 from zonefare.llm import collocations, quality, token_alignment
 from zonefare.llm.tables import frequency_marks, is_marked, occurrences
+from zonefare.llm.words import slices
 
 
 def phrases(rows, least, most):
@@ -109,6 +111,15 @@ def test_aligned_tokens_of_long_and_no_texts(spark):
     assert token_alignment.align_tokens(docs.limit(0), *files()).count() == 0
 
 
+def test_known_pieces_are_seldom_copied_as_more_are_learnt():
+    aligner = token_alignment.PieceAligner(*files())
+    places = []
+    for n in range(60):
+        aligner.pieces(next(slices(pa.array([" ".join(f"w{n}x{k}" for k in range(100))]))))
+        places.append([values.ctypes.data for values in (aligner.links, aligner.first_link, aligner.counts[0])])
+    assert len(aligner.keys) == 6000 and (np.diff(places, axis=0) != 0).sum(axis=0).max() < 10
+
+
 def test_quality_of_held_out_texts(spark, medium_dir):
     docs, labels = (spark.read.parquet(f"{medium_dir}/{name}.parquet") for name in ("documents", "labels"))
     held = F.crc32(F.col("doc_id").cast("string")) % 5 == 0

@@ -97,6 +97,26 @@ def align(sizes_a: np.ndarray, sizes_b: np.ndarray) -> Alignment:
     )
 
 
+class Growing:
+    """An array that is added to at its end. Its room doubles when it runs out, so what it holds is seldom copied."""
+
+    def __init__(self, dtype: type, *first: int) -> None:
+        self.room, self.size = np.array(first, dtype=dtype), len(first)
+
+    def add(self, values: np.ndarray) -> None:
+        size = self.size + len(values)
+        if size > len(self.room):
+            room = np.empty(max(size, 2 * len(self.room)), dtype=self.room.dtype)
+            room[: self.size] = self.values
+            self.room = room
+        self.room[self.size : size] = values
+        self.size = size
+
+    @property
+    def values(self) -> np.ndarray:
+        return self.room[: self.size]
+
+
 class PieceAligner:
     """Aligns each different piece of text once, and keeps results in flat arrays by the number of the piece."""
 
@@ -113,15 +133,33 @@ class PieceAligner:
             bytes([int(piece[3:5], 16)]) if self.b.is_byte(n) else piece.replace(_BLANK, " ").encode() for n, piece in enumerate(pieces)
         ]
         self.size_a, self.size_b = (np.array(list(map(len, names))) for names in (self.bytes_a, self.bytes_b))
+        self.data_a, self.data_b = (np.frombuffer(b"".join(names), dtype=np.uint8) for names in (self.bytes_a, self.bytes_b))
         self.width = len(self.bytes_b)
         self.names = pa.array([f"{n}{mark}" for n in range(max(len(self.bytes_a), self.width)) for mark in ",|;"], pa.large_string())
         self._forget()
 
     def _forget(self) -> None:
         self.keys, self.number = np.zeros(0, dtype=np.uint64), np.zeros(0, dtype=np.int64)
-        self.groups = pa.array([], pa.large_string())
-        self.counts = np.zeros((4, 0), dtype=np.int64)  # tokens of A and of B, groups, links; no tokens: not given back unchanged
-        self.first_link, self.links = np.zeros(1, dtype=np.int64), np.zeros(0, dtype=np.int64)
+        self._groups, self._group_ends = Growing(np.uint8), Growing(np.int64, 0)
+        self._counts = [Growing(np.int64) for _ in range(4)]
+        self._links, self._link_ends = Growing(np.int64), Growing(np.int64, 0)
+
+    @property
+    def groups(self) -> pa.Array:
+        return pa.LargeStringArray.from_buffers(len(self.keys), pa.py_buffer(self._group_ends.values), pa.py_buffer(self._groups.values))
+
+    @property
+    def counts(self) -> list[np.ndarray]:
+        """Tokens of A and of B, groups, links. Without tokens: not given back unchanged."""
+        return [own.values for own in self._counts]
+
+    @property
+    def links(self) -> np.ndarray:
+        return self._links.values
+
+    @property
+    def first_link(self) -> np.ndarray:
+        return self._link_ends.values
 
     def pieces(self, part: Slice) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Row and number of every piece of the slice, and the rows that have tokens."""
@@ -136,48 +174,56 @@ class PieceAligner:
         keys, sample, which = np.unique(found.key, return_index=True, return_inverse=True)
         if len(self.keys) > KNOWN_PIECES:
             self._forget()
-        new = np.flatnonzero(~np.isin(keys, self.keys, assume_unique=True))
+        place = np.searchsorted(self.keys, keys)
+        known = place < len(self.keys)
+        known[known] = self.keys[place[known]] == keys[known]
+        number = np.zeros(len(keys), dtype=np.int64)
+        number[known] = self.number[place[known]]
+        new = np.flatnonzero(~known)
         if len(new):
-            text = data.tobytes()
-            spans = zip(found.start[sample[new]].tolist(), found.end[sample[new]].tolist(), strict=True)
-            self._learn(keys[new], [text[start:end] for start, end in spans])
-        number = self.number[np.searchsorted(self.keys, keys)][which]
+            number[new] = self._learn(data, found.start[sample[new]], found.end[sample[new]])
+            self.keys, self.number = np.insert(self.keys, place[new], keys[new]), np.insert(self.number, place[new], number[new])
+        number = number[which]
         broken = np.bincount(found.row, weights=self.counts[0][number] == 0, minlength=rows)
         return found.row, number, (broken == 0) & (size > 0)
 
-    def _learn(self, keys: np.ndarray, pieces: list[bytes]) -> None:
-        order = sorted(range(len(pieces)), key=lambda n: not _VISIBLE[pieces[n][-1]])
-        keys, pieces = keys[order], [pieces[n] for n in order]
-        (a, count_a), (b, count_b) = self._encode(pieces)
+    def _learn(self, data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+        """Align new pieces, given where each begins and ends in ``data``; returns their numbers."""
+        closed, pieces = _VISIBLE[data[end - 1]], len(start)
+        order = np.argsort(~closed, kind="stable")
+        size = (end - start)[order]
+        (a, count_a), (b, count_b) = self._encode(data[ragged(start[order], size)], np.cumsum(size), int(closed.sum()))
         found = align(self.size_a[a], self.size_b[b])
-        piece_a = np.repeat(np.arange(len(pieces)), count_a)
-        groups = np.bincount(piece_a[np.flatnonzero(np.diff(found.group_a, append=-1))], minlength=len(pieces))
-        counts = np.stack([count_a, count_b, groups, np.bincount(piece_a[found.link_a], minlength=len(pieces))])
+        piece_a = np.repeat(np.arange(pieces), count_a)
+        groups = np.bincount(piece_a[np.flatnonzero(np.diff(found.group_a, append=-1))], minlength=pieces)
+        links = np.bincount(piece_a[found.link_a], minlength=pieces)
         written = self._written(a, b, found)
-        ends = np.frombuffer(written.buffers()[1], dtype=np.int64)
-        offsets = ends[np.r_[0, np.cumsum(count_a + count_b)]]
-        number = np.r_[self.number, len(self.number) + np.arange(len(keys))]
-        keys = np.r_[self.keys, keys]
-        rising = np.argsort(keys)
-        self.keys, self.number = keys[rising], number[rising]
-        self.groups = pa.concat_arrays([self.groups, pa.LargeStringArray.from_buffers(len(pieces), pa.py_buffer(offsets), written.buffers()[2])])
-        self.counts = np.concatenate([self.counts, counts], axis=1)
-        self.first_link = np.r_[0, np.cumsum(self.counts[3])]
-        self.links = np.r_[self.links, a[found.link_a] * self.width + b[found.link_b]]
-
-    def _encode(self, pieces: list[bytes]) -> tuple[tuple[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]:
+        ends = np.frombuffer(written.buffers()[1], dtype=np.int64)[np.cumsum(count_a + count_b)]
+        number = np.empty(pieces, dtype=np.int64)
+        number[order] = len(self.keys) + np.arange(pieces)
+        self._group_ends.add(self._groups.size + ends)
+        self._groups.add(np.frombuffer(written.buffers()[2] or b"", dtype=np.uint8)[: ends[-1]])
+        for own, values in zip(self._counts, (count_a, count_b, groups, links), strict=True):
+            own.add(values)
+        self._link_ends.add(self._links.size + np.cumsum(links))
+        self._links.add(a[found.link_a] * self.width + b[found.link_b])
+        return number
+
+    def _encode(self, whole: np.ndarray, ends: np.ndarray, closed: int) -> tuple[tuple[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]:
         """Ids of A and of B for all pieces, and how many each piece has; those not given back unchanged have none.
 
-        Pieces that end in a visible character come first. They are encoded many at a time, as one text.
+        ``whole`` holds the pieces one after another, ``ends`` says where each ends. The first ``closed`` of them
+        end in a visible character. They are encoded many at a time, as one text.
         """
-        closed = sum(bool(_VISIBLE[piece[-1]]) for piece in pieces)
-        texts = [b"".join(pieces[n : min(n + _JOINED, closed)]) for n in range(0, closed, _JOINED)] + pieces[closed:]
-        ids, whole = self._ids(texts), b"".join(pieces)
-        ends = np.cumsum(np.fromiter(map(len, pieces), dtype=np.int64, count=len(pieces)))
-        if all(b"".join(map(names.__getitem__, own)) == whole for names, own in zip((self.bytes_a, self.bytes_b), map(chain.from_iterable, ids), strict=True)):
-            flat = [np.fromiter(chain.from_iterable(own), dtype=np.int64) for own in ids]
-            tokens = [np.searchsorted(np.cumsum(size[own]), ends, side="right") for size, own in zip((self.size_a, self.size_b), flat, strict=True)]
+        last = np.r_[np.arange(_JOINED, closed, _JOINED), np.arange(max(closed, 1), len(ends) + 1)] - 1
+        ids = self._ids(_cut(whole, ends[last]))
+        flat = [np.fromiter(chain.from_iterable(own), dtype=np.int64) for own in ids]
+        sizes = [size[own] for size, own in zip((self.size_a, self.size_b), flat, strict=True)]
+        starts = [(np.cumsum(size) - size)[own] for size, own in zip((self.size_a, self.size_b), flat, strict=True)]
+        if all(np.array_equal(data[ragged(*own)], whole) for data, *own in zip((self.data_a, self.data_b), starts, sizes, strict=True)):
+            tokens = [np.searchsorted(np.cumsum(size), ends, side="right") for size in sizes]
             return tuple((own, np.diff(count, prepend=0)) for own, count in zip(flat, tokens, strict=True))
+        pieces = _cut(whole, ends)
         ids_a, ids_b = self._ids(pieces)
         for n, piece in enumerate(pieces):
             if any(b"".join(map(names.__getitem__, own[n])) != piece for names, own in ((self.bytes_a, ids_a), (self.bytes_b, ids_b))):
@@ -211,12 +257,12 @@ def _count_pairs(batches: Iterator[pa.RecordBatch], files: tuple[str, str]) -> I
     for batch in batches:
         for part in slices(batch.column(0)):
             row, number, whole = aligner.pieces(part)
-            own = np.unique((row * (len(aligner.keys) + 1) + number)[whole[row]])  # a piece counts once for each text
+            own = _distinct((row * (len(aligner.keys) + 1) + number)[whole[row]])  # a piece counts once for each text
             row, number = np.divmod(own, len(aligner.keys) + 1)
             count = aligner.counts[3][number]
             pair = aligner.links[ragged(aligner.first_link[number], count)]
             names, pair = np.unique(pair, return_inverse=True)
-            once = np.unique(np.repeat(row, count) * (len(names) + 1) + pair)
+            once = _distinct(np.repeat(row, count) * (len(names) + 1) + pair)
             texts = np.bincount(once % (len(names) + 1), minlength=len(names))
             yield pa.RecordBatch.from_arrays(
                 [pa.array(names), pa.array((names // aligner.width).astype(np.int32)), pa.array(texts.astype(np.int64))], ["pair", "a", "texts"]
@@ -261,6 +307,17 @@ def _look_up(
             )
 
 
+def _cut(data: np.ndarray, ends: np.ndarray) -> list[bytes]:
+    text, ends = data.tobytes(), ends.tolist()
+    return [text[start:end] for start, end in zip([0, *ends[:-1]], ends, strict=True)]
+
+
+def _distinct(values: np.ndarray) -> np.ndarray:
+    """The different values in ascending order; sorting whole numbers is faster than the hash table of ``np.unique``."""
+    values = np.sort(values)
+    return values[np.diff(values, prepend=-1) != 0]
+
+
 def _by_row(values: np.ndarray, row: np.ndarray, rows: int) -> np.ndarray:
     """Sums of whole numbers by row; rows are in ascending order."""
     total = np.r_[0, np.cumsum(values)]
